@@ -1,0 +1,55 @@
+"""The twelve programme reports against reference SQL on the sample tables."""
+
+import pytest
+
+from pubshare.functions.days import bind_days, shift_day
+from pubshare.plans import jobs, reports
+
+from tests.support import assert_same, data_dir
+
+D = jobs.RUN_DAY
+
+
+def _sql(name):
+    coverage = bind_days(reports.COVERAGE_BUILD_SQL, D)
+    trend = bind_days(reports.APPROVED_ACTIVE_TREND_SQL, D)
+    this_week = bind_days(reports.PUBLISHING_BUILD_SQL, D)
+    last_week = bind_days(reports.PUBLISHING_BUILD_SQL, shift_day(D, -7))
+    texts = {
+        "traffic_share": reports.TRAFFIC_SHARE_SQL,
+        "revenue_change_alert": reports.REVENUE_CHANGE_ALERT_SQL,
+        "revenue_overview": reports.REVENUE_OVERVIEW_SQL,
+        "audit_summary": reports.AUDIT_SUMMARY_SQL,
+        "coverage_build": reports.COVERAGE_BUILD_SQL,
+        "coverage_labelled": reports.COVERAGE_LABELLED_SQL,
+        "approved_active_trend": reports.APPROVED_ACTIVE_TREND_SQL,
+        "weekly_traffic": reports.WEEKLY_TRAFFIC_SQL,
+        "approved_daily_active": reports.APPROVED_DAILY_ACTIVE_SQL,
+        "publishing_build": reports.PUBLISHING_BUILD_SQL,
+        "publishing_totals_wow": reports.PUBLISHING_TOTALS_WOW_SQL,
+        "publishing_averages_wow": reports.PUBLISHING_AVERAGES_WOW_SQL,
+    }
+    return bind_days(texts[name], D, coverage=coverage, trend=trend,
+                     this_week=this_week, last_week=last_week)
+
+
+NAMES = ["traffic_share", "revenue_change_alert", "revenue_overview", "audit_summary",
+         "coverage_build", "coverage_labelled", "approved_active_trend", "weekly_traffic",
+         "approved_daily_active", "publishing_build", "publishing_totals_wow",
+         "publishing_averages_wow"]
+
+ORDERED = {"approved_active_trend", "approved_daily_active"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_report_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale) if scale != "odd" else data_dir("odd")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same(df, _sql(name), folder, ordered=name in ORDERED)
+
+
+def test_traffic_share_sorted_descending(spark):
+    rows = jobs.traffic_share(spark, data_dir("sf0.01")).collect()
+    amounts = [r["base_amount"] for r in rows]
+    assert amounts == sorted(amounts, reverse=True) and rows
