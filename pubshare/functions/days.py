@@ -80,7 +80,7 @@ def is_valid_day(col: Column | str = "dt") -> Column:
     ``2024131`` that a lenient parser could accept; the result is never NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_date(c, F.lit(DAY_FORMAT))
+    parsed = F.try_to_date(c, DAY_FORMAT)
     return F.coalesce(
         c.rlike("^[0-9]{8}$") & (F.date_format(parsed, DAY_FORMAT) == c),
         F.lit(False),
@@ -90,7 +90,7 @@ def is_valid_day(col: Column | str = "dt") -> Column:
 def day_date(col: Column | str = "dt") -> Column:
     """The date of a day key, NULL for a malformed key."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_valid_day(c), F.try_to_date(c, F.lit(DAY_FORMAT)))
+    return F.when(is_valid_day(c), F.try_to_date(c, DAY_FORMAT))
 
 
 def shift_day_col(col: Column | str, days: int) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubshare import schemas
 from pubshare.functions import days
-from pubshare.plans import reports
+from pubshare.plans import accounts as account_plans
+from pubshare.plans import estimates, ledger, quality, reports, trends
 from pubshare.sources import tables
 from pubshare.sources.feeds import Feeds
 
@@ -163,3 +164,232 @@ def publishing_totals_wow(spark: SparkSession, tables_dir: str, run_day: str = R
 def publishing_averages_wow(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     """Averages of this week and last week from the stored publishing report."""
     return reports.publishing_averages_wow(_publishing_weeks(spark, tables_dir, run_day), run_day)
+
+
+# ---------------------------------------------------------------- money per account
+
+
+def net_earnings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return ledger.net_earnings_daily(f.revenue, f.penalties)
+
+
+def penalty_monthly_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return ledger.penalty_monthly_by_account(f.penalties, f.revenue)
+
+
+def violators_with_revenue(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return ledger.violators_with_revenue(f.applications, f.revenue, run_day)
+
+
+def inactive_approved_accounts(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return ledger.inactive_approved_accounts(f.accounts, f.revenue, run_day)
+
+
+def earnings_without_approval(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return ledger.earnings_without_approval(f.revenue, f.accounts, run_day)
+
+
+def revenue_change_alert_weekly(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                                min_change: float = 1000) -> DataFrame:
+    return ledger.revenue_change_alert_weekly(Feeds(spark, tables_dir).revenue, run_day, min_change)
+
+
+def account_day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.account_day_revenue(Feeds(spark, tables_dir).revenue)
+
+
+def penalty_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.penalty_reason_counts(Feeds(spark, tables_dir).penalties)
+
+
+def dedup_redelivered_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each settlement line once, partitioned by day, and return what was written.
+
+    Lines with a malformed day key cannot name a partition; they are kept
+    whole in a ``_malformed`` folder beside the day partitions.
+    """
+    out = report_location(spark, tables_dir, "revenue_lines")
+    dedup = ledger.dedup_redelivered_revenue(Feeds(spark, tables_dir).revenue)
+    tables.write_by_day(dedup, out)
+    return tables.read_by_day(spark, out, schemas.REVENUE_DAILY)
+
+
+def monthly_payout_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the statements partitioned by month (a rerun replaces its months) and return them."""
+    f = Feeds(spark, tables_dir)
+    out = report_location(spark, tables_dir, "payout_statement")
+    built = ledger.monthly_payout_statement(f.revenue, f.penalties)
+    (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(out))
+    stored = spark.read.schema(built.schema).option("basePath", out).parquet(out)
+    return stored.select(*built.columns)
+
+
+# ---------------------------------------------------------------- trends and rankings
+
+
+def revenue_by_channel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revenue_by_channel_daily(Feeds(spark, tables_dir).revenue)
+
+
+def device_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.device_mix_monthly(Feeds(spark, tables_dir).revenue)
+
+
+def grade_share_text(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.grade_share_text(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def grade_mix_wow(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.grade_mix_wow(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def self_registered_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.self_registered_share_daily(Feeds(spark, tables_dir).accounts)
+
+
+def top_earners_per_day(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.top_earners_per_day(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def channel_top_accounts_weekly(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.channel_top_accounts_weekly(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def revenue_rank_change(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.revenue_rank_change(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def revenue_pareto_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revenue_pareto_accounts(Feeds(spark, tables_dir).revenue)
+
+
+def revenue_median_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revenue_median_by_level(Feeds(spark, tables_dir).revenue)
+
+
+def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rolling_7day_revenue(Feeds(spark, tables_dir).revenue)
+
+
+def mtd_cumulative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.mtd_cumulative_revenue(Feeds(spark, tables_dir).revenue)
+
+
+def cohort_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cohort_retention_weekly(Feeds(spark, tables_dir).revenue)
+
+
+def traffic_share_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.traffic_share_history(Feeds(spark, tables_dir).revenue)
+
+
+def audit_funnel_trend(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                       first: str | None = None, last: str | None = None) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return trends.audit_funnel_trend(spark, f.applications, f.revenue, f.penalties,
+                                     first or days.shift_day(run_day, -7), last or run_day)
+
+
+def monthly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_active_accounts(Feeds(spark, tables_dir).accounts)
+
+
+def account_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.account_skew_profile(Feeds(spark, tables_dir).revenue)
+
+
+# ---------------------------------------------------------------- account histories
+
+
+def account_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_plans.account_status_history(Feeds(spark, tables_dir).accounts)
+
+
+def audit_transitions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_plans.audit_transitions_daily(Feeds(spark, tables_dir).accounts)
+
+
+def active_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_plans.active_streaks(Feeds(spark, tables_dir).accounts)
+
+
+def level_migration_weekly(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return account_plans.level_migration_weekly(Feeds(spark, tables_dir).accounts, run_day)
+
+
+def revenue_with_status_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return account_plans.revenue_with_status_asof(f.revenue, f.accounts)
+
+
+def account_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return account_plans.account_identity_clusters(f.revenue, f.accounts)
+
+
+def shared_identity_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return account_plans.shared_identity_revenue(f.revenue, f.accounts, f.penalties, f.applications)
+
+
+def passport_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_plans.passport_attribute_conflicts(Feeds(spark, tables_dir).revenue)
+
+
+def account_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_plans.account_name_variants(Feeds(spark, tables_dir).revenue)
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    f = Feeds(spark, tables_dir)
+    return {name: f.table(name) for name in schemas.FEEDS}
+
+
+def duplicate_delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_profile(_feeds(spark, tables_dir))
+
+
+def data_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_profile(_feeds(spark, tables_dir))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(_feeds(spark, tables_dir))
+
+
+def missing_feed_days(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                      first: str | None = None, last: str | None = None) -> DataFrame:
+    return quality.missing_feed_days(spark, _feeds(spark, tables_dir),
+                                     first or days.shift_day(run_day, -7), last or run_day)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_daily_distinct_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_daily_distinct_earners(Feeds(spark, tables_dir).revenue)
+
+
+def approx_monthly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_monthly_active_accounts(Feeds(spark, tables_dir).accounts)
+
+
+def approx_revenue_quantiles_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_revenue_quantiles_by_level(Feeds(spark, tables_dir).revenue)
+
+
+def approx_heavy_hitter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_accounts(Feeds(spark, tables_dir).revenue)
+
+
+def sampled_revenue_estimate(spark: SparkSession, tables_dir: str, rate: float = 0.01) -> DataFrame:
+    return estimates.sampled_revenue_estimate(Feeds(spark, tables_dir).revenue, rate)

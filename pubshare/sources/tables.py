@@ -37,6 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def reports_dir(spark: SparkSession) -> str:
     """Root of the stored reports: ``pubshare.reports.dir`` or a folder under
     the shared checkpoint folder."""
@@ -140,6 +150,29 @@ def stored_days(spark: SparkSession, location: str, schema: T.StructType,
     return sorted(r["dt"] for r in df.select("dt").distinct().collect())
 
 
+MALFORMED = "_malformed"
+
+
+def write_by_day(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by ``dt``, replacing the folder.
+
+    A malformed day key cannot name a partition (an empty key would come
+    back as NULL), so those rows are kept whole in a ``_malformed`` folder,
+    which partition discovery skips.
+    """
+    valid = days.is_valid_day("dt")
+    df.where(valid).write.mode("overwrite").partitionBy("dt").parquet(path)
+    df.where(~valid).write.mode("overwrite").parquet(os.path.join(path, MALFORMED))
+
+
+def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_by_day` wrote, columns in ``schema`` order."""
+    cols = [f.name for f in schema.fields]
+    by_day = spark.read.schema(schema).option("basePath", path).parquet(path).select(*cols)
+    malformed = spark.read.schema(schema).parquet(os.path.join(path, MALFORMED)).select(*cols)
+    return by_day.unionByName(malformed)
+
+
 # ---------------------------------------------------------------- export
 
 
