@@ -11,6 +11,7 @@ scheduler passes the real day.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import os
 
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pubshare import schemas
 from pubshare.functions import days
 from pubshare.plans import accounts as account_plans
-from pubshare.plans import estimates, ledger, quality, reports, trends
+from pubshare.plans import estimates, ledger, models, quality, reports, trends
 from pubshare.sources import tables
-from pubshare.sources.feeds import Feeds
+from pubshare.sources.feeds import Feeds, feed_path
+from pubshare.streaming import feeds as stream_feeds
+from pubshare.streaming import jobs as stream_jobs
 
 #: Run day used when a caller names none (a Monday in the sample history).
 RUN_DAY = "20240122"
@@ -393,3 +396,248 @@ def approx_heavy_hitter_accounts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sampled_revenue_estimate(spark: SparkSession, tables_dir: str, rate: float = 0.01) -> DataFrame:
     return estimates.sampled_revenue_estimate(Feeds(spark, tables_dir).revenue, rate)
+
+
+# ---------------------------------------------------------------- backfills
+
+
+def publishing_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                        first: str | None = None, last: str | None = None) -> DataFrame:
+    """Store the publishing report for every day of a range, resuming after a stop.
+
+    Days already stored are skipped; the missing days are built in one pass
+    and written with dynamic partition overwrite, so partitions outside the
+    range are untouched and a restart finishes the same table.
+    """
+    first = first or days.shift_day(run_day, -7)
+    last = last or run_day
+    wanted = days.day_range(first, last)
+    name, loc = publishing_table(spark, tables_dir)
+    todo = sorted(set(wanted) - set(tables.stored_days(spark, loc, schemas.PUBLISHING_REPORT, wanted)))
+    if todo:
+        f = Feeds(spark, tables_dir)
+        built = reports.publishing_for_days(f.accounts, f.eligible, todo)
+        tables.overwrite_days(spark, name, loc, built, schemas.PUBLISHING_REPORT)
+    stored = tables.read_report(spark, loc, schemas.PUBLISHING_REPORT).where(days.in_days(wanted))
+    return stored.select("dt", *[f.name for f in schemas.PUBLISHING_REPORT.fields])
+
+
+def coverage_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                      first: str | None = None, last: str | None = None) -> DataFrame:
+    """Store the month-to-date coverage report for every day of a range, resuming after a stop."""
+    first = first or days.shift_day(run_day, -7)
+    last = last or run_day
+    wanted = days.day_range(first, last)
+    name, loc = coverage_table(spark, tables_dir)
+    todo = sorted(set(wanted) - set(tables.stored_days(spark, loc, schemas.COVERAGE_REPORT, wanted)))
+    if todo:
+        built = reports.coverage_for_days(Feeds(spark, tables_dir).content, todo)
+        tables.overwrite_days(spark, name, loc, built, schemas.COVERAGE_REPORT)
+    stored = tables.read_report(spark, loc, schemas.COVERAGE_REPORT).where(days.in_days(wanted))
+    return stored.select("dt", *[f.name for f in schemas.COVERAGE_REPORT.fields])
+
+
+# ---------------------------------------------------------------- run, export, ad hoc SQL
+
+
+def export_dir(spark: SparkSession, tables_dir: str, report: str, run_day: str) -> str:
+    return os.path.join(installation_dir(spark, tables_dir), "export", report, f"dt={run_day}")
+
+
+def export_report_tsv(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    """Export the run day's traffic report as headerless TSV and return its lines."""
+    path = export_dir(spark, tables_dir, "traffic_share", run_day)
+    tables.export_tsv(traffic_share(spark, tables_dir, run_day), path)
+    return tables.export_lines(spark, path)
+
+
+DAILY_REPORTS = ["traffic_share", "revenue_change_alert", "revenue_overview", "audit_summary",
+                 "coverage_build", "coverage_labelled", "approved_active_trend", "weekly_traffic",
+                 "approved_daily_active", "publishing_build", "publishing_totals_wow",
+                 "publishing_averages_wow"]
+
+
+def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    """One run day end to end: validate it, store and export every report.
+
+    The day is validated before any data is read.  Coverage and publishing
+    partitions of the day are overwritten, last week's publishing partition
+    is built if missing, and each of the twelve reports is exported as
+    headerless TSV under the installation's export folder.  Returns one row
+    per report with its row count; a rerun rewrites the same output.
+    """
+    days.validate_day(run_day)
+    f = Feeds(spark, tables_dir)
+    cov_loc = store_coverage(spark, tables_dir, run_day)
+    pub_loc = store_publishing(spark, tables_dir, run_day)
+    last_week = days.shift_day(run_day, -7)
+    if not tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT, [last_week]):
+        store_publishing(spark, tables_dir, last_week)
+    coverage = tables.read_partition(spark, cov_loc, schemas.COVERAGE_REPORT, run_day)
+    publishing = tables.read_report(spark, pub_loc, schemas.PUBLISHING_REPORT)
+    first = days.shift_day(run_day, -7)
+    built = {
+        "traffic_share": reports.traffic_share(f.revenue, run_day),
+        "revenue_change_alert": reports.revenue_change_alert(f.revenue, run_day),
+        "revenue_overview": reports.revenue_overview(f.revenue, run_day),
+        "audit_summary": reports.audit_summary(f.applications, f.revenue, f.penalties, run_day),
+        "coverage_build": coverage,
+        "coverage_labelled": reports.coverage_labelled(coverage),
+        "approved_active_trend": reports.approved_active_trend(f.accounts, first, run_day),
+        "weekly_traffic": reports.weekly_traffic(f.eligible, run_day, 7, f.calendar),
+        "approved_daily_active": reports.approved_daily_active(f.accounts, first, run_day),
+        "publishing_build": publishing.where(days.on_day(run_day)),
+        "publishing_totals_wow": reports.publishing_totals_wow(publishing, run_day),
+        "publishing_averages_wow": reports.publishing_averages_wow(publishing, run_day),
+    }
+    counts = []
+    for report in DAILY_REPORTS:
+        path = export_dir(spark, tables_dir, report, run_day)
+        tables.export_tsv(built[report], path)
+        counts.append((report, run_day, tables.export_lines(spark, path).count()))
+    return spark.createDataFrame(counts, "report string, dt string, rows bigint")
+
+
+#: Ad hoc text run by default: the trailing week's revenue by grade, with the
+#: run day bound to ``:dt`` and the window bound through ``date_opts``.
+DEFAULT_SQL = """
+SELECT dt, fc_level, COUNT(*) AS lines, SUM(amount) AS amount, COUNT(DISTINCT user_id) AS accounts
+FROM revenue_daily
+WHERE dt BETWEEN date_opts(:dt, -7) AND :dt
+GROUP BY dt, fc_level
+"""
+
+
+def parameterised_sql(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                      text: str = DEFAULT_SQL) -> DataFrame:
+    """Run caller-supplied SQL over the day tables with the run day bound to ``:dt``."""
+    f = Feeds(spark, tables_dir)
+    return tables.run_sql(spark, text, run_day, {name: f.table(name) for name in schemas.TABLES})
+
+
+# ---------------------------------------------------------------- stale days and landing
+
+
+def default_built_at(run_day: str) -> _dt.datetime:
+    """When a day's reports are taken as built: 06:00 the morning after it."""
+    return _dt.datetime.combine(days.to_date(run_day) + _dt.timedelta(days=1), _dt.time(6, 0))
+
+
+def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
+                         built_at: _dt.datetime | None = None, rebuild: bool = True) -> DataFrame:
+    """Find (feed, day) pairs with rows landed after ``built_at``, and rebuild
+    the stored coverage and publishing partitions that read those days."""
+    built_at = built_at or default_built_at(run_day)
+    late = quality.late_rows(_feeds(spark, tables_dir), built_at, run_day)
+    if rebuild:
+        pairs = [(r["feed"], r["dt"]) for r in late.select("feed", "dt").collect()]
+        _, cov_loc = coverage_table(spark, tables_dir)
+        _, pub_loc = publishing_table(spark, tables_dir)
+        cov_days = [d for d in tables.stored_days(spark, cov_loc, schemas.COVERAGE_REPORT) if d <= run_day]
+        pub_days = [d for d in tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT) if d <= run_day]
+        stale_cov, stale_pub = quality.affected_report_days(pairs, cov_days, pub_days)
+        for d in stale_cov:
+            store_coverage(spark, tables_dir, d)
+        for d in stale_pub:
+            store_publishing(spark, tables_dir, d)
+    return late
+
+
+def ingest_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the six raw feeds into day-partitioned tables, quarantining malformed days."""
+    root = installation_dir(spark, tables_dir)
+    parts = [quality.ingest_feed(spark, tables_dir, name, os.path.join(root, "landed", name),
+                                 os.path.join(root, "quarantine", name))
+             for name in schemas.FEEDS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- stream jobs
+
+
+def _stream(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return stream_feeds.feed_stream(spark, feed_path(tables_dir, feed), feed)
+
+
+def _stream_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    tables.ensure_checkpoint_dir(spark)
+    return stream_feeds.stream_dir(installation_dir(spark, tables_dir), job)
+
+
+def stream_revenue_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_revenue_day_totals(
+        _stream(spark, tables_dir, "revenue_daily"),
+        _stream_folder(spark, tables_dir, "revenue_day_totals"))
+
+
+def stream_late_row_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_late_row_split(
+        _stream(spark, tables_dir, "revenue_daily"),
+        _stream_folder(spark, tables_dir, "late_row_split"))
+
+
+def stream_dedup_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_dedup_revenue(
+        _stream(spark, tables_dir, "revenue_daily"),
+        _stream_folder(spark, tables_dir, "dedup_revenue"))
+
+
+def stream_penalty_threshold_alerts(spark: SparkSession, tables_dir: str,
+                                    threshold: str = "1000.00") -> DataFrame:
+    return stream_jobs.stream_penalty_threshold_alerts(
+        _stream(spark, tables_dir, "penalty_daily"),
+        _stream_folder(spark, tables_dir, f"penalty_alerts_{threshold}"), threshold)
+
+
+def stream_status_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_status_change_events(
+        _stream(spark, tables_dir, "account_daily"),
+        _stream_folder(spark, tables_dir, "status_change_events"))
+
+
+def stream_ingest_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_ingest_hourly_counts(
+        {name: _stream(spark, tables_dir, name) for name in schemas.FEEDS},
+        _stream_folder(spark, tables_dir, "ingest_hourly_counts"))
+
+
+def stream_top_earners_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_top_earners_running(
+        _stream(spark, tables_dir, "revenue_daily"),
+        _stream_folder(spark, tables_dir, "top_earners_running"))
+
+
+def stream_account_day_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_account_day_upsert(
+        _stream(spark, tables_dir, "revenue_daily"),
+        _stream_folder(spark, tables_dir, "account_day_upsert"))
+
+
+# ---------------------------------------------------------------- learned reports
+
+
+def violation_risk_model(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    """Train the violation-risk model on days before the run day, store it
+    with the day, and score the accounts applying in the coming week."""
+    f = Feeds(spark, tables_dir)
+    model = models.fit_violation_risk(f.applications, f.revenue, f.penalties, f.accounts, run_day)
+    path = os.path.join(installation_dir(spark, tables_dir), "models", "violation_risk", f"dt={run_day}")
+    model.write().overwrite().save(path)
+    return models.violation_risk_scores(model, f.applications, f.revenue, f.penalties, f.accounts, run_day)
+
+
+def revenue_forecast_next_week(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return models.revenue_forecast_next_week(f.revenue, f.accounts, run_day)
+
+
+def revenue_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.revenue_anomaly_scores(Feeds(spark, tables_dir).revenue)
+
+
+def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return models.account_segments(f.revenue, f.accounts, f.content)

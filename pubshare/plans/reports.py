@@ -236,16 +236,31 @@ CROSS JOIN (
 # ---------------------------------------------------------------- coverage
 
 
-def coverage_build(content: DataFrame, run_day: str) -> DataFrame:
-    """Month-to-date daily averages per audit cohort, as stored for the run day.
+def day_fan_out(spark, run_days: list[str], window) -> DataFrame:
+    """(dt, run_day, n) for every input day each run day reads.
 
-    Rows with a status, or without one and a head tier, are rolled up to
-    account-day grain and then to one row per cohort (NULL status shown as
-    the head cohort).  Averages divide by the elapsed days of the month.
-    Returns the stored columns plus ``dt``.
+    ``window(run_day)`` lists the input days of a run day and ``n`` is the
+    run day's day of month.  The table has at most (window length) x
+    (run days) rows, so it is broadcast.
+    """
+    rows = [(d, r, days.day_of_month(r)) for r in run_days for d in window(r)]
+    return F.broadcast(spark.createDataFrame(rows, "dt string, run_day string, n int"))
+
+
+COVERAGE_MEASURES = ["pv", *[f"{g}_pv" for g in M.GRADES], "paper_num",
+                     *[f"{g}_paper_num" for g in M.GRADES]]
+
+
+def coverage_for_days(content: DataFrame, run_days: list[str]) -> DataFrame:
+    """Month-to-date cohort averages for several run days in one pass.
+
+    Rows are rolled up to account-day grain once, then fanned out to every
+    run day whose month-to-date window holds their day, and aggregated per
+    (run day, cohort).  Returns the stored columns plus ``dt`` (the run day).
     """
-    n = days.day_of_month(run_day)
-    mtd = scan_days(content, days.month_to_date(run_day)).where(
+    run_days = sorted({days.validate_day(d) for d in run_days})
+    inputs = sorted({d for r in run_days for d in days.month_to_date(r)})
+    mtd = scan_days(content, inputs).where(
         F.col("audit_status").isNotNull() | (F.col("audit_status").isNull() & M.is_head()))
     rolled = mtd.groupBy("user_id", "user_active_state", "audit_status", "level", "dt").agg(
         F.sum("pv").alias("pv"),
@@ -254,22 +269,34 @@ def coverage_build(content: DataFrame, run_day: str) -> DataFrame:
         *[M.bucket_sum("published_paper_num", M.grade_is(g)).alias(f"{g}_paper_num")
           for g in M.GRADES],
     )
-    per_day = F.lit(float(n))
-    measures = ["pv", *[f"{g}_pv" for g in M.GRADES], "paper_num",
-                *[f"{g}_paper_num" for g in M.GRADES]]
-    cohort = rolled.withColumn("cohort", F.coalesce(F.col("audit_status"), F.lit(M.HEAD_COHORT)))
-    out = cohort.groupBy("cohort").agg(
+    fan = day_fan_out(content.sparkSession, run_days, days.month_to_date)
+    cohort = rolled.join(fan, "dt").withColumn(
+        "cohort", F.coalesce(F.col("audit_status"), F.lit(M.HEAD_COHORT)))
+    per_day = F.col("n").cast("double")
+    out = cohort.groupBy("run_day", "n", "cohort").agg(
         F.count_distinct("user_id").alias("total_user_num"),
-        (F.count(F.when(M.is_active(), F.col("user_id"))) / per_day).alias("ad_active_num"),
-        *[(F.sum(m) / per_day).alias(f"average_{m}") for m in measures],
+        F.count(F.when(M.is_active(), F.col("user_id"))).alias("_active"),
+        *[F.sum(m).alias(f"_{m}") for m in COVERAGE_MEASURES],
     )
     return out.select(
-        F.col("cohort").alias("audit_status"), "total_user_num", "ad_active_num",
-        *[F.col(f"average_{m}").cast("double") for m in measures],
-        F.lit(run_day).alias("dt"),
+        F.col("cohort").alias("audit_status"), "total_user_num",
+        (F.col("_active") / per_day).alias("ad_active_num"),
+        *[(F.col(f"_{m}") / per_day).cast("double").alias(f"average_{m}") for m in COVERAGE_MEASURES],
+        F.col("run_day").alias("dt"),
     )
 
 
+def coverage_build(content: DataFrame, run_day: str) -> DataFrame:
+    """Month-to-date daily averages per audit cohort, as stored for the run day.
+
+    Rows with a status, or without one and a head tier, are rolled up to
+    account-day grain and then to one row per cohort (NULL status shown as
+    the head cohort).  Averages divide by the elapsed days of the month.
+    Returns the stored columns plus ``dt``.
+    """
+    return coverage_for_days(content, [run_day])
+
+
 COVERAGE_BUILD_SQL = """
 WITH r AS (
   SELECT user_id, user_active_state, audit_status, level, dt,
@@ -437,65 +464,82 @@ WEEKLY_TRAFFIC_SQL = _weekly_sql()
 # ---------------------------------------------------------------- publishing
 
 
-def publishing_build(accounts: DataFrame, eligible: DataFrame, run_day: str,
-                     days_back: int = 7) -> DataFrame:
-    """One-row weekly article totals and per-account averages by segment.
+def publishing_for_days(accounts: DataFrame, eligible: DataFrame, run_days: list[str],
+                        days_back: int = 7) -> DataFrame:
+    """Weekly publishing rows for several run days in one pass.
 
-    Each input is reduced to one row per account with a per-segment article
-    sum and membership flag, so the seven distinct counts are plain counts
-    over accounts.  Returns the stored columns plus ``dt``.
+    Each input is reduced to one row per (account, day) with per-segment
+    article sums and membership flags, fanned out to the run days whose
+    window holds the day, and reduced to one row per (run day, account);
+    the segment averages are then plain sums and counts over accounts.
+    Every run day gets exactly one row.
     """
-    window = days.trailing_days(run_day, days_back)
+    run_days = sorted({days.validate_day(d) for d in run_days})
+
+    def window(r):
+        return days.trailing_days(r, days_back)
+
+    inputs = sorted({d for r in run_days for d in window(r)})
+    spark = accounts.sparkSession
+    fan = day_fan_out(spark, run_days, window).drop("n")
     p = F.col("published_paper_num")
     self_reg = F.coalesce(M.is_self_registered(), F.lit(False))
     self_head = self_reg & F.coalesce(M.is_head(), F.lit(False))
     no_status = F.col("audit_status").isNull()
+    approved = M.status_is(M.APPROVED)
+    removed = M.status_is(M.REMOVED)
 
     def member(cond):
         return F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
-    a = scan_days(accounts, window).groupBy("user_id").agg(
-        F.sum(p).alias("all_p"),
-        F.sum(F.when(self_reg, p)).alias("self_p"), member(self_reg).alias("self_m"),
-        F.sum(F.when(self_head, p)).alias("head_p"), member(self_head).alias("head_m"),
-        F.sum(F.when(no_status, p)).alias("non_p"), member(no_status).alias("non_m"),
-    ).agg(
-        F.sum("all_p").alias("dapan_paper_num"), F.count(F.lit(1)).alias("all_n"),
-        F.sum("self_p").alias("self_dapan_paper_num"), F.sum("self_m").alias("self_n"),
-        F.sum("head_p").alias("self_head_paper_num"), F.sum("head_m").alias("head_n"),
-        F.sum("non_p").alias("non_sum"), F.sum("non_m").alias("non_n"),
-    )
-    approved = M.status_is(M.APPROVED)
-    removed = M.status_is(M.REMOVED)
-    e = scan_days(eligible, window).groupBy("user_id").agg(
-        F.sum(p).alias("all_p"),
-        F.sum(F.when(approved, p)).alias("pass_p"), member(approved).alias("pass_m"),
-        F.sum(F.when(removed, p)).alias("drop_p"), member(removed).alias("drop_m"),
-    ).agg(
-        F.sum("all_p").alias("qual_sum"), F.count(F.lit(1)).alias("qual_n"),
-        F.sum("pass_p").alias("pass_sum"), F.sum("pass_m").alias("pass_n"),
-        F.sum("drop_p").alias("drop_sum"), F.sum("drop_m").alias("drop_n"),
-    )
+    def per_run_day(df: DataFrame, segments: dict) -> DataFrame:
+        day_aggs = [F.sum(p).alias("all_p")]
+        for seg, cond in segments.items():
+            day_aggs += [F.sum(F.when(cond, p)).alias(f"{seg}_p"), member(cond).alias(f"{seg}_m")]
+        per_day = scan_days(df, inputs).groupBy("user_id", "dt").agg(*day_aggs)
+        acct_aggs = [F.sum("all_p").alias("all_p")]
+        for seg in segments:
+            acct_aggs += [F.sum(f"{seg}_p").alias(f"{seg}_p"), F.max(f"{seg}_m").alias(f"{seg}_m")]
+        per_acct = per_day.join(fan, "dt").groupBy("run_day", "user_id").agg(*acct_aggs)
+        run_aggs = [F.sum("all_p").alias("all_sum"), F.count(F.lit(1)).alias("all_n")]
+        for seg in segments:
+            run_aggs += [F.sum(f"{seg}_p").alias(f"{seg}_sum"), F.sum(f"{seg}_m").alias(f"{seg}_n")]
+        return per_acct.groupBy("run_day").agg(*run_aggs)
+
+    a = per_run_day(accounts, {"self": self_reg, "head": self_head, "non": no_status})
+    e = per_run_day(eligible, {"pass": approved, "drop": removed})
+    e = e.select("run_day", *[F.col(c).alias(f"e_{c}") for c in e.columns if c != "run_day"])
+    run = spark.createDataFrame([(r,) for r in run_days], "run_day string")
+    joined = run.join(a, "run_day", "left").join(e, "run_day", "left")
 
     def avg(total: str, count: str):
-        return M.ratio(total, count).cast("float")
-
-    return side_by_side(a, e).select(
-        F.col("dapan_paper_num").cast("long"),
-        F.col("self_dapan_paper_num").cast("long"),
-        F.col("self_head_paper_num").cast("long"),
-        avg("dapan_paper_num", "all_n").alias("average_dapan_paper_num"),
-        avg("self_dapan_paper_num", "self_n").alias("average_self_dapan_paper_num"),
-        avg("self_head_paper_num", "head_n").alias("average_self_head_paper_num"),
-        avg("qual_sum", "qual_n").alias("average_qualified_paper_num"),
-        avg("pass_sum", "pass_n").alias("average_pass_paper_num"),
-        F.when(F.coalesce(F.col("drop_n"), F.lit(0)) == 0, F.lit(0.0).cast("float"))
-        .otherwise(avg("drop_sum", "drop_n")).alias("average_illegal_drop_paper_num"),
+        return M.ratio(total, F.coalesce(F.col(count), F.lit(0))).cast("float")
+
+    return joined.select(
+        F.col("all_sum").cast("long").alias("dapan_paper_num"),
+        F.col("self_sum").cast("long").alias("self_dapan_paper_num"),
+        F.col("head_sum").cast("long").alias("self_head_paper_num"),
+        avg("all_sum", "all_n").alias("average_dapan_paper_num"),
+        avg("self_sum", "self_n").alias("average_self_dapan_paper_num"),
+        avg("head_sum", "head_n").alias("average_self_head_paper_num"),
+        avg("e_all_sum", "e_all_n").alias("average_qualified_paper_num"),
+        avg("e_pass_sum", "e_pass_n").alias("average_pass_paper_num"),
+        F.when(F.coalesce(F.col("e_drop_n"), F.lit(0)) == 0, F.lit(0.0).cast("float"))
+        .otherwise(avg("e_drop_sum", "e_drop_n")).alias("average_illegal_drop_paper_num"),
         avg("non_sum", "non_n").alias("average_non_qualified_paper_num"),
-        F.lit(run_day).alias("dt"),
+        F.col("run_day").alias("dt"),
     )
 
 
+def publishing_build(accounts: DataFrame, eligible: DataFrame, run_day: str,
+                     days_back: int = 7) -> DataFrame:
+    """One-row weekly article totals and per-account averages by segment.
+
+    Returns the stored columns plus ``dt``.
+    """
+    return publishing_for_days(accounts, eligible, [run_day], days_back)
+
+
 PUBLISHING_BUILD_SQL = """
 WITH a AS (SELECT * FROM account_daily WHERE dt IN ({window})),
 e AS (SELECT * FROM eligible_daily WHERE dt IN ({window})),

@@ -124,6 +124,19 @@ def overwrite_partition(spark: SparkSession, table: str, df: DataFrame,
         spark.catalog.dropTempView(view)
 
 
+def overwrite_days(spark: SparkSession, table: str, location: str, df: DataFrame,
+                   schema: T.StructType) -> None:
+    """Replace the partitions of the days present in ``df`` (its ``dt`` column).
+
+    Dynamic partition overwrite: partitions of other days are untouched and
+    each written partition is replaced whole at job commit.
+    """
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    (df.select(*cols, F.col("dt")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(location))
+    spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+
+
 def read_report(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a stored report by path, with ``dt`` as a string partition column."""
     full = T.StructType(list(schema.fields) + [T.StructField("dt", T.StringType(), True)])
@@ -141,12 +154,11 @@ def read_partition(spark: SparkSession, location: str, schema: T.StructType,
 
 
 def stored_days(spark: SparkSession, location: str, schema: T.StructType,
-                day_keys: list[str]) -> list[str]:
-    """The days of ``day_keys`` that have a stored partition.
-
-    Only partition directories are listed; no data file is read.
-    """
-    df = read_report(spark, location, schema).where(days.in_days(day_keys))
+                day_keys: list[str] | None = None) -> list[str]:
+    """The days of ``day_keys`` (every day if None) that have a stored partition."""
+    df = read_report(spark, location, schema)
+    if day_keys is not None:
+        df = df.where(days.in_days(day_keys))
     return sorted(r["dt"] for r in df.select("dt").distinct().collect())
 
 

@@ -2,6 +2,7 @@
 
 from pubshare.functions.days import bind_days, shift_day, trailing_days
 from pubshare.plans import accounts, estimates, jobs, ledger, quality, reports, trends
+from pubshare.streaming import jobs as stream_jobs
 
 D = jobs.RUN_DAY
 
@@ -67,4 +68,19 @@ def reference_sql() -> dict[str, str]:
         "late_arrival_profile": bind(quality.late_arrival_profile_sql()),
         "missing_feed_days": quality.missing_feed_days_sql(trailing_days(D, 7)),
         "approx_heavy_hitter_accounts": bind(estimates.APPROX_HEAVY_HITTER_ACCOUNTS_SQL),
+        "stream_revenue_day_totals": bind(stream_jobs.STREAM_REVENUE_DAY_TOTALS_SQL),
+        "stream_late_row_split": bind(stream_jobs.STREAM_LATE_ROW_SPLIT_SQL),
+        "stream_dedup_revenue": bind(stream_jobs.STREAM_DEDUP_REVENUE_SQL),
+        "stream_account_day_upsert": bind(stream_jobs.STREAM_ACCOUNT_DAY_UPSERT_SQL),
+        "stream_top_earners_running": bind(stream_jobs.STREAM_TOP_EARNERS_RUNNING_SQL),
+        "stream_status_change_events": bind(stream_jobs.STREAM_STATUS_CHANGE_EVENTS_SQL),
+        "stream_ingest_hourly_counts": stream_jobs.stream_ingest_hourly_counts_sql(),
+        "ingest_daily_feed": bind(quality.ingest_daily_feed_sql()),
+        "late_partition_rerun": bind(quality.late_rows_sql(jobs.default_built_at(D))),
+        "publishing_backfill": " UNION ALL ".join(
+            f"SELECT dt, * EXCLUDE (dt) FROM ({bind_days(reports.PUBLISHING_BUILD_SQL, d)})"
+            for d in trailing_days(D, 7)),
+        "coverage_backfill": " UNION ALL ".join(
+            f"SELECT dt, * EXCLUDE (dt) FROM ({bind_days(reports.COVERAGE_BUILD_SQL, d)})"
+            for d in trailing_days(D, 7)),
     }
