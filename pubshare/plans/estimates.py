@@ -78,20 +78,26 @@ def sampled_revenue_estimate(revenue: DataFrame, rate: float = 0.01, seed: int =
     A line is kept when a hash of its id and the seed falls below the rate,
     so copies of a line share the decision and reruns pick the same sample.
     Copies are dropped after sampling, on the kept lines only.  The estimate
-    is the Horvitz-Thompson total, with standard error
-    ``sqrt((1 - rate) * sum(kept amount^2)) / rate``.
+    is the Horvitz-Thompson total of the kept amounts.
+
+    The standard error is the design's: ``sqrt((1 - rate) / rate * sum(y^2))``
+    with the month's sum of squared line amounts taken over all its rows by
+    a partial aggregate (no shuffle of lines; re-delivered copies add their
+    small share).  Line amounts are heavy-tailed,
+    so the same sum estimated from a 1% sample is usually far off; the known
+    population moment gives the error of the design itself.
     """
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.col("record_id"), F.lit(seed)), F.lit(buckets))
     valid = valid_rows(revenue)
-    kept = valid.where(u < F.lit(int(rate * buckets))).dropDuplicates(["record_id"])
     amount = F.coalesce(F.col("amount"), F.lit(0)).cast("double")
+    kept = valid.where(u < F.lit(int(rate * buckets))).dropDuplicates(["record_id"])
     est = kept.groupBy(days.month_of().alias("month")).agg(
         (F.sum(amount) / F.lit(rate)).alias("amount_est"),
-        (F.sqrt(F.lit(1 - rate) * F.sum(amount * amount)) / F.lit(rate)).alias("std_error"),
         F.count(F.lit(1)).alias("sampled_lines"))
-    months = valid.select(days.month_of().alias("month")).distinct()
-    out = months.join(est, "month", "left")
-    return out.select("month", F.coalesce("amount_est", F.lit(0.0)).alias("amount_est"),
-                      F.coalesce("std_error", F.lit(0.0)).alias("std_error"),
-                      F.coalesce("sampled_lines", F.lit(0).cast("long")).alias("sampled_lines"))
+    moments = valid.groupBy(days.month_of().alias("month")).agg(F.sum(amount * amount).alias("sum_sq"))
+    out = moments.join(est, "month", "left")
+    return out.select(
+        "month", F.coalesce("amount_est", F.lit(0.0)).alias("amount_est"),
+        F.sqrt(F.lit((1 - rate) / rate) * F.col("sum_sq")).alias("std_error"),
+        F.coalesce("sampled_lines", F.lit(0).cast("long")).alias("sampled_lines"))

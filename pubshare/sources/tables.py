@@ -192,12 +192,13 @@ def export_tsv(df: DataFrame, path: str) -> None:
     """Write headerless tab-separated text, one line per row.
 
     NULL is written as ``NULL``; strings are written exactly, without
-    trimming; a value holding a tab, newline or quote is quoted.  The folder
-    is replaced on every run.
+    trimming; a value holding a tab, newline or quote is quoted, and an
+    empty string is written as ``""`` so it reads back as empty rather than
+    missing.  The folder is replaced on every run.
     """
     (df.write.mode("overwrite")
      .option("sep", "\t").option("header", "false").option("nullValue", "NULL")
-     .option("emptyValue", "").option("quote", '"').option("escape", '"')
+     .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("lineSep", "\n")
      .csv(path))
