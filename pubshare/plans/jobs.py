@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -217,8 +218,7 @@ def dedup_redelivered_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     whole in a ``_malformed`` folder beside the day partitions.
     """
     out = report_location(spark, tables_dir, "revenue_lines")
-    dedup = ledger.dedup_redelivered_revenue(Feeds(spark, tables_dir).revenue)
-    tables.write_by_day(dedup, out)
+    tables.write_by_day(Feeds(spark, tables_dir).revenue, out, ledger.dedup_redelivered_revenue)
     return tables.read_by_day(spark, out, schemas.REVENUE_DAILY)
 
 
@@ -227,7 +227,7 @@ def monthly_payout_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = Feeds(spark, tables_dir)
     out = report_location(spark, tables_dir, "payout_statement")
     built = ledger.monthly_payout_statement(f.revenue, f.penalties)
-    (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (built.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(out))
     stored = spark.read.schema(built.schema).option("basePath", out).parquet(out)
     return stored.select(*built.columns)
@@ -417,7 +417,7 @@ def publishing_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN
     if todo:
         f = Feeds(spark, tables_dir)
         built = reports.publishing_for_days(f.accounts, f.eligible, todo)
-        tables.overwrite_days(spark, name, loc, built, schemas.PUBLISHING_REPORT)
+        tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, todo)
     stored = tables.read_report(spark, loc, schemas.PUBLISHING_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.PUBLISHING_REPORT.fields])
 
@@ -432,7 +432,7 @@ def coverage_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     todo = sorted(set(wanted) - set(tables.stored_days(spark, loc, schemas.COVERAGE_REPORT, wanted)))
     if todo:
         built = reports.coverage_for_days(Feeds(spark, tables_dir).content, todo)
-        tables.overwrite_days(spark, name, loc, built, schemas.COVERAGE_REPORT)
+        tables.replace_days(spark, name, loc, built, schemas.COVERAGE_REPORT, todo)
     stored = tables.read_report(spark, loc, schemas.COVERAGE_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.COVERAGE_REPORT.fields])
 
@@ -451,6 +451,8 @@ def export_report_tsv(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     return tables.export_lines(spark, path)
 
 
+EXPORT_THREADS = 4
+
 DAILY_REPORTS = ["traffic_share", "revenue_change_alert", "revenue_overview", "audit_summary",
                  "coverage_build", "coverage_labelled", "approved_active_trend", "weekly_traffic",
                  "approved_daily_active", "publishing_build", "publishing_totals_wow",
@@ -490,11 +492,15 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
         "publishing_totals_wow": reports.publishing_totals_wow(publishing, run_day),
         "publishing_averages_wow": reports.publishing_averages_wow(publishing, run_day),
     }
-    counts = []
-    for report in DAILY_REPORTS:
+    def export(report: str) -> tuple[str, str, int]:
         path = export_dir(spark, tables_dir, report, run_day)
         tables.export_tsv(built[report], path)
-        counts.append((report, run_day, tables.export_lines(spark, path).count()))
+        return report, run_day, tables.export_lines(spark, path).count()
+
+    # The twelve exports are independent small jobs; submitting them from a
+    # few threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=EXPORT_THREADS) as pool:
+        counts = list(pool.map(export, DAILY_REPORTS))
     return spark.createDataFrame(counts, "report string, dt string, rows bigint")
 
 
@@ -536,19 +542,30 @@ def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RU
         cov_days = [d for d in tables.stored_days(spark, cov_loc, schemas.COVERAGE_REPORT) if d <= run_day]
         pub_days = [d for d in tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT) if d <= run_day]
         stale_cov, stale_pub = quality.affected_report_days(pairs, cov_days, pub_days)
-        for d in stale_cov:
-            store_coverage(spark, tables_dir, d)
-        for d in stale_pub:
-            store_publishing(spark, tables_dir, d)
+        f = Feeds(spark, tables_dir)
+        if stale_cov:
+            name, loc = coverage_table(spark, tables_dir)
+            tables.replace_days(spark, name, loc, reports.coverage_for_days(f.content, stale_cov),
+                                schemas.COVERAGE_REPORT, stale_cov)
+        if stale_pub:
+            name, loc = publishing_table(spark, tables_dir)
+            tables.replace_days(spark, name, loc, reports.publishing_for_days(f.accounts, f.eligible, stale_pub),
+                                schemas.PUBLISHING_REPORT, stale_pub)
     return late
 
 
 def ingest_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the six raw feeds into day-partitioned tables, quarantining malformed days."""
     root = installation_dir(spark, tables_dir)
-    parts = [quality.ingest_feed(spark, tables_dir, name, os.path.join(root, "landed", name),
-                                 os.path.join(root, "quarantine", name))
-             for name in schemas.FEEDS]
+
+    def land(name: str) -> DataFrame:
+        return quality.ingest_feed(spark, tables_dir, name, os.path.join(root, "landed", name),
+                                   os.path.join(root, "quarantine", name))
+
+    # The feeds are independent; landing them from a few threads lets their
+    # write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(schemas.FEEDS)) as pool:
+        parts = list(pool.map(land, schemas.FEEDS))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

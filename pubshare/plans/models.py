@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from pubshare.functions import days
 from pubshare.functions import measures as M
 from pubshare.sources.feeds import valid_rows
+from pubshare.sources.tables import ensure_checkpoint_dir
 
 RISK_FEATURES = ["prior_punish_rate", "prior_apps", "prior_fines", "prior_fined", "prior_revenue",
                  "prior_days", "prior_removed_days"]
@@ -68,7 +69,7 @@ def _history_features(signals: DataFrame, frame_end: int) -> DataFrame:
 
 def risk_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, tol=1e-6)
     return Pipeline(stages=[assembler, lr])
 
 
@@ -80,7 +81,8 @@ def fit_violation_risk(applications: DataFrame, revenue: DataFrame, penalties: D
     feats = _history_features(signals, -1)
     labelled = valid_rows(applications).where((F.col("dt") < F.lit(run_day)) & F.col("if_punish").isNotNull()) \
         .select("user_id", "dt", F.col("if_punish").cast("double").alias("label"))
-    train = labelled.join(feats, ["user_id", "dt"], "inner")
+    ensure_checkpoint_dir(applications.sparkSession)
+    train = labelled.join(feats, ["user_id", "dt"], "inner").checkpoint(eager=True)
     return risk_pipeline().fit(train)
 
 
@@ -195,7 +197,7 @@ def account_features(revenue: DataFrame, accounts: DataFrame, content: DataFrame
 def segment_pipeline(k: int, seed: int) -> Pipeline:
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40)
+    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20, tol=1e-4)
     return Pipeline(stages=[assembler, scaler, kmeans])
 
 
@@ -203,6 +205,9 @@ def account_segments(revenue: DataFrame, accounts: DataFrame, content: DataFrame
                      k: int = 5, seed: int = 11) -> DataFrame:
     """Cluster accounts into ``k`` behaviour segments with k-means on
     standardised features; returns each account's segment and features."""
-    feats = account_features(revenue, accounts, content)
+    ensure_checkpoint_dir(revenue.sparkSession)
+    # The fit passes over the features several times; a checkpoint in the
+    # shared folder computes them once and cuts the lineage.
+    feats = account_features(revenue, accounts, content).checkpoint(eager=True)
     model = segment_pipeline(k, seed).fit(feats)
     return model.transform(feats).select("user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)

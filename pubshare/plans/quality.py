@@ -192,8 +192,8 @@ def ingest_feed(spark: SparkSession, tables_dir: str, name: str, landed: str, qu
     check_schema(spark, path, schema)
     raw = spark.read.schema(schema).parquet(path)
     valid = days.is_valid_day("dt")
-    (raw.where(valid).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(landed))
+    (raw.where(valid).hint("rebalance", "dt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(landed))
     raw.where(~valid).write.mode("overwrite").parquet(quarantine)
     return raw.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("feed"), "dt", "rows", days.is_valid_day("dt").alias("valid"))

@@ -129,14 +129,36 @@ def overwrite_days(spark: SparkSession, table: str, location: str, df: DataFrame
     """Replace the partitions of the days present in ``df`` (its ``dt`` column).
 
     Dynamic partition overwrite: partitions of other days are untouched and
-    each written partition is replaced whole at job commit.
+    each written partition is replaced whole at job commit.  Rows are
+    rebalanced by day first, so a day is written by few tasks (a hot day is
+    split by adaptive execution) instead of every task writing every day.
     """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    (df.select(*cols, F.col("dt")).write.mode("overwrite")
+    (df.select(*cols, F.col("dt")).hint("rebalance", "dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(location))
     spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
 
 
+def replace_days(spark: SparkSession, table: str, location: str, df: DataFrame,
+                 schema: T.StructType, day_keys: list[str]) -> None:
+    """Replace the partitions of ``day_keys`` with the rows of ``df``.
+
+    Days with rows are written in one dynamic overwrite; a day of the list
+    without rows is cleared with a static overwrite of an empty result.
+    """
+    if not day_keys:
+        return
+    present = set(stored_days(spark, location, schema, day_keys))
+    rows = df.where(days.in_days(day_keys)).persist()
+    try:
+        overwrite_days(spark, table, location, rows, schema)
+        written = {r["dt"] for r in rows.select("dt").distinct().collect()}
+        for day in sorted((set(day_keys) - written) & present):
+            overwrite_partition(spark, table, rows.limit(0), schema, day)
+    finally:
+        rows.unpersist()
+
+
 def read_report(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a stored report by path, with ``dt`` as a string partition column."""
     full = T.StructType(list(schema.fields) + [T.StructField("dt", T.StringType(), True)])
@@ -165,16 +187,21 @@ def stored_days(spark: SparkSession, location: str, schema: T.StructType,
 MALFORMED = "_malformed"
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
+def write_by_day(df: DataFrame, path: str, transform=None) -> None:
     """Write rows partitioned by ``dt``, replacing the folder.
 
     A malformed day key cannot name a partition (an empty key would come
     back as NULL), so those rows are kept whole in a ``_malformed`` folder,
-    which partition discovery skips.
+    which partition discovery skips.  ``transform`` is applied to the valid
+    and the malformed rows separately, which is exact for any per-row or
+    per-day operation (such as dropping copies, which share their day key)
+    and reads each row once.
     """
+    transform = transform or (lambda x: x)
     valid = days.is_valid_day("dt")
-    df.where(valid).write.mode("overwrite").partitionBy("dt").parquet(path)
-    df.where(~valid).write.mode("overwrite").parquet(os.path.join(path, MALFORMED))
+    transform(df.where(valid)).hint("rebalance", "dt").write.mode("overwrite") \
+        .partitionBy("dt").parquet(path)
+    transform(df.where(~valid)).write.mode("overwrite").parquet(os.path.join(path, MALFORMED))
 
 
 def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

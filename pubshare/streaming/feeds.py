@@ -79,7 +79,7 @@ def merge_days(batch: DataFrame, path: str, keys: list[str], schema: T.StructTyp
             raise
         merged = new
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
     return touched
 
