@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pubshare.functions import days
 from pubshare.functions import measures as M
@@ -57,12 +56,17 @@ def approx_heavy_hitter_accounts(revenue: DataFrame, min_share: float = 0.01) ->
     """Accounts holding at least ``min_share`` of a day's page views.
 
     Shares are computed exactly from a partial aggregate to (day, account),
-    which meets any approximate bound; the day total is a window over the
-    aggregate.
+    which meets any approximate bound.  Day totals come from their own
+    partial aggregate (one row per day) joined back on the day, so no task
+    ever holds all accounts of a day; adaptive execution broadcasts the
+    day totals once their measured size is small.
     """
-    per = valid_rows(revenue).groupBy("dt", "user_id").agg(F.sum("pv").alias("pv"))
-    share = M.ratio("pv", F.sum("pv").over(Window.partitionBy("dt")))
-    return per.select("dt", "user_id", share.alias("pv_share")).where(F.col("pv_share") >= min_share)
+    valid = valid_rows(revenue)
+    per = valid.groupBy("dt", "user_id").agg(F.sum("pv").alias("pv"))
+    totals = valid.groupBy("dt").agg(F.sum("pv").alias("day_pv"))
+    share = M.ratio("pv", "day_pv")
+    return per.join(totals, "dt").select("dt", "user_id", share.alias("pv_share")) \
+        .where(F.col("pv_share") >= min_share)
 
 
 APPROX_HEAVY_HITTER_ACCOUNTS_SQL = """

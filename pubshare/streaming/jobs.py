@@ -115,15 +115,32 @@ def stream_late_row_split(revenue: DataFrame, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- de-duplication
 
 
-def stream_dedup_revenue(revenue: DataFrame, folder: str) -> DataFrame:
+def drop_copies(lines: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Drop re-delivered copies of settlement lines from a stream.
+
+    Without a horizon every line id ever seen is kept in the state store
+    (exact for copies at any delay; a RocksDB store keeps it on disk).  With
+    ``copy_horizon`` (for example ``"1 day"``) the state is bounded by a
+    watermark on landing time: copies carry their original's landing time,
+    so a copy landing after the horizon is already behind the watermark and
+    is dropped as late, and a copy inside it is caught by the state.  That
+    holds while originals land in landing-time order within the horizon.
+    """
+    if copy_horizon is None:
+        return lines.dropDuplicates(["record_id"])
+    return (lines.withColumn("_landed", F.col("ingest_ts").cast("timestamp"))
+            .withWatermark("_landed", copy_horizon)
+            .dropDuplicatesWithinWatermark(["record_id"]).drop("_landed"))
+
+
+def stream_dedup_revenue(revenue: DataFrame, folder: str, copy_horizon: str | None = None) -> DataFrame:
     """Append each first-seen settlement line to a file sink, dropping copies
-    that arrive at any delay.
+    that arrive at any delay (or within ``copy_horizon``, see :func:`drop_copies`).
 
-    The seen line ids live in the state store (a RocksDB store keeps them
-    on disk); the file sink commits each batch exactly once.
+    The file sink commits each batch exactly once.
     """
     sink = os.path.join(folder, "lines")
-    q = (revenue.dropDuplicates(["record_id"]).writeStream.format("parquet")
+    q = (drop_copies(revenue, copy_horizon).writeStream.format("parquet")
          .option("path", sink).option("checkpointLocation", os.path.join(folder, "checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
@@ -252,7 +269,7 @@ ACCOUNT_DAY = T.StructType([
 ])
 
 
-def stream_account_day_upsert(revenue: DataFrame, folder: str) -> DataFrame:
+def stream_account_day_upsert(revenue: DataFrame, folder: str, copy_horizon: str | None = None) -> DataFrame:
     """Merge landing lines into an account-day table, each line once.
 
     Copies are dropped by line id, totals are kept in the aggregation state
@@ -261,7 +278,7 @@ def stream_account_day_upsert(revenue: DataFrame, folder: str) -> DataFrame:
     belong to.
     """
     table = os.path.join(folder, "account_day")
-    totals = revenue.where(valid_day()).dropDuplicates(["record_id"]).groupBy("user_id", "dt").agg(
+    totals = drop_copies(revenue.where(valid_day()), copy_horizon).groupBy("user_id", "dt").agg(
         _money("amount").alias("amount"), F.sum("pv").alias("pv"), F.sum("pc_pv").alias("pc_pv"),
         F.sum("wap_pv").alias("wap_pv"), F.sum("app_pv").alias("app_pv"),
         F.count(F.lit(1)).alias("lines"))

@@ -86,3 +86,15 @@ def test_penalty_alerts_name_the_crossing_fine(spark, tmp_path):
             want[(user, day)] = (running, crossing)
     got = {(r["user_id"], r["dt"]): (r["fined"], r["crossing_penalty_id"]) for r in out.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", ["stream_dedup_revenue", "stream_account_day_upsert"])
+def test_copy_horizon_gives_the_same_lines(spark, tmp_path, job):
+    landing = str(tmp_path / "landing")
+    src, pieces = _land(spark, "revenue_daily", landing)
+    for i, piece in enumerate(pieces):
+        _write_piece(piece, landing, i)
+        exact = getattr(stream_jobs, job)(_stream(spark, "revenue_daily", landing), str(tmp_path / "exact"))
+        bounded = getattr(stream_jobs, job)(_stream(spark, "revenue_daily", landing), str(tmp_path / "bounded"),
+                                            copy_horizon="1 day")
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted(map(tuple, bounded.collect()), key=str)
