@@ -199,3 +199,44 @@ def account_name_variants(revenue: DataFrame) -> DataFrame:
     out = raw.where(F.col("raw_names") >= 2).join(best.select("user_id", "normal_names"), "user_id") \
         .join(top, "user_id")
     return out.select("user_id", "raw_names", "normal_names", "normal_name")
+
+
+def audit_time_to_approval(applications: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per month of first application: applicants, how many reached approved
+    status, the approval rate, and the mean and longest wait in days.
+
+    An account's first application is its earliest valid day with
+    ``if_apply = 1``; its approval is the earliest day on or after that whose
+    day status is exactly ``3``.
+    """
+    applied = valid_rows(applications).where(F.col("if_apply") == 1).groupBy("user_id") \
+        .agg(F.min("dt").alias("applied_dt"))
+    approved_days = day_status(accounts).where(M.status_is(M.APPROVED)).select("user_id", F.col("dt").alias("ok_dt"))
+    first_ok = applied.join(approved_days, "user_id", "left") \
+        .where(F.col("ok_dt").isNull() | (F.col("ok_dt") >= F.col("applied_dt"))) \
+        .groupBy("user_id", "applied_dt").agg(F.min("ok_dt").alias("approved_dt"))
+    never = applied.join(first_ok.select("user_id"), "user_id", "left_anti") \
+        .select("user_id", "applied_dt", F.lit(None).cast("string").alias("approved_dt"))
+    per = first_ok.unionByName(never)
+    wait = F.datediff(days.day_date("approved_dt"), days.day_date("applied_dt"))
+    out = per.groupBy(days.month_of("applied_dt").alias("month")).agg(
+        F.count(F.lit(1)).alias("applicants"),
+        F.count("approved_dt").alias("approved"),
+        F.avg(wait).alias("avg_days_to_approval"),
+        F.max(wait).alias("max_days_to_approval"))
+    return out.select("month", "applicants", "approved", M.ratio("approved", "applicants").alias("approval_rate"),
+                      "avg_days_to_approval", "max_days_to_approval")
+
+
+AUDIT_TIME_TO_APPROVAL_SQL = """
+WITH a AS (SELECT user_id, MIN(dt) AS applied_dt FROM application_daily WHERE """ + VALID + """ AND if_apply = 1 GROUP BY 1),
+s AS (SELECT user_id, dt, MAX(audit_status) AS st FROM account_daily WHERE """ + VALID + """ GROUP BY 1, 2),
+f AS (SELECT a.user_id, a.applied_dt, MIN(s.dt) AS approved_dt FROM a LEFT JOIN s
+        ON s.user_id = a.user_id AND s.st = '3' AND s.dt >= a.applied_dt GROUP BY 1, 2),
+w AS (SELECT *, date_diff('day', CAST(strptime(applied_dt, '%Y%m%d') AS DATE),
+                          CAST(strptime(approved_dt, '%Y%m%d') AS DATE)) AS wait FROM f)
+SELECT substr(applied_dt, 1, 6) AS month, COUNT(*) AS applicants, COUNT(approved_dt) AS approved,
+       CAST(COUNT(approved_dt) AS DOUBLE) / COUNT(*) AS approval_rate,
+       AVG(wait) AS avg_days_to_approval, CAST(MAX(wait) AS INTEGER) AS max_days_to_approval
+FROM w GROUP BY 1
+"""

@@ -658,3 +658,15 @@ def revenue_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = Feeds(spark, tables_dir)
     return models.account_segments(f.revenue, f.accounts, f.content)
+
+
+# ---------------------------------------------------------------- further programme reports
+
+
+def payout_by_channel_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.payout_by_channel_monthly(Feeds(spark, tables_dir).revenue)
+
+
+def audit_time_to_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return account_plans.audit_time_to_approval(f.applications, f.accounts)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pubshare.functions import days
 from pubshare.functions import measures as M
@@ -272,3 +273,37 @@ def penalty_reason_counts(penalties: DataFrame) -> DataFrame:
     return trimmed.groupBy("month", "reason").agg(
         F.count_distinct("penalty_id").alias("fines"),
         F.coalesce(money_sum("amount"), zero()).alias("amount"))
+
+
+def payout_by_channel_monthly(revenue: DataFrame) -> DataFrame:
+    """Per month and content channel: lines, earning accounts, earnings,
+    clawbacks, the net payout and the channel's share of the month's payout.
+
+    Each settlement line counts once; a NULL channel is its own group.  The
+    month total is a window over the (month, channel) aggregate, which has
+    one row per channel.
+    """
+    lines = distinct_lines(valid_rows(revenue), "record_id")
+    amt = F.col("amount")
+    per = lines.groupBy(days.month_of().alias("month"), "mp_channel_id_desc").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("user_id").alias("accounts"),
+        F.coalesce(F.sum(F.when(amt > 0, amt)).cast(MONEY_SUM), zero()).alias("earned"),
+        F.coalesce(F.sum(F.when(amt < 0, amt)).cast(MONEY_SUM), zero()).alias("clawed_back"))
+    payout = (F.col("earned") + F.col("clawed_back")).cast(MONEY_SUM)
+    month_total = F.sum(payout).over(Window.partitionBy("month"))
+    return per.select("month", "mp_channel_id_desc", "lines", "accounts", "earned", "clawed_back",
+                      payout.alias("payout"), M.ratio(payout, month_total).alias("payout_share"))
+
+
+PAYOUT_BY_CHANNEL_MONTHLY_SQL = """
+WITH l AS (SELECT DISTINCT record_id, user_id, dt, mp_channel_id_desc, amount FROM revenue_daily WHERE """ + VALID_DT_SQL + """),
+p AS (SELECT substr(dt, 1, 6) AS month, mp_channel_id_desc, COUNT(*) AS lines, COUNT(DISTINCT user_id) AS accounts,
+             CAST(COALESCE(SUM(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(38,2)) AS earned,
+             CAST(COALESCE(SUM(CASE WHEN amount < 0 THEN amount END), 0) AS DECIMAL(38,2)) AS clawed_back
+      FROM l GROUP BY 1, 2)
+SELECT month, mp_channel_id_desc, lines, accounts, earned, clawed_back,
+       CAST(earned + clawed_back AS DECIMAL(38,2)) AS payout,
+       CAST(earned + clawed_back AS DOUBLE) / NULLIF(CAST(SUM(earned + clawed_back) OVER (PARTITION BY month) AS DOUBLE), 0) AS payout_share
+FROM p
+"""

@@ -68,6 +68,8 @@ def reference_sql() -> dict[str, str]:
         "late_arrival_profile": bind(quality.late_arrival_profile_sql()),
         "missing_feed_days": quality.missing_feed_days_sql(trailing_days(D, 7)),
         "approx_heavy_hitter_accounts": bind(estimates.APPROX_HEAVY_HITTER_ACCOUNTS_SQL),
+        "payout_by_channel_monthly": bind(ledger.PAYOUT_BY_CHANNEL_MONTHLY_SQL),
+        "audit_time_to_approval": bind(accounts.AUDIT_TIME_TO_APPROVAL_SQL),
         "stream_revenue_day_totals": bind(stream_jobs.STREAM_REVENUE_DAY_TOTALS_SQL),
         "stream_late_row_split": bind(stream_jobs.STREAM_LATE_ROW_SPLIT_SQL),
         "stream_dedup_revenue": bind(stream_jobs.STREAM_DEDUP_REVENUE_SQL),
