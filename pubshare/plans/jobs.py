@@ -154,9 +154,17 @@ def publishing_build(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
     return tables.read_partition(spark, loc, schemas.PUBLISHING_REPORT, run_day)
 
 
+def store_publishing_days(spark: SparkSession, tables_dir: str, run_days: list[str]) -> str:
+    """Build and store the publishing partitions of several run days in one pass."""
+    name, loc = publishing_table(spark, tables_dir)
+    f = Feeds(spark, tables_dir)
+    built = reports.publishing_for_days(f.accounts, f.eligible, run_days)
+    tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, run_days)
+    return loc
+
+
 def _publishing_weeks(spark: SparkSession, tables_dir: str, run_day: str) -> DataFrame:
-    loc = store_publishing(spark, tables_dir, run_day)
-    store_publishing(spark, tables_dir, days.shift_day(run_day, -7))
+    loc = store_publishing_days(spark, tables_dir, [days.shift_day(run_day, -7), run_day])
     return tables.read_report(spark, loc, schemas.PUBLISHING_REPORT)
 
 
@@ -471,10 +479,10 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
     days.validate_day(run_day)
     f = Feeds(spark, tables_dir)
     cov_loc = store_coverage(spark, tables_dir, run_day)
-    pub_loc = store_publishing(spark, tables_dir, run_day)
+    _, pub_loc = publishing_table(spark, tables_dir)
     last_week = days.shift_day(run_day, -7)
-    if not tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT, [last_week]):
-        store_publishing(spark, tables_dir, last_week)
+    missing = not tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT, [last_week])
+    store_publishing_days(spark, tables_dir, [last_week, run_day] if missing else [run_day])
     coverage = tables.read_partition(spark, cov_loc, schemas.COVERAGE_REPORT, run_day)
     publishing = tables.read_report(spark, pub_loc, schemas.PUBLISHING_REPORT)
     first = days.shift_day(run_day, -7)
