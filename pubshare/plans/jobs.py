@@ -455,8 +455,9 @@ def export_dir(spark: SparkSession, tables_dir: str, report: str, run_day: str)
 def export_report_tsv(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     """Export the run day's traffic report as headerless TSV and return its lines."""
     path = export_dir(spark, tables_dir, "traffic_share", run_day)
-    tables.export_tsv(traffic_share(spark, tables_dir, run_day), path)
-    return tables.export_lines(spark, path)
+    report = traffic_share(spark, tables_dir, run_day)
+    tables.export_tsv(report, path)
+    return tables.export_lines(spark, path, report.schema)
 
 
 EXPORT_THREADS = 4
@@ -503,7 +504,7 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
     def export(report: str) -> tuple[str, str, int]:
         path = export_dir(spark, tables_dir, report, run_day)
         tables.export_tsv(built[report], path)
-        return report, run_day, tables.export_lines(spark, path).count()
+        return report, run_day, tables.read_tsv(spark, path, built[report].schema).count()
 
     # The twelve exports are independent small jobs; submitting them from a
     # few threads lets the scheduler run them side by side.

@@ -215,20 +215,27 @@ def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 # ---------------------------------------------------------------- export
 
 
-def export_tsv(df: DataFrame, path: str) -> None:
-    """Write headerless tab-separated text, one line per row.
+TSV_OPTIONS = {"sep": "\t", "nullValue": "NULL", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def tsv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one headerless tab-separated line (column ``line``).
 
     NULL is written as ``NULL``; strings are written exactly, without
     trimming; a value holding a tab, newline or quote is quoted, and an
     empty string is written as ``""`` so it reads back as empty rather than
-    missing.  The folder is replaced on every run.
+    missing.  Decimals keep their scale; doubles use Java's shortest form.
     """
-    (df.write.mode("overwrite")
-     .option("sep", "\t").option("header", "false").option("nullValue", "NULL")
-     .option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("lineSep", "\n")
-     .csv(path))
+    return df.select(F.to_csv(F.struct(*[F.col(c) for c in df.columns]), TSV_OPTIONS).alias("line"))
+
+
+def export_tsv(df: DataFrame, path: str) -> DataFrame:
+    """Write a report as headerless tab-separated text files, replacing the
+    folder, and return the written lines (one per report row)."""
+    lines = tsv_lines(df)
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    return lines
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -240,9 +247,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .csv(path))
 
 
-def export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The exported files as raw lines (one row per line)."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+def export_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an export back as one line per report row (quoted line breaks kept)."""
+    return tsv_lines(read_tsv(spark, path, schema))
 
 
 # ---------------------------------------------------------------- ad hoc SQL

@@ -81,21 +81,22 @@ def test_coverage_backfill_equals_single_day_builds(spark):
 
 def test_tsv_round_trip(spark, tmp_path):
     # Names with a tab, a quote, spaces and an empty string are made up for the test.
-    rows = [("a\tb", 1, 0.1), ('say "hi"', None, None), ("  padded ", 3, 1e-7), ("", 4, 2.5)]
+    rows = [("a\tb", 1, 0.1), ('say "hi"', None, None), ("  padded ", 3, 1e-7), ("", 4, 2.5),
+            ("two\nlines", 5, -0.5)]
     df = spark.createDataFrame(rows, "name string, n bigint, x double")
     path = str(tmp_path / "export")
     store.export_tsv(df, path)
     back = store.read_tsv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     store.export_tsv(df.limit(1), path)
-    assert store.export_lines(spark, path).count() == 1
+    assert store.export_lines(spark, path, df.schema).count() == 1
 
 
 def test_export_lines_match_report(spark):
     folder = data_dir("sf0.01")
     report = jobs.traffic_share(spark, folder)
     lines = [r["line"] for r in jobs.export_report_tsv(spark, folder).collect()]
-    assert len(lines) == report.count()
+    assert sorted(lines) == sorted(r["line"] for r in store.tsv_lines(report).collect())
     assert all(len(line.split("\t")) == len(report.columns) for line in lines if '"' not in line)
 
 
