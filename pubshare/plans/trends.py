@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from pubshare.functions import days
 from pubshare.functions import measures as M
 from pubshare.operators.combine import top_n_per_group
+from pubshare.operators.ranking import ordered_positions
 from pubshare.plans.ledger import money_sum, valid_dt_sql, zero
 from pubshare.plans.reports import PROFILE_KEYS
 from pubshare.sources.feeds import scan_day, scan_days, valid_rows
@@ -191,12 +192,14 @@ WHERE rank <= 3
 def revenue_rank_change(revenue: DataFrame, run_day: str) -> DataFrame:
     """How each earning account's rank moved from the previous day to the run day.
 
-    Rank is 1 plus the number of accounts with a strictly greater total.
+    Rank is 1 plus the number of accounts with a strictly greater total,
+    computed in parallel value ranges of each day (see
+    :func:`ordered_positions`).
     """
     prev_day = days.shift_day(run_day, -1)
     per = scan_days(revenue, [prev_day, run_day]).groupBy("dt", "user_id") \
         .agg(F.sum("amount").alias("amount")).where(F.col("amount") > 0)
-    ranked = per.withColumn("rank", F.rank().over(Window.partitionBy("dt").orderBy(F.desc("amount"))))
+    ranked = ordered_positions(per, ["dt"], "amount", "user_id")
     today = ranked.where(days.on_day(run_day)).select(
         "user_id", F.col("amount").cast(MONEY_SUM).alias("amount"),
         F.col("rank").cast("long").alias("rank_today"))
@@ -223,15 +226,15 @@ def revenue_pareto_accounts(revenue: DataFrame, share: float = 0.8) -> DataFrame
     """Per day, how few accounts earn ``share`` of the positive revenue.
 
     The k largest totals are the smallest prefix of the descending order
-    whose sum reaches ``share`` of the day's positive total; the threshold is
+    whose sum reaches ``share`` of the day's positive total, so an account
+    is needed when the totals ordered before it sum to less than the
+    target; prefix sums come from parallel value ranges of each day and are
     compared in exact decimal arithmetic.
     """
     per = account_day_amounts(revenue).where(F.col("amount") > 0)
-    w_day = Window.partitionBy("dt")
-    w_run = w_day.orderBy(F.desc("amount"), F.asc("user_id")).rowsBetween(Window.unboundedPreceding, -1)
-    target = F.sum("amount").over(w_day) * F.lit(share).cast("decimal(10,9)")
-    before = F.coalesce(F.sum("amount").over(w_run), F.lit(0))
-    flagged = per.select("dt", (before < target).alias("needed"))
+    ranked = ordered_positions(per, ["dt"], "amount", "user_id")
+    target = F.col("group_total") * F.lit(share).cast("decimal(10,9)")
+    flagged = ranked.select("dt", (F.col("before") < target).alias("needed"))
     out = flagged.groupBy("dt").agg(
         F.count(F.lit(1)).alias("earning_accounts"),
         F.count(F.when(F.col("needed"), F.lit(1))).alias("accounts_for_share"))
@@ -256,21 +259,17 @@ def revenue_median_by_level(revenue: DataFrame) -> DataFrame:
     """Per day and tier, the number of earning accounts and the median account revenue.
 
     The median is exact: the middle one or two account sums are picked by
-    their row number within the sorted group, which Spark streams through a
-    spillable buffer instead of holding a group's values in an aggregate.
+    their position in the group's order, computed in parallel value ranges
+    (see :func:`ordered_positions`) rather than in one task per group.
     """
     per = valid_rows(revenue).groupBy("dt", "level", "user_id").agg(F.sum("amount").alias("amount")) \
         .where(F.col("amount").isNotNull())
-    group = Window.partitionBy("dt", "level")
-    numbered = per.select(
-        "dt", "level", "amount",
-        F.row_number().over(group.orderBy("amount", "user_id")).alias("rn"),
-        F.count(F.lit(1)).over(group).alias("accounts"))
-    lo = F.floor((F.col("accounts") + 1) / 2)
-    hi = F.ceil((F.col("accounts") + 1) / 2)
-    middle = numbered.where((F.col("rn") == lo) | (F.col("rn") == hi))
+    numbered = ordered_positions(per, ["dt", "level"], "amount", "user_id", descending=False)
+    lo = F.floor((F.col("group_rows") + 1) / 2)
+    hi = F.ceil((F.col("group_rows") + 1) / 2)
+    middle = numbered.where((F.col("pos") == lo) | (F.col("pos") == hi))
     return middle.groupBy("dt", "level").agg(
-        F.first("accounts").alias("accounts"),
+        F.first("group_rows").alias("accounts"),
         (F.sum("amount") / F.count(F.lit(1))).cast("double").alias("median_amount"))
 
 
