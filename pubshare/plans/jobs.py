@@ -50,6 +50,11 @@ def report_location(spark: SparkSession, tables_dir: str, table: str) -> str:
     return os.path.join(installation_dir(spark, tables_dir), table)
 
 
+def build_log(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the installation's build records (report, day, build time)."""
+    return os.path.join(installation_dir(spark, tables_dir), "build_log")
+
+
 def _table_name(spark: SparkSession, tables_dir: str, table: str) -> str:
     key = hashlib.sha1(installation_dir(spark, tables_dir).encode()).hexdigest()[:8]
     return f"{table}_{key}"
@@ -123,6 +128,7 @@ def store_coverage(spark: SparkSession, tables_dir: str, run_day: str) -> str:
     name, loc = coverage_table(spark, tables_dir)
     built = reports.coverage_build(Feeds(spark, tables_dir).content, run_day)
     tables.overwrite_partition(spark, name, built, schemas.COVERAGE_REPORT, run_day)
+    tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE, [run_day])
     return loc
 
 
@@ -132,6 +138,7 @@ def store_publishing(spark: SparkSession, tables_dir: str, run_day: str) -> str:
     f = Feeds(spark, tables_dir)
     built = reports.publishing_build(f.accounts, f.eligible, run_day)
     tables.overwrite_partition(spark, name, built, schemas.PUBLISHING_REPORT, run_day)
+    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, [run_day])
     return loc
 
 
@@ -160,6 +167,7 @@ def store_publishing_days(spark: SparkSession, tables_dir: str, run_days: list[s
     f = Feeds(spark, tables_dir)
     built = reports.publishing_for_days(f.accounts, f.eligible, run_days)
     tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, run_days)
+    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, run_days)
     return loc
 
 
@@ -426,6 +434,7 @@ def publishing_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN
         f = Feeds(spark, tables_dir)
         built = reports.publishing_for_days(f.accounts, f.eligible, todo)
         tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, todo)
+        tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, todo)
     stored = tables.read_report(spark, loc, schemas.PUBLISHING_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.PUBLISHING_REPORT.fields])
 
@@ -441,6 +450,7 @@ def coverage_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     if todo:
         built = reports.coverage_for_days(Feeds(spark, tables_dir).content, todo)
         tables.replace_days(spark, name, loc, built, schemas.COVERAGE_REPORT, todo)
+        tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE, todo)
     stored = tables.read_report(spark, loc, schemas.COVERAGE_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.COVERAGE_REPORT.fields])
 
@@ -541,25 +551,35 @@ def default_built_at(run_day: str) -> _dt.datetime:
 def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
                          built_at: _dt.datetime | None = None, rebuild: bool = True) -> DataFrame:
     """Find (feed, day) pairs with rows landed after ``built_at``, and rebuild
-    the stored coverage and publishing partitions that read those days."""
+    the stored coverage and publishing partitions whose input days gained
+    rows after the partition was last built (by the build log; ``built_at``
+    for partitions without a record)."""
     built_at = built_at or default_built_at(run_day)
-    late = quality.late_rows(_feeds(spark, tables_dir), built_at, run_day)
+    feeds = _feeds(spark, tables_dir)
+    late = quality.late_rows(feeds, built_at, run_day)
     if rebuild:
-        pairs = [(r["feed"], r["dt"]) for r in late.select("feed", "dt").collect()]
-        _, cov_loc = coverage_table(spark, tables_dir)
-        _, pub_loc = publishing_table(spark, tables_dir)
-        cov_days = [d for d in tables.stored_days(spark, cov_loc, schemas.COVERAGE_REPORT) if d <= run_day]
-        pub_days = [d for d in tables.stored_days(spark, pub_loc, schemas.PUBLISHING_REPORT) if d <= run_day]
-        stale_cov, stale_pub = quality.affected_report_days(pairs, cov_days, pub_days)
+        landed = {(r["feed"], r["dt"]): r["landed"]
+                  for r in quality.latest_landing(feeds, run_day).collect()}
+        log = build_log(spark, tables_dir)
         f = Feeds(spark, tables_dir)
+        name, loc = coverage_table(spark, tables_dir)
+        stored = [d for d in tables.stored_days(spark, loc, schemas.COVERAGE_REPORT) if d <= run_day]
+        stale_cov = quality.stale_report_days(
+            landed, stored, tables.last_builds(spark, log, COVERAGE_TABLE), built_at,
+            days.month_to_date, ("content_daily",))
         if stale_cov:
-            name, loc = coverage_table(spark, tables_dir)
             tables.replace_days(spark, name, loc, reports.coverage_for_days(f.content, stale_cov),
                                 schemas.COVERAGE_REPORT, stale_cov)
+            tables.record_builds(spark, log, COVERAGE_TABLE, stale_cov)
+        name, loc = publishing_table(spark, tables_dir)
+        stored = [d for d in tables.stored_days(spark, loc, schemas.PUBLISHING_REPORT) if d <= run_day]
+        stale_pub = quality.stale_report_days(
+            landed, stored, tables.last_builds(spark, log, PUBLISHING_TABLE), built_at,
+            lambda d: days.trailing_days(d, 7), ("account_daily", "eligible_daily"))
         if stale_pub:
-            name, loc = publishing_table(spark, tables_dir)
             tables.replace_days(spark, name, loc, reports.publishing_for_days(f.accounts, f.eligible, stale_pub),
                                 schemas.PUBLISHING_REPORT, stale_pub)
+            tables.record_builds(spark, log, PUBLISHING_TABLE, stale_pub)
     return late
 
 

@@ -160,19 +160,30 @@ def late_rows_sql(built_at: _dt.datetime) -> str:
         f"WHERE {VALID} AND dt <= '{{d}}' AND ingest_ts > TIMESTAMP '{ts}' GROUP BY dt" for n in schemas.FEEDS)
 
 
-def affected_report_days(late: list[tuple[str, str]], stored_coverage: list[str],
-                         stored_publishing: list[str]) -> tuple[list[str], list[str]]:
-    """Stored report days whose inputs gained rows.
+def latest_landing(feeds: dict[str, DataFrame], run_day: str) -> DataFrame:
+    """Latest landing time per feed and valid day not after the run day
+    (at most feeds x days rows)."""
+    return _stack([valid_rows(df.where(F.col("dt") <= F.lit(run_day))).groupBy("dt")
+                   .agg(F.max("ingest_ts").alias("landed")).select(F.lit(n).alias("feed"), "dt", "landed")
+                   for n, df in feeds.items()])
+
+
+def stale_report_days(landed: dict[tuple[str, str], _dt.datetime], stored: list[str],
+                      built: dict[str, _dt.datetime], default_built: _dt.datetime,
+                      inputs, feeds: tuple[str, ...]) -> list[str]:
+    """Stored days whose input days gained rows after the day was last built.
 
-    A coverage day D reads content days of its month up to D; a publishing
-    day D reads account and eligible days D-7..D.  ``late`` lists the
-    (feed, day) pairs with late rows — at most feeds times days, small.
+    ``inputs(day)`` lists the input days a stored day reads; ``built`` gives
+    each day's last build time, ``default_built`` stands in for days
+    without a record.
     """
-    content = {d for f, d in late if f == "content_daily"}
-    publishing_in = {d for f, d in late if f in ("account_daily", "eligible_daily")}
-    cov = [d for d in stored_coverage if any(c[:6] == d[:6] and c <= d for c in content)]
-    pub = [d for d in stored_publishing if any(days.shift_day(d, -7) <= p <= d for p in publishing_in)]
-    return sorted(cov), sorted(pub)
+    stale = []
+    for day in stored:
+        cutoff = built.get(day, default_built)
+        if any(landed.get((f, d)) is not None and landed[(f, d)] > cutoff
+               for f in feeds for d in inputs(day)):
+            stale.append(day)
+    return sorted(stale)
 
 
 # ---------------------------------------------------------------- landing

@@ -9,6 +9,7 @@ files, so every job is safe to repeat after a failure.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import uuid
 
@@ -184,6 +185,33 @@ def stored_days(spark: SparkSession, location: str, schema: T.StructType,
     return sorted(r["dt"] for r in df.select("dt").distinct().collect())
 
 
+BUILD_LOG = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("dt", T.StringType()),
+    T.StructField("built_at", T.TimestampNTZType()),
+])
+
+
+def record_builds(spark: SparkSession, log_path: str, report: str, day_keys: list[str]) -> None:
+    """Append one build record per stored day (as many rows as days built)."""
+    if not day_keys:
+        return
+    now = _dt.datetime.now()
+    spark.createDataFrame([(report, d, now) for d in day_keys], BUILD_LOG) \
+        .coalesce(1).write.mode("append").parquet(log_path)
+
+
+def last_builds(spark: SparkSession, log_path: str, report: str) -> dict[str, _dt.datetime]:
+    """Latest build time of each stored day of ``report`` (one row per day)."""
+    try:
+        log = spark.read.schema(BUILD_LOG).parquet(log_path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in (exc.getCondition() or ""):
+            raise
+        return {}
+    rows = log.where(F.col("report") == report).groupBy("dt").agg(F.max("built_at").alias("t")).collect()
+    return {r["dt"]: r["t"] for r in rows}
+
+
 MALFORMED = "_malformed"
 
 

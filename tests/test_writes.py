@@ -137,3 +137,27 @@ def test_daily_run_counts_match_reports(spark):
     assert summary["publishing_totals_wow"] == 2
     again = {r["report"]: r["rows"] for r in jobs.daily_report_run(spark, folder).collect()}
     assert again == summary
+
+
+def test_stale_days_follow_build_log():
+    import datetime as dt
+    from pubshare.plans import quality
+    t = dt.datetime(2024, 1, 23, 6)
+    landed = {("content_daily", "20240110"): dt.datetime(2024, 1, 25), ("content_daily", "20240201"): t}
+    stored = ["20240109", "20240112", "20240131", "20240201"]
+    built = {"20240112": dt.datetime(2024, 1, 26)}
+    stale = quality.stale_report_days(landed, stored, built, t,
+                                      lambda d: [f"{d[:6]}{i:02d}" for i in range(1, int(d[6:]) + 1)],
+                                      ("content_daily",))
+    assert stale == ["20240131"]
+
+
+def test_rerun_rebuilds_once(spark):
+    folder = data_dir("sf0.01")
+    jobs.coverage_build(spark, folder, run_day="20240110")
+    late = jobs.late_partition_rerun(spark, folder, built_at=__import__("datetime").datetime(2024, 1, 11, 6))
+    assert late.count() > 0
+    log = jobs.build_log(spark, folder)
+    n = store.last_builds(spark, log, jobs.COVERAGE_TABLE)
+    jobs.late_partition_rerun(spark, folder, built_at=__import__("datetime").datetime(2024, 1, 11, 6))
+    assert store.last_builds(spark, log, jobs.COVERAGE_TABLE) == n
