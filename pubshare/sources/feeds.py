@@ -39,16 +39,23 @@ def check_schema(spark: SparkSession, path: str, expected) -> None:
 
 
 class Feeds:
-    """The tables of one installation, read lazily with declared schemas."""
+    """The tables of one installation, read lazily with declared schemas.
+
+    ``tables_dir`` holds ``<name>.parquet`` for each table: a single file or
+    a folder, flat or partitioned by ``dt`` (``dt=<day>/`` sub-folders).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return feed_path(self.tables_dir, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
         return self._cache[name]
 
     @property
@@ -80,6 +87,24 @@ class Feeds:
         return self.table("workday_calendar")
 
 
+class LandedFeeds(Feeds):
+    """Feeds landed by the ingest job: ``<root>/<name>/dt=<day>/`` folders.
+
+    Every ``dt`` filter of a report becomes a partition filter here, so a
+    report reads only the day folders of its window.  ``calendar_dir`` holds
+    ``workday_calendar.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, landed_root: str, calendar_dir: str):
+        super().__init__(spark, landed_root)
+        self.calendar_dir = calendar_dir
+
+    def path(self, name: str) -> str:
+        if name == "workday_calendar":
+            return feed_path(self.calendar_dir, name)
+        return os.path.join(self.tables_dir, name)
+
+
 def scan_day(df: DataFrame, day: str) -> DataFrame:
     """Rows of one day."""
     return df.where(days.on_day(day))

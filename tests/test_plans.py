@@ -2,6 +2,7 @@
 the reports, and results independent of input partitioning."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = reports.revenue_overview(rev.repartition(1), jobs.RUN_DAY)
     b = reports.revenue_overview(rev.repartition(13, "user_id"), jobs.RUN_DAY)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_reports_on_landed_feeds_match_and_prune(spark):
+    from pubshare.sources.feeds import Feeds, LandedFeeds
+    folder = data_dir("sf0.01")
+    jobs.ingest_daily_feed(spark, folder)
+    landed = LandedFeeds(spark, os.path.join(jobs.installation_dir(spark, folder), "landed"), folder)
+    raw = Feeds(spark, folder)
+    a = reports.weekly_traffic(landed.eligible, jobs.RUN_DAY, 7, landed.calendar)
+    b = reports.weekly_traffic(raw.eligible, jobs.RUN_DAY, 7, raw.calendar)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    plan = _plan(reports.revenue_overview(landed.revenue, jobs.RUN_DAY))
+    assert re.search(r"PartitionFilters: \[[^\]]", plan)
