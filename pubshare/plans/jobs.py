@@ -526,12 +526,29 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
 #: Ad hoc text run by default: the trailing week's revenue by grade, with the
 #: run day bound to ``:dt`` and the window bound through ``date_opts``.
 DEFAULT_SQL = """
-SELECT dt, fc_level, COUNT(*) AS lines, SUM(amount) AS amount, COUNT(DISTINCT user_id) AS accounts
+SELECT dt, fc_level, COUNT(*) AS lines, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount,
+       COUNT(DISTINCT user_id) AS accounts
 FROM revenue_daily
 WHERE dt BETWEEN date_opts(:dt, -7) AND :dt
 GROUP BY dt, fc_level
 """
 
+#: The default ad hoc text with its bounds spelled out, for DuckDB.
+DEFAULT_SQL_REFERENCE = """
+SELECT dt, fc_level, COUNT(*) AS lines, CAST(SUM(amount) AS DECIMAL(38,2)) AS amount,
+       COUNT(DISTINCT user_id) AS accounts
+FROM revenue_daily
+WHERE dt BETWEEN '{d_7}' AND '{d}'
+GROUP BY dt, fc_level
+"""
+
+
+def daily_report_run_sql(report_sql: dict[str, str], run_day: str) -> str:
+    """Row counts of the twelve reports' reference queries, as the run summary."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report, '{run_day}' AS dt, COUNT(*) AS rows FROM ({report_sql[name]})"
+        for name in DAILY_REPORTS)
+
 
 def parameterised_sql(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
                       text: str = DEFAULT_SQL) -> DataFrame:
