@@ -307,3 +307,15 @@ SELECT month, mp_channel_id_desc, lines, accounts, earned, clawed_back,
        CAST(earned + clawed_back AS DOUBLE) / NULLIF(CAST(SUM(earned + clawed_back) OVER (PARTITION BY month) AS DOUBLE), 0) AS payout_share
 FROM p
 """
+
+
+PENALTY_REASON_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT penalty_id, dt, amount, reason FROM penalty_daily
+           WHERE """ + VALID_DT_SQL + """ AND reason IS NOT NULL),
+s AS (SELECT substr(dt, 1, 6) AS month, penalty_id, amount, unnest(string_split(reason, ';')) AS item FROM p),
+i AS (SELECT DISTINCT month, penalty_id, amount,
+             regexp_replace(item, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS reason FROM s)
+SELECT month, reason, COUNT(DISTINCT penalty_id) AS fines,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM i WHERE length(reason) > 0 GROUP BY month, reason
+"""

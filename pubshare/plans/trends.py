@@ -495,3 +495,21 @@ def level_on(accounts: DataFrame, day: str) -> DataFrame:
     """Each account's level on a day: the greatest non-NULL level of its rows."""
     return scan_day(accounts, day).groupBy("user_id").agg(F.max("level").alias("level")) \
         .where(F.col("level").isNotNull())
+
+
+GRADE_SHARE_TEXT_SQL = """
+WITH t AS (
+  SELECT dt, g.grade, SUM(amount) AS total,
+         SUM(CASE WHEN fc_level = g.grade THEN amount ELSE 0 END) AS part
+  FROM revenue_daily CROSS JOIN (VALUES ('a'), ('b'), ('c'), ('d')) g(grade)
+  WHERE dt IN ({window}) GROUP BY dt, g.grade),
+c AS (SELECT dt, grade, CAST(part * 100 AS HUGEINT) AS n, CAST(total * 100 AS HUGEINT) AS d FROM t),
+r AS (SELECT dt, grade, n, d, (20000 * abs(n) + abs(d)) // (2 * abs(d)) AS h
+      FROM c WHERE d IS NOT NULL AND d <> 0 AND n IS NOT NULL)
+SELECT c.dt, c.grade,
+       CASE WHEN r.h IS NULL THEN NULL ELSE
+         (CASE WHEN r.n * r.d < 0 AND r.h > 0 THEN '-' ELSE '' END) || CAST(r.h // 100 AS VARCHAR) || '.' ||
+         (CASE WHEN r.h % 100 % 10 = 0 THEN CAST(r.h % 100 // 10 AS VARCHAR)
+               ELSE lpad(CAST(r.h % 100 AS VARCHAR), 2, '0') END) || '%' END AS share_text
+FROM c LEFT JOIN r ON c.dt = r.dt AND c.grade = r.grade
+"""

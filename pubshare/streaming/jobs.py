@@ -470,3 +470,12 @@ def stream_ingest_hourly_counts_sql() -> str:
     return " UNION ALL ".join(
         f"SELECT '{n}' AS feed, date_trunc('hour', ingest_ts) AS window_start, COUNT(*) AS rows "
         f"FROM {n} GROUP BY 2" for n in schemas.FEEDS)
+
+STREAM_PENALTY_THRESHOLD_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT penalty_id, user_id, dt, amount, ingest_ts FROM penalty_daily WHERE """ + _VALID + """),
+r AS (SELECT *, SUM(COALESCE(amount, 0)) OVER (PARTITION BY user_id, dt ORDER BY ingest_ts, penalty_id
+                                                ROWS UNBOUNDED PRECEDING) AS running FROM p)
+SELECT user_id, dt, CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(38,2)) AS fined,
+       first(penalty_id ORDER BY ingest_ts, penalty_id) FILTER (WHERE running >= 1000) AS crossing_penalty_id
+FROM r GROUP BY user_id, dt HAVING MAX(running) >= 1000
+"""
