@@ -240,3 +240,31 @@ SELECT substr(applied_dt, 1, 6) AS month, COUNT(*) AS applicants, COUNT(approved
        AVG(wait) AS avg_days_to_approval, CAST(MAX(wait) AS INTEGER) AS max_days_to_approval
 FROM w GROUP BY 1
 """
+
+
+ACCOUNT_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT 'p:' || passport AS identity, user_id AS member FROM revenue_daily WHERE passport IS NOT NULL
+  UNION SELECT DISTINCT 'm:' || mobile, user_id FROM account_daily WHERE length(mobile) > 5),
+star AS (SELECT identity, MIN(member) AS hub FROM links GROUP BY identity),
+edges AS (SELECT l.member AS x, s.hub AS y FROM links l JOIN star s ON l.identity = s.identity
+          UNION SELECT s.hub, l.member FROM links l JOIN star s ON l.identity = s.identity),
+walk(x, y) AS (SELECT x, y FROM edges UNION SELECT w.x, e.y FROM walk w JOIN edges e ON w.y = e.x),
+comp AS (SELECT x AS user_id, LEAST(x, MIN(y)) AS cluster_id FROM walk GROUP BY x),
+sized AS (SELECT user_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp)
+SELECT * FROM sized WHERE cluster_size >= 2
+"""
+
+SHARED_IDENTITY_REVENUE_SQL = """
+WITH c AS ({clusters}),
+e AS (SELECT user_id, SUM(amount) AS earned FROM (SELECT DISTINCT record_id, user_id, amount FROM revenue_daily) GROUP BY 1),
+f AS (SELECT user_id, SUM(amount) AS fined FROM (SELECT DISTINCT penalty_id, user_id, amount FROM penalty_daily) GROUP BY 1),
+p AS (SELECT DISTINCT user_id FROM application_daily WHERE if_punish = 1)
+SELECT c.cluster_id, MIN(c.cluster_size) AS accounts,
+       CAST(COALESCE(SUM(e.earned), 0) AS DECIMAL(38,2)) AS earned,
+       CAST(COALESCE(SUM(f.fined), 0) AS DECIMAL(38,2)) AS fined,
+       COUNT(p.user_id) AS punished_accounts
+FROM c LEFT JOIN e ON e.user_id = c.user_id LEFT JOIN f ON f.user_id = c.user_id
+LEFT JOIN p ON p.user_id = c.user_id
+GROUP BY c.cluster_id
+"""
