@@ -716,3 +716,11 @@ def payout_by_channel_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 def audit_time_to_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = Feeds(spark, tables_dir)
     return account_plans.audit_time_to_approval(f.applications, f.accounts)
+
+
+def fine_recidivism_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.fine_recidivism_monthly(Feeds(spark, tables_dir).penalties)
+
+
+def channel_share_shift_wow(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return trends.channel_share_shift_wow(Feeds(spark, tables_dir).revenue, run_day)

@@ -319,3 +319,35 @@ SELECT month, reason, COUNT(DISTINCT penalty_id) AS fines,
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS amount
 FROM i WHERE length(reason) > 0 GROUP BY month, reason
 """
+
+
+def fine_recidivism_monthly(penalties: DataFrame) -> DataFrame:
+    """Per month: accounts fined, how many of them were also fined the month
+    before, their share, and how much more (or less) those repeat accounts
+    were fined than in the previous month.  Each fine counts once."""
+    fines = distinct_lines(valid_rows(penalties), "penalty_id").groupBy(
+        "user_id", days.month_of().alias("month")).agg(F.coalesce(money_sum("amount"), zero()).alias("fined"))
+    prev_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
+    earlier = fines.select("user_id", prev_month.alias("month"), F.col("fined").alias("prev_fined"))
+    joined = fines.join(earlier, ["user_id", "month"], "left")
+    repeat = F.col("prev_fined").isNotNull()
+    out = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("fined_accounts"),
+        F.count(F.when(repeat, 1)).alias("repeat_accounts"),
+        F.coalesce(F.sum(F.when(repeat, F.col("fined") - F.col("prev_fined"))).cast(MONEY_SUM), zero())
+        .alias("repeat_fined_change"))
+    return out.select("month", "fined_accounts", "repeat_accounts",
+                      M.ratio("repeat_accounts", "fined_accounts").alias("repeat_share"), "repeat_fined_change")
+
+
+FINE_RECIDIVISM_MONTHLY_SQL = """
+WITH p AS (SELECT DISTINCT penalty_id, user_id, dt, amount FROM penalty_daily WHERE """ + VALID_DT_SQL + """),
+m AS (SELECT user_id, substr(dt, 1, 6) AS month, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS fined
+      FROM p GROUP BY 1, 2),
+j AS (SELECT m.*, prev.fined AS prev_fined FROM m LEFT JOIN m prev ON prev.user_id = m.user_id
+        AND strftime(CAST(strptime(prev.month || '01', '%Y%m%d') AS DATE) + INTERVAL 1 MONTH, '%Y%m') = m.month)
+SELECT month, COUNT(*) AS fined_accounts, COUNT(prev_fined) AS repeat_accounts,
+       CAST(COUNT(prev_fined) AS DOUBLE) / COUNT(*) AS repeat_share,
+       CAST(COALESCE(SUM(fined - prev_fined), 0) AS DECIMAL(38,2)) AS repeat_fined_change
+FROM j GROUP BY month
+"""

@@ -513,3 +513,39 @@ SELECT c.dt, c.grade,
                ELSE lpad(CAST(r.h % 100 AS VARCHAR), 2, '0') END) || '%' END AS share_text
 FROM c LEFT JOIN r ON c.dt = r.dt AND c.grade = r.grade
 """
+
+
+def channel_share_shift_wow(revenue: DataFrame, run_day: str) -> DataFrame:
+    """Each content channel's revenue and share this week (D-6..D) against
+    last week (D-13..D-7), one scan of the fourteen days; a NULL channel is
+    its own group.  The week totals are a window over the per-channel
+    aggregate, which holds one row per channel."""
+    this_week = days.trailing_days(run_day, 6)
+    last_week = days.trailing_days(days.shift_day(run_day, -7), 6)
+    in_this = days.in_days(this_week)
+    per = scan_days(revenue, last_week + this_week).groupBy("mp_channel_id_desc").agg(
+        F.coalesce(F.sum(F.when(in_this, F.col("amount"))).cast(MONEY_SUM), zero()).alias("this_week_amount"),
+        F.coalesce(F.sum(F.when(~in_this, F.col("amount"))).cast(MONEY_SUM), zero()).alias("last_week_amount"))
+    everything = Window.partitionBy()
+    this_share = M.ratio("this_week_amount", F.sum("this_week_amount").over(everything))
+    last_share = M.ratio("last_week_amount", F.sum("last_week_amount").over(everything))
+    return per.select("mp_channel_id_desc", "this_week_amount", "last_week_amount",
+                      this_share.alias("this_week_share"), last_share.alias("last_week_share"),
+                      (this_share - last_share).alias("change"))
+
+
+CHANNEL_SHARE_SHIFT_WOW_SQL = """
+WITH p AS (
+  SELECT mp_channel_id_desc,
+         CAST(COALESCE(SUM(CASE WHEN dt >= '{d_6}' THEN amount END), 0) AS DECIMAL(38,2)) AS this_week_amount,
+         CAST(COALESCE(SUM(CASE WHEN dt < '{d_6}' THEN amount END), 0) AS DECIMAL(38,2)) AS last_week_amount
+  FROM revenue_daily
+  WHERE dt IN ('{d_13}', '{d_12}', '{d_11}', '{d_10}', '{d_9}', '{d_8}', '{d_7}',
+               '{d_6}', '{d_5}', '{d_4}', '{d_3}', '{d_2}', '{d_1}', '{d}')
+  GROUP BY mp_channel_id_desc)
+SELECT *, CAST(this_week_amount AS DOUBLE) / NULLIF(CAST(SUM(this_week_amount) OVER () AS DOUBLE), 0) AS this_week_share,
+       CAST(last_week_amount AS DOUBLE) / NULLIF(CAST(SUM(last_week_amount) OVER () AS DOUBLE), 0) AS last_week_share,
+       CAST(this_week_amount AS DOUBLE) / NULLIF(CAST(SUM(this_week_amount) OVER () AS DOUBLE), 0)
+         - CAST(last_week_amount AS DOUBLE) / NULLIF(CAST(SUM(last_week_amount) OVER () AS DOUBLE), 0) AS change
+FROM p
+"""

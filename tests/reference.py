@@ -72,6 +72,8 @@ def reference_sql() -> dict[str, str]:
         "audit_time_to_approval": bind(accounts.AUDIT_TIME_TO_APPROVAL_SQL),
         "parameterised_sql": bind(jobs.DEFAULT_SQL_REFERENCE),
         "penalty_reason_counts": bind(ledger.PENALTY_REASON_COUNTS_SQL),
+        "fine_recidivism_monthly": bind(ledger.FINE_RECIDIVISM_MONTHLY_SQL),
+        "channel_share_shift_wow": bind(trends.CHANNEL_SHARE_SHIFT_WOW_SQL),
         "account_identity_clusters": bind(accounts.ACCOUNT_IDENTITY_CLUSTERS_SQL),
         "shared_identity_revenue": bind(accounts.SHARED_IDENTITY_REVENUE_SQL,
                                         clusters=bind(accounts.ACCOUNT_IDENTITY_CLUSTERS_SQL)),
