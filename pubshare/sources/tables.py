@@ -125,39 +125,58 @@ def overwrite_partition(spark: SparkSession, table: str, df: DataFrame,
         spark.catalog.dropTempView(view)
 
 
+def register_days(spark: SparkSession, table: str, day_keys: list[str]) -> None:
+    """Add the partitions of ``day_keys`` to the catalog entry of ``table``.
+
+    Only the named days are registered, so the cost follows the days written
+    rather than the whole history stored under the table's location.
+    """
+    if not day_keys:
+        return
+    for day in day_keys:
+        days.validate_day(day)
+    specs = " ".join(f"PARTITION (dt = '{day}')" for day in day_keys)
+    spark.sql(f"ALTER TABLE `{table}` ADD IF NOT EXISTS {specs}")
+
+
 def overwrite_days(spark: SparkSession, table: str, location: str, df: DataFrame,
-                   schema: T.StructType) -> None:
-    """Replace the partitions of the days present in ``df`` (its ``dt`` column).
+                   schema: T.StructType, day_keys: list[str]) -> list[str]:
+    """Replace the partitions of the days of ``day_keys`` that have rows in
+    ``df`` (its ``dt`` column); return those days.
 
     Dynamic partition overwrite: partitions of other days are untouched and
     each written partition is replaced whole at job commit.  Rows are
     rebalanced by day first, so a day is written by few tasks (a hot day is
     split by adaptive execution) instead of every task writing every day.
+    The rows are kept for the length of the call so that finding the days
+    written does not build them twice.
     """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    (df.select(*cols, F.col("dt")).hint("rebalance", "dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(location))
-    spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+    rows = df.where(days.in_days(day_keys)).select(*cols, F.col("dt")).persist()
+    try:
+        written = sorted(r["dt"] for r in rows.select("dt").distinct().collect())
+        if written:
+            (rows.hint("rebalance", "dt").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(location))
+            register_days(spark, table, written)
+        return written
+    finally:
+        rows.unpersist()
 
 
 def replace_days(spark: SparkSession, table: str, location: str, df: DataFrame,
                  schema: T.StructType, day_keys: list[str]) -> None:
     """Replace the partitions of ``day_keys`` with the rows of ``df``.
 
-    Days with rows are written in one dynamic overwrite; a day of the list
-    without rows is cleared with a static overwrite of an empty result.
+    Days with rows are written in one dynamic overwrite; a stored day of the
+    list without rows is cleared with a static overwrite of an empty result.
     """
     if not day_keys:
         return
     present = set(stored_days(spark, location, schema, day_keys))
-    rows = df.where(days.in_days(day_keys)).persist()
-    try:
-        overwrite_days(spark, table, location, rows, schema)
-        written = {r["dt"] for r in rows.select("dt").distinct().collect()}
-        for day in sorted((set(day_keys) - written) & present):
-            overwrite_partition(spark, table, rows.limit(0), schema, day)
-    finally:
-        rows.unpersist()
+    written = set(overwrite_days(spark, table, location, df, schema, day_keys))
+    for day in sorted((set(day_keys) - written) & present):
+        overwrite_partition(spark, table, df.limit(0), schema, day)
 
 
 def read_report(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:

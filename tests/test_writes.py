@@ -45,6 +45,19 @@ def test_empty_result_clears_its_partition(spark, install):
     assert store.read_partition(spark, loc, schemas.COVERAGE_REPORT, "20240122").count() == 0
 
 
+def test_dynamic_overwrite_registers_only_the_days_with_rows(spark, install):
+    name, loc = jobs.publishing_table(spark, install)
+    f = jobs.Feeds(spark, install)
+    # The first day asked for has no rows in the result, so it gets no partition.
+    asked = ["20231201", "20240115", "20240122"]
+    built = reports.publishing_for_days(f.accounts, f.eligible, asked).where(F.col("dt") != "20231201")
+    assert store.overwrite_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, asked) == asked[1:]
+    listed = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect())
+    assert listed == ["dt=20240115", "dt=20240122"]
+    assert spark.table(name).where("dt = '20240122'").count() == \
+        store.read_partition(spark, loc, schemas.PUBLISHING_REPORT, "20240122").count()
+
+
 def test_dropping_the_table_keeps_files(spark, install):
     name, loc = jobs.publishing_table(spark, install)
     jobs.publishing_build(spark, install)
@@ -60,8 +73,9 @@ def test_backfill_equals_single_day_builds_and_resumes(spark):
                     for r in reports.publishing_build(f.accounts, f.eligible, d).collect())
     name, loc = jobs.publishing_table(spark, folder)
     # A stop after two days: only those partitions exist when the job restarts.
-    partial = reports.publishing_for_days(f.accounts, f.eligible, ["20240120", "20240121"])
-    store.overwrite_days(spark, name, loc, partial, schemas.PUBLISHING_REPORT)
+    stopped = ["20240120", "20240121"]
+    partial = reports.publishing_for_days(f.accounts, f.eligible, stopped)
+    assert store.overwrite_days(spark, name, loc, partial, schemas.PUBLISHING_REPORT, stopped) == stopped
     out = jobs.publishing_backfill(spark, folder, first=first, last=last)
     got = sorted(tuple(r[c] for c in [*[x.name for x in schemas.PUBLISHING_REPORT.fields], "dt"])
                  for r in out.collect())
