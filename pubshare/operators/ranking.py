@@ -1,23 +1,30 @@
 """Exact ordered positions within large groups, without one task per group.
 
 A window ordered over a whole group (all accounts of a day) runs in a single
-task.  Here each group is first cut into value ranges at approximate
-quantiles; rows are ranked inside their (group, range) in parallel, and each
-range's offset — the count and sum of all rows in higher-ordered ranges —
-comes from a small per-range aggregate.  Ties always fall in the same range,
-so positions, competition ranks and prefix sums are exact whatever the cut
-points are; the quantiles only balance the work.
+task.  Here each group is first cut into pieces that are contiguous slices of
+its order: value ranges at approximate quantiles of the value and, where a
+single value fills a range (a hot value shared by many rows), further slices
+of that value's rows at approximate quantiles of the tiebreak.  Rows are
+ranked inside their piece in parallel, and each piece's offset — the count
+and sum of all rows in earlier pieces — comes from a small per-piece
+aggregate.  Positions, competition ranks and prefix sums are exact whatever
+the cut points are; the quantiles only balance the work.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-#: Value ranges per group; the per-range aggregate has groups x RANGES rows.
+#: Value ranges per group (and tiebreak slices per hot value); the per-piece
+#: aggregate has at most groups x RANGES x (RANGES + 1) rows.
 RANGES = 64
 
+#: Columns naming a row's piece, in the order of the pieces.
+PIECE = ["_vr", "_part", "_tr"]
+
 
 def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     cond = None
@@ -28,6 +35,47 @@ def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inn
     return out.drop(*[f"_r_{c}" for c in cols])
 
 
+def _below(cuts: str, x: Column) -> Column:
+    """Number of cut points strictly below ``x``: monotone in ``x``."""
+    return F.coalesce(F.size(F.filter(F.col(cuts), lambda c: c < x)), F.lit(0))
+
+
+def tag_pieces(df: DataFrame, group_cols: list[str], value: str, tiebreak: str,
+               descending: bool = True, ranges: int = RANGES) -> DataFrame:
+    """Add ``_vr``, ``_part`` and ``_tr``: the piece of the group's order
+    (by ``value``, then ``tiebreak`` ascending) that each row falls in.
+
+    ``_vr`` is the value range.  Rows whose value equals the range's upper
+    cut point form their own part of it — they come first in a descending
+    order and last in an ascending one — and when those rows all share one
+    exact value they are sliced again by a numeric ``tiebreak`` (``_tr``).
+    Ordering pieces by (``_vr``, ``_part``, ``_tr``) follows the group's order.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    v = F.col(value).cast("double")
+    cuts = df.groupBy(*group_cols).agg(F.percentile_approx(v, probs, 1000).alias("_cuts"))
+    cuts = cuts.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], "_cuts")
+    below = _below("_cuts", v)
+    vr = (F.lit(ranges - 1) - below) if descending else below
+    upper = F.try_element_at(F.col("_cuts"), below + 1)
+    at_upper = F.coalesce(v == upper, F.lit(False))
+    part = F.when(at_upper, 0 if descending else 1).otherwise(1 if descending else 0)
+    tagged = _join_on(df, cuts, group_cols).select(
+        "*", vr.alias("_vr"), part.alias("_part"), at_upper.alias("_at_upper")).drop("_cuts")
+    if ranges < 2 or not isinstance(df.schema[tiebreak].dataType, T.NumericType):
+        return tagged.drop("_at_upper").withColumn("_tr", F.lit(0))
+    t = F.col(tiebreak).cast("double")
+    hot = tagged.where("_at_upper").groupBy(*group_cols, "_vr").agg(
+        F.percentile_approx(t, probs, 1000).alias("_tcuts"),
+        (F.min(value) == F.max(value)).alias("_one_value"))
+    hot = hot.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], F.col("_vr").alias("_r__vr"),
+                     "_tcuts", "_one_value")
+    sliced = F.col("_at_upper") & F.coalesce(F.col("_one_value"), F.lit(False))
+    return _join_on(tagged, hot, [*group_cols, "_vr"], "left") \
+        .withColumn("_tr", F.when(sliced, _below("_tcuts", t)).otherwise(F.lit(0))) \
+        .drop("_tcuts", "_one_value", "_at_upper")
+
+
 def ordered_positions(df: DataFrame, group_cols: list[str], value: str, tiebreak: str,
                       descending: bool = True, ranges: int = RANGES) -> DataFrame:
     """Add exact order statistics of ``value`` within each group.
@@ -38,41 +86,37 @@ def ordered_positions(df: DataFrame, group_cols: list[str], value: str, tiebreak
     over rows ordered strictly before this one; 0 for the first),
     ``group_rows`` and ``group_total``.  ``value`` must be non-NULL.
     """
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("_cuts"))
-    cuts = cuts.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], "_cuts")
-    v = F.col(value).cast("double")
-    # Number of cut points below the value: monotone in the value, so equal
-    # values share a range.
-    below = F.size(F.filter(F.col("_cuts"), lambda c: c < v))
-    rng = (F.lit(ranges - 1) - below) if descending else below
-    tagged = _join_on(df, cuts, group_cols).withColumn("_range", rng).drop("_cuts")
-
-    stats = tagged.groupBy(*group_cols, "_range").agg(
+    tagged = tag_pieces(df, group_cols, value, tiebreak, descending, ranges)
+    stats = tagged.groupBy(*group_cols, *PIECE).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    by_group = Window.partitionBy(*group_cols).orderBy("_range")
+    by_group = Window.partitionBy(*group_cols).orderBy(*PIECE)
     earlier = by_group.rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
-        *[F.col(c).alias(f"_r_{c}") for c in group_cols], F.col("_range").alias("_r__range"),
+        *group_cols, *PIECE,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_off"),
         F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s_off"),
         F.sum("_n").over(Window.partitionBy(*group_cols)).alias("group_rows"),
         F.sum("_s").over(Window.partitionBy(*group_cols)).alias("group_total"))
+    # Ties of a value never leave its part, so its rank counts from the
+    # part's first piece.
+    offsets = offsets.select(
+        *[F.col(c).alias(f"_r_{c}") for c in [*group_cols, *PIECE]],
+        "_n_off", "_s_off", "group_rows", "group_total",
+        F.min("_n_off").over(Window.partitionBy(*group_cols, "_vr", "_part")).alias("_part_off"))
 
     by_value: Column = F.desc(value) if descending else F.asc(value)
-    inner = Window.partitionBy(*group_cols, "_range").orderBy(by_value, F.asc(tiebreak))
-    ties = Window.partitionBy(*group_cols, "_range").orderBy(by_value)
+    inner = Window.partitionBy(*group_cols, *PIECE).orderBy(by_value, F.asc(tiebreak))
+    ties = Window.partitionBy(*group_cols, *PIECE).orderBy(by_value)
     local = tagged.select(
         "*",
         F.row_number().over(inner).alias("_pos"),
         F.rank().over(ties).alias("_rank"),
         F.coalesce(F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_before"))
-    out = _join_on(local, offsets, [*group_cols, "_range"])
+    out = _join_on(local, offsets, [*group_cols, *PIECE])
     return out.select(
         *df.columns,
         (F.col("_n_off") + F.col("_pos")).alias("pos"),
-        (F.col("_n_off") + F.col("_rank")).alias("rank"),
+        (F.col("_part_off") + F.col("_rank")).alias("rank"),
         (F.col("_s_off") + F.col("_before")).alias("before"),
         "group_rows", "group_total")

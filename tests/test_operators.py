@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pubshare.operators.combine import compare_snapshots, top_n_per_group
 from pubshare.operators.graph import connected_components
 from pubshare.operators.history import as_of, changes, longest_streaks, runs_of_equal
-from pubshare.operators.ranking import ordered_positions
+from pubshare.operators.ranking import PIECE, ordered_positions, tag_pieces
 
 
 def _brute_positions(rows, descending):
@@ -44,6 +44,31 @@ def test_ordered_positions_exact_with_hot_ties(spark, descending, ranges):
     assert got == _brute_positions(rows, descending)
 
 
+def test_hot_value_is_sliced_across_pieces(spark):
+    # Half of the group holds one value; the other half is spread out.
+    rows = [("d", user, decimal.Decimal("7.00") if user % 2 else decimal.Decimal(user)) for user in range(400)]
+    df = spark.createDataFrame(rows, "g string, user_id long, amount decimal(18,2)")
+    pieces = tag_pieces(df, ["g"], "amount", "user_id", True, 8).where("amount = 7") \
+        .groupBy(*PIECE).count().collect()
+    assert len(pieces) > 1 and max(r["count"] for r in pieces) < 150
+    got = {(r["g"], r["user_id"]): (r["pos"], r["rank"], r["before"], r["group_rows"], r["group_total"])
+           for r in ordered_positions(df, ["g"], "amount", "user_id", True, 8).collect()}
+    assert got == _brute_positions(rows, True)
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_values_equal_as_doubles_stay_exact(spark, descending):
+    # Two amounts that differ by one cent but share a double fill the same
+    # range; the rows must not be sliced by account as if they were tied.
+    big = decimal.Decimal("12345678901234567.01")
+    rows = [("d", user, big + decimal.Decimal("0.01") * (user % 2)) for user in range(60)] + \
+        [("d", 100 + user, decimal.Decimal(user)) for user in range(20)]
+    df = spark.createDataFrame(rows, "g string, user_id long, amount decimal(38,2)")
+    got = {(r["g"], r["user_id"]): (r["pos"], r["rank"], r["before"], r["group_rows"], r["group_total"])
+           for r in ordered_positions(df, ["g"], "amount", "user_id", descending, 4).collect()}
+    assert got == _brute_positions(rows, descending)
+
+
 def test_connected_components_chain_and_hub(spark):
     # Accounts 1-2-3-4 chained through identities, 10..40 sharing one hub, 99 alone.
     links = [("a", 1), ("a", 2), ("b", 2), ("b", 3), ("c", 3), ("c", 4),
