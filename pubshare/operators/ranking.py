@@ -45,35 +45,32 @@ def tag_pieces(df: DataFrame, group_cols: list[str], value: str, tiebreak: str,
     """Add ``_vr``, ``_part`` and ``_tr``: the piece of the group's order
     (by ``value``, then ``tiebreak`` ascending) that each row falls in.
 
-    ``_vr`` is the value range.  Rows whose value equals the range's upper
-    cut point form their own part of it — they come first in a descending
-    order and last in an ascending one — and when those rows all share one
-    exact value they are sliced again by a numeric ``tiebreak`` (``_tr``).
-    Ordering pieces by (``_vr``, ``_part``, ``_tr``) follows the group's order.
+    ``_vr`` is the value range.  Cut points keep the value's own type, so the
+    rows equal to a range's upper cut share one exact value; they form their
+    own part of the range — first in a descending order, last in an
+    ascending one — and are sliced again at the group's cut points of a
+    numeric ``tiebreak`` (``_tr``).  Both sets of cut points come from one
+    aggregate per group.  Ordering pieces by (``_vr``, ``_part``, ``_tr``)
+    follows the group's order.
     """
     probs = [i / ranges for i in range(1, ranges)]
-    v = F.col(value).cast("double")
-    cuts = df.groupBy(*group_cols).agg(F.percentile_approx(v, probs, 1000).alias("_cuts"))
-    cuts = cuts.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], "_cuts")
+    numeric = isinstance(df.schema[value].dataType, T.NumericType)
+    v = F.col(value) if numeric else F.col(value).cast("double")
+    slice_ties = ranges > 1 and isinstance(df.schema[tiebreak].dataType, T.NumericType)
+    cut_aggs = [F.percentile_approx(v, probs, 1000).alias("_cuts")]
+    if slice_ties:
+        cut_aggs.append(F.percentile_approx(F.col(tiebreak), probs, 1000).alias("_tcuts"))
+    cuts = df.groupBy(*group_cols).agg(*cut_aggs)
+    cuts = cuts.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols],
+                       "_cuts", *(["_tcuts"] if slice_ties else []))
     below = _below("_cuts", v)
     vr = (F.lit(ranges - 1) - below) if descending else below
     upper = F.try_element_at(F.col("_cuts"), below + 1)
     at_upper = F.coalesce(v == upper, F.lit(False))
     part = F.when(at_upper, 0 if descending else 1).otherwise(1 if descending else 0)
-    tagged = _join_on(df, cuts, group_cols).select(
-        "*", vr.alias("_vr"), part.alias("_part"), at_upper.alias("_at_upper")).drop("_cuts")
-    if ranges < 2 or not isinstance(df.schema[tiebreak].dataType, T.NumericType):
-        return tagged.drop("_at_upper").withColumn("_tr", F.lit(0))
-    t = F.col(tiebreak).cast("double")
-    hot = tagged.where("_at_upper").groupBy(*group_cols, "_vr").agg(
-        F.percentile_approx(t, probs, 1000).alias("_tcuts"),
-        (F.min(value) == F.max(value)).alias("_one_value"))
-    hot = hot.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], F.col("_vr").alias("_r__vr"),
-                     "_tcuts", "_one_value")
-    sliced = F.col("_at_upper") & F.coalesce(F.col("_one_value"), F.lit(False))
-    return _join_on(tagged, hot, [*group_cols, "_vr"], "left") \
-        .withColumn("_tr", F.when(sliced, _below("_tcuts", t)).otherwise(F.lit(0))) \
-        .drop("_tcuts", "_one_value", "_at_upper")
+    tr = F.when(at_upper, _below("_tcuts", F.col(tiebreak))).otherwise(0) if slice_ties else F.lit(0)
+    return _join_on(df, cuts, group_cols).select(
+        "*", vr.alias("_vr"), part.alias("_part"), tr.alias("_tr")).drop("_cuts", "_tcuts")
 
 
 def ordered_positions(df: DataFrame, group_cols: list[str], value: str, tiebreak: str,
