@@ -1,11 +1,13 @@
-"""Connected components of accounts linked through shared identities.
+"""Connected components of members linked through shared identities.
 
 Links are given as (identity, member) pairs: every member sharing an
-identity belongs to one component.  Labels propagate on that bipartite
-graph — each identity takes the smallest label of its members, then each
-member the smallest label of its identities — until nothing changes.  No
-pair list within an identity is ever built, so an identity shared by a
-third of all accounts costs one row per member, not the square.
+identity belongs to one component.  Each member points to a smaller member of
+its component.  In every round, members and the members they point to take
+the smallest label seen across their identities; then every label is replaced
+by the label's own label.  These shortcuts halve the distance to the smallest
+member, so the rounds grow with the logarithm of the longest chain.  No pair
+list within an identity is ever built, so an identity shared by a third of all
+members costs one row per member, not the square.
 
 Each round's labels are checkpointed to the cluster's shared checkpoint
 folder so lineage stays short and a lost executor only recomputes a round.
@@ -19,8 +21,7 @@ from pyspark.sql import functions as F
 from pubshare.sources.tables import ensure_checkpoint_dir
 
 
-def connected_components(links: DataFrame, identity: str = "identity",
-                         member: str = "member", max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, identity: str = "identity", member: str = "member") -> DataFrame:
     """Label each member with the smallest member of its component.
 
     ``links`` holds distinct (identity, member) rows; members must be
@@ -29,19 +30,18 @@ def connected_components(links: DataFrame, identity: str = "identity",
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.col(identity).alias("i"), F.col(member).alias("m")).distinct()
     edges = edges.checkpoint(eager=True)
-    labels = edges.select("m").distinct().withColumn("c", F.col("m"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_identity = edges.join(labels, "m").groupBy("i").agg(F.min("c").alias("c"))
-        proposed = edges.join(by_identity, "i").groupBy("m").agg(F.min("c").alias("c"))
-        new = labels.alias("o").join(proposed.alias("p"), "m", "left").select(
-            "m", F.least(F.col("o.c"), F.coalesce(F.col("p.c"), F.col("o.c"))).alias("c"),
-            (F.coalesce(F.col("p.c"), F.col("o.c")) < F.col("o.c")).alias("moved"))
+    labels = edges.groupBy("m").agg(F.first("m").alias("c"))
+    moved = True
+    while moved:
+        labelled = edges.join(labels, "m")
+        nearest = labelled.groupBy("i").agg(F.min("c").alias("n"))
+        seen = labelled.join(nearest, "i")
+        lower = (seen.select("m", "n").union(seen.where("n < c").select(F.col("c").alias("m"), "n"))
+                 .groupBy("m").agg(F.min("n").alias("c")))
+        short = lower.alias("a").join(lower.alias("b"), F.col("a.c") == F.col("b.m")).select("a.m", "b.c")
+        new = short.join(labels.withColumnRenamed("c", "old"), "m").select(
+            "m", F.least("c", "old").alias("c"), (F.col("c") < F.col("old")).alias("moved"))
         new = new.checkpoint(eager=True)
-        moved = new.where("moved").limit(1).count()
+        moved = not new.where("moved").isEmpty()
         labels = new.select("m", "c")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select(F.col("m").alias(member), F.col("c").alias("component"))
