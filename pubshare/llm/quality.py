@@ -77,6 +77,14 @@ def covered_words(windows: Column) -> Column:
     return let(let(pairs, starts), total)
 
 
+def verdict(judged: Column) -> Column:
+    """The counts of a text with ``base_failed`` and ``kept``."""
+    failed = (judged["n_words"] < MIN_WORDS) | (
+        100 * judged["n_repeat_words"] > MAX_REPEATED_PERCENT * judged["n_words"])
+    return judged.withField("base_failed", failed).withField(
+        "kept", ~failed & (judged["clean_chars"] >= MIN_KEPT_SHARE * judged["word_chars"]))
+
+
 def judge_lines(documents: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
     """``documents`` with one more column, whose name is returned too: a struct of
 
@@ -96,15 +104,15 @@ def judge_lines(documents: DataFrame, text: str = "text") -> tuple[DataFrame, st
     })
     n = F.size(words)
     df = df.withColumns({
-        windows: F.when(n >= WINDOW, F.transform(
-            F.sequence(F.lit(0), n - WINDOW),
-            lambda i: F.xxhash64(*(F.get(c(words), i + k) for k in range(WINDOW))))
+        windows: F.when(n >= WINDOW, let(c(words), lambda w: F.transform(
+            F.sequence(F.lit(0), F.size(w) - WINDOW),
+            lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW)))))
         ).otherwise(F.array().cast("array<bigint>")),
         clean: F.array_join(F.filter(c(lines), line_is_prose), "\n"),
     })
     with_words = let(F.filter(c(lines), lambda x: x.rlike(rf"[^{SPACE}]")),
                      lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    df = df.withColumn(name, F.struct(
+    judged = F.struct(
         n.cast("long").alias("n_words"),
         F.length(without_spaces(c(whole))).cast("long").alias("word_chars"),
         F.regexp_count(c(whole), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -113,12 +121,9 @@ def judge_lines(documents: DataFrame, text: str = "text") -> tuple[DataFrame, st
         .otherwise(F.lit(0)).cast("long").alias("n_repeat_words"),
         c(clean).alias("clean_text"),
         F.length(without_spaces(c(clean))).alias("clean_chars"),
-    ))
-    j = c(name)
-    failed = (j["n_words"] < MIN_WORDS) | (
-        100 * j["n_repeat_words"] > MAX_REPEATED_PERCENT * j["n_words"])
-    df = df.withColumn(name, j.withField("base_failed", failed).withField(
-        "kept", ~failed & (j["clean_chars"] >= MIN_KEPT_SHARE * j["word_chars"])))
+    )
+    # A filter on what stack() gives stays above it, so a text is judged only once.
+    df = df.select("*", F.stack(F.lit(1), let(judged, verdict)).alias(name))
     return df.drop(whole, lines, words, windows, clean), name
 
 
