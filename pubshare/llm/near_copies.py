@@ -9,12 +9,13 @@ bag sees the points below its own count, and each place keeps the earliest.
 Only points before a time limit are drawn, and it shrinks as the bag grows, so
 a signature costs about the same for any length.
 
-Signatures are cut into bands; bags that agree on a band are candidates and
-their similarity is then counted exactly.  A bucket never emits all its pairs:
-small ones do, in large ones every member is compared with a leader, and only
-buckets whose members are not yet known to belong together go on with further
-leaders until every member was compared or joined.  Texts with equal words are
-one bag from the start.
+Signatures are cut into bands; bags that agree on a band share a bucket and
+are candidates.  First every member of a bucket is compared with the bucket's
+smallest document, which settles most buckets.  Where members are left that
+may still belong together, small buckets compare all their pairs, and large ones
+are compared in blocks of bounded size: a task counts the shared windows of a
+block exactly and gives only who belongs together, never the pairs.  Texts with
+equal words are one bag from the start.
 
 Defined cases: texts of fewer than five words are one window; texts without a
 word, NULL among them, are copies of each other; rows that share an identifier
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubshare.llm.texts import blocks, free_name, mixed, read_documents, salt, word_hashes, written
@@ -40,6 +41,8 @@ BANDS, ROWS = 40, 8
 PLACES = BANDS * ROWS
 #: Buckets of at most so many bags compare all of them.
 SMALL_BUCKET = 8
+#: Members of a large bucket that a task compares at once, and windows it counts at once.
+BLOCK_BAGS, BLOCK_WINDOWS = 1000, 4096
 
 
 def window_bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,6 +141,45 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lead", "id", "likeness"])
 
 
+def bag_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's windows as numbers, where a window's repetitions are windows of their own."""
+    for batch in blocks(batches):
+        owner, windows, counts, _ = window_bags(batch.column("text").to_pylist())
+        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        single = mixed(np.repeat(windows, counts) + turn.astype(np.uint64)) >> np.uint64(32)
+        ends = np.cumsum(np.concatenate(([0], np.bincount(owner, counts, batch.num_rows)))).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(single.astype(np.uint32).view(np.int32)))],
+            names=["id", "bag"])
+
+
+def joined_members(block: pa.Table, similarity: float) -> pa.Table:
+    """``lead, id`` for the members of a block that similar pairs link to a smaller one."""
+    ids, bags = np.asarray(block.column("id")), block.column("bag").combine_chunks()
+    sizes = np.diff(np.asarray(bags.offsets)).astype(np.float32)
+    _, window, times = np.unique(np.asarray(bags.flatten()), return_inverse=True, return_counts=True)
+    member = np.repeat(np.arange(len(ids)), sizes.astype(int))
+    common = times > 1
+    column, member = (np.cumsum(common) - 1)[window[common[window]]], member[common[window]]
+    order = np.argsort(column, kind="stable")
+    column, member = column[order], member[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for low in range(0, int(common.sum()), BLOCK_WINDOWS):
+        part = slice(*np.searchsorted(column, [low, low + BLOCK_WINDOWS]))
+        has = np.zeros((len(ids), BLOCK_WINDOWS), np.float32)
+        has[member[part], column[part] - low] = 1
+        shared += has @ has.T
+    linked = shared >= similarity * (sizes[:, None] + sizes - shared)
+    lead, left = ids.copy(), np.ones(len(ids), bool)
+    for first in np.argsort(ids):
+        front = np.array([first]) if left[first] else []
+        while len(front):
+            left[front], lead[front] = False, ids[first]
+            front = np.flatnonzero(linked[front].any(0) & left)
+    more = lead != ids
+    return pa.table({"lead": lead[more], "id": ids[more]})
+
+
 def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      similarity: float = SIMILARITY) -> DataFrame:
     """``id, group_id`` for each document: groups linked by similar pairs, named by their smallest id."""
@@ -147,47 +189,37 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     bags = signed.groupBy("a", "b").agg(F.min("id").alias("bag"), F.first("keys").alias("keys"))
     placed = bags.select(F.posexplode("keys").alias("band", "key"), F.col("bag").alias("id")).select(
         F.xxhash64("band", "key").alias("bucket"), "id")
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1")
     members = written(placed.join(shared, "bucket"))
     texts = written(docs.join(members.select("id").distinct(), "id", "left_semi"))
 
-    tried = labels = None
-    leaders = 1
-    while True:
-        state = members.withColumn("c", F.col("id")) if labels is None else (
-            members.join(labels, "id", "left").withColumn("c", F.coalesce("c", "id")))
-        buckets = state.groupBy("bucket").agg(F.count("*").alias("n"), F.min("c").alias("low"), F.max("c").alias("high"),
-                                              F.min("id").alias("least")).where("low < high").drop("low", "high")
-        state = state.join(buckets, "bucket")
-        if labels is None:
-            lead = state.where("id = least").select("bucket", F.col("id").alias("lead"), F.col("c").alias("lead_c"))
-        else:
-            # Who came closest to an earlier leader is likely to stand amid the rest.
-            best = tried.select("id", "likeness").union(tried.select("lead", "likeness")).groupBy("id").agg(
-                F.max("likeness").alias("best"))
-            order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("best"), "id")
-            state = written(state.join(best, "id", "left"))
-            few = state.where(F.col("n") <= SMALL_BUCKET)
-            many = state.where(F.col("n") > SMALL_BUCKET).withColumn("k", F.row_number().over(order)).where(
-                F.col("k") <= leaders).drop("k")
-            lead = few.union(many).select("bucket", F.col("id").alias("lead"), F.col("c").alias("lead_c"))
-        pairs = state.join(lead, "bucket").where("c <> lead_c").select(
-            F.least("lead", "id").alias("lead"), F.greatest("lead", "id").alias("id")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["lead", "id"], "left_anti")
-        compared = pairs.join(texts, "id").join(
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(texts, "id").join(
             texts.select(F.col("id").alias("lead"), F.col("text").alias("lead_text")), "lead")
-        new = written(compared.mapInArrow(compare, "lead long, id long, likeness double"))
-        tried = new if tried is None else tried.union(new)
-        links = tried.where(F.col("likeness") >= similarity)
-        labels = connected_components(
-            links.select(F.col("lead").alias("identity"), F.col("id").alias("member")).union(links.select("lead", "lead")))
-        labels = labels.select(F.col("member").alias("id"), F.col("component").alias("c"))
-        done = lead.select("bucket", F.col("lead").alias("id"))
-        members = written(state.select("bucket", "id").join(done, ["bucket", "id"], "left_anti"))
-        if members.groupBy("bucket").count().where("count > 1").isEmpty():
-            break
-        leaders *= 4
+        likeness = both.mapInArrow(compare, "lead long, id long, likeness double")
+        return written(likeness.where(F.col("likeness") >= similarity).select("lead", "id"))
+
+    def components(links: DataFrame) -> DataFrame:
+        stars = links.select(F.col("lead").alias("identity"), F.col("id").alias("member")).union(links.select("lead", "lead"))
+        return connected_components(stars).select(F.col("member").alias("id"), F.col("component").alias("c"))
+
+    links = similar(members.where("id <> lead").select("lead", "id"))
+    state = members.drop("lead").join(components(links), "id", "left").withColumn("c", F.coalesce("c", "id"))
+    unsettled = state.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where(
+        "low < high").select("bucket")
+    state = written(state.join(unsettled, "bucket").where("n > 2"))
+    few = state.where(F.col("n") <= SMALL_BUCKET)
+    pairs = few.alias("x").join(few.alias("y"), "bucket").where("x.id < y.id AND x.c <> y.c").select(
+        F.col("x.id").alias("lead"), F.col("y.id").alias("id"))
+    parts = F.ceil(F.col("n") / BLOCK_BAGS)
+    own = F.pmod(F.xxhash64("id"), parts)
+    many = state.where(F.col("n") > SMALL_BUCKET).select(
+        "bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    many = many.select("bucket", "id", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+    sets = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(bag_windows, "id long, bag array<int>")
+    joined = many.join(sets, "id").groupBy("bucket", "p", "q").applyInArrow(
+        lambda block: joined_members(block, similarity), "lead long, id long")
+    labels = components(links.union(similar(pairs)).union(written(joined.distinct())))
     grouped = signed.select("id", "a", "b").join(bags.select("a", "b", "bag"), ["a", "b"])
     return grouped.join(labels.withColumnRenamed("id", "bag"), "bag", "left").select(
         "id", F.coalesce("c", "bag").alias("group_id"))
