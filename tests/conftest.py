@@ -14,9 +14,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pubshare-ckpt-"))
+    session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pubshare-ckpt-")).getOrCreate()
     session.conf.set("pubshare.reports.dir", tempfile.mkdtemp(prefix="pubshare-reports-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
