@@ -141,8 +141,8 @@ def shared_identity_revenue(revenue: DataFrame, accounts: DataFrame, penalties:
                             applications: DataFrame) -> DataFrame:
     """Earnings, fines and punished accounts of each multi-account cluster, all days."""
     clusters = account_identity_clusters(revenue, accounts)
-    earned = distinct_lines(revenue, "record_id").groupBy("user_id").agg(F.sum("amount").alias("earned"))
-    fined = distinct_lines(penalties, "penalty_id").groupBy("user_id").agg(F.sum("amount").alias("fined"))
+    earned = distinct_lines(revenue, "record_id", "user_id", "amount").groupBy("user_id").agg(F.sum("amount").alias("earned"))
+    fined = distinct_lines(penalties, "penalty_id", "user_id", "amount").groupBy("user_id").agg(F.sum("amount").alias("fined"))
     punished = applications.where(F.col("if_punish") == 1).select("user_id").distinct() \
         .withColumn("punished", F.lit(1))
     per = clusters.join(earned, "user_id", "left").join(fined, "user_id", "left") \

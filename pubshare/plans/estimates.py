@@ -91,11 +91,14 @@ def sampled_revenue_estimate(revenue: DataFrame, rate: float = 0.01, seed: int =
     so the same sum estimated from a 1% sample is usually far off; the known
     population moment gives the error of the design itself.
     """
-    buckets = 1_000_000
-    u = F.pmod(F.xxhash64(F.col("record_id"), F.lit(seed)), F.lit(buckets))
+    cut = int(rate * (1 << 53))
+    if not 0 < cut <= 1 << 53:
+        raise ValueError(f"a sampling rate must lie above 0 and at most at 1, not {rate}")
+    rate = cut / (1 << 53)
+    u = F.shiftrightunsigned(F.xxhash64(F.col("record_id"), F.lit(seed)), 11)
     valid = valid_rows(revenue)
     amount = F.coalesce(F.col("amount"), F.lit(0)).cast("double")
-    kept = valid.where(u < F.lit(int(rate * buckets))).dropDuplicates(["record_id"])
+    kept = valid.where(u < F.lit(cut)).dropDuplicates(["record_id"])
     est = kept.groupBy(days.month_of().alias("month")).agg(
         (F.sum(amount) / F.lit(rate)).alias("amount_est"),
         F.count(F.lit(1)).alias("sampled_lines"))

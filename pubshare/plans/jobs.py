@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ def installation_dir(spark: SparkSession, tables_dir: str) -> str:
     Kept under the shared reports root and keyed by the feed folder, so two
     installations never overwrite each other's partitions.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    stable = tables_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:/", tables_dir) else os.path.abspath(tables_dir)
+    key = hashlib.sha1(stable.encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     safe = "".join(ch if ch.isalnum() else "_" for ch in name)
     return os.path.join(tables.reports_dir(spark), f"{safe}-{key}")
@@ -107,6 +109,38 @@ def weekly_traffic(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
 # ---------------------------------------------------------------- stored reports
 
 
+#: For each stored report, the input days a run day reads and the feeds it reads them from.
+REPORT_INPUTS = {
+    COVERAGE_TABLE: (days.month_to_date, ("content_daily",)),
+    PUBLISHING_TABLE: (lambda day: days.trailing_days(day, 7), ("account_daily", "eligible_daily")),
+}
+
+
+def landed_inputs(spark: SparkSession, tables_dir: str, report: str, run_days: list[str]) -> dict:
+    """Latest landing time of each (feed, day) that the report reads for ``run_days``."""
+    inputs, names = REPORT_INPUTS[report]
+    needed = days.in_days(sorted({d for r in run_days for d in inputs(r)}))
+    f = Feeds(spark, tables_dir)
+    feeds = {name: f.table(name).where(needed) for name in names}
+    return {(r["feed"], r["dt"]): r["landed"] for r in quality.latest_landing(feeds, max(run_days)).collect()}
+
+
+def read_marks(landed: dict, report: str, run_days: list[str]) -> dict[str, dict[str, _dt.datetime | None]]:
+    """What a build that starts after ``landed`` was taken has surely read, by run day and feed."""
+    inputs, names = REPORT_INPUTS[report]
+    return {day: {name: max((landed[name, d] for d in inputs(day) if landed.get((name, d))), default=None)
+                  for name in names} for day in run_days}
+
+
+def days_to_build(spark: SparkSession, tables_dir: str, report: str, location: str, schema, wanted: list[str],
+                  landed: dict) -> list[str]:
+    """The wanted days that aren't stored, or were stored before rows landed that they should hold."""
+    stored = tables.stored_days(spark, location, schema, wanted)
+    read = tables.last_builds(spark, build_log(spark, tables_dir), report)
+    stale = quality.stale_report_days(landed, stored, read, _dt.datetime.min, *REPORT_INPUTS[report])
+    return sorted(set(wanted) - set(stored) | set(stale))
+
+
 def coverage_table(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """Declare the installation's coverage report; return (name, location)."""
     loc = report_location(spark, tables_dir, COVERAGE_TABLE)
@@ -126,19 +160,23 @@ def publishing_table(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def store_coverage(spark: SparkSession, tables_dir: str, run_day: str) -> str:
     """Build and store the coverage partition of ``run_day``; return the location."""
     name, loc = coverage_table(spark, tables_dir)
+    landed = landed_inputs(spark, tables_dir, COVERAGE_TABLE, [run_day])
     built = reports.coverage_build(Feeds(spark, tables_dir).content, run_day)
     tables.overwrite_partition(spark, name, built, schemas.COVERAGE_REPORT, run_day)
-    tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE, [run_day])
+    tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE,
+                         read_marks(landed, COVERAGE_TABLE, [run_day]))
     return loc
 
 
 def store_publishing(spark: SparkSession, tables_dir: str, run_day: str) -> str:
     """Build and store the publishing partition of ``run_day``; return the location."""
     name, loc = publishing_table(spark, tables_dir)
+    landed = landed_inputs(spark, tables_dir, PUBLISHING_TABLE, [run_day])
     f = Feeds(spark, tables_dir)
     built = reports.publishing_build(f.accounts, f.eligible, run_day)
     tables.overwrite_partition(spark, name, built, schemas.PUBLISHING_REPORT, run_day)
-    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, [run_day])
+    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE,
+                         read_marks(landed, PUBLISHING_TABLE, [run_day]))
     return loc
 
 
@@ -164,10 +202,12 @@ def publishing_build(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
 def store_publishing_days(spark: SparkSession, tables_dir: str, run_days: list[str]) -> str:
     """Build and store the publishing partitions of several run days in one pass."""
     name, loc = publishing_table(spark, tables_dir)
+    landed = landed_inputs(spark, tables_dir, PUBLISHING_TABLE, run_days)
     f = Feeds(spark, tables_dir)
     built = reports.publishing_for_days(f.accounts, f.eligible, run_days)
     tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, run_days)
-    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, run_days)
+    tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE,
+                         read_marks(landed, PUBLISHING_TABLE, run_days))
     return loc
 
 
@@ -421,7 +461,7 @@ def publishing_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN
                         first: str | None = None, last: str | None = None) -> DataFrame:
     """Store the publishing report for every day of a range, resuming after a stop.
 
-    Days already stored are skipped; the missing days are built in one pass
+    Stored days that hold everything landed so far are skipped; the others are built in one pass
     and written with dynamic partition overwrite, so partitions outside the
     range are untouched and a restart finishes the same table.
     """
@@ -429,12 +469,14 @@ def publishing_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN
     last = last or run_day
     wanted = days.day_range(first, last)
     name, loc = publishing_table(spark, tables_dir)
-    todo = sorted(set(wanted) - set(tables.stored_days(spark, loc, schemas.PUBLISHING_REPORT, wanted)))
+    landed = landed_inputs(spark, tables_dir, PUBLISHING_TABLE, wanted)
+    todo = days_to_build(spark, tables_dir, PUBLISHING_TABLE, loc, schemas.PUBLISHING_REPORT, wanted, landed)
     if todo:
         f = Feeds(spark, tables_dir)
         built = reports.publishing_for_days(f.accounts, f.eligible, todo)
         tables.replace_days(spark, name, loc, built, schemas.PUBLISHING_REPORT, todo)
-        tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE, todo)
+        tables.record_builds(spark, build_log(spark, tables_dir), PUBLISHING_TABLE,
+                             read_marks(landed, PUBLISHING_TABLE, todo))
     stored = tables.read_report(spark, loc, schemas.PUBLISHING_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.PUBLISHING_REPORT.fields])
 
@@ -446,11 +488,13 @@ def coverage_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     last = last or run_day
     wanted = days.day_range(first, last)
     name, loc = coverage_table(spark, tables_dir)
-    todo = sorted(set(wanted) - set(tables.stored_days(spark, loc, schemas.COVERAGE_REPORT, wanted)))
+    landed = landed_inputs(spark, tables_dir, COVERAGE_TABLE, wanted)
+    todo = days_to_build(spark, tables_dir, COVERAGE_TABLE, loc, schemas.COVERAGE_REPORT, wanted, landed)
     if todo:
         built = reports.coverage_for_days(Feeds(spark, tables_dir).content, todo)
         tables.replace_days(spark, name, loc, built, schemas.COVERAGE_REPORT, todo)
-        tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE, todo)
+        tables.record_builds(spark, build_log(spark, tables_dir), COVERAGE_TABLE,
+                             read_marks(landed, COVERAGE_TABLE, todo))
     stored = tables.read_report(spark, loc, schemas.COVERAGE_REPORT).where(days.in_days(wanted))
     return stored.select("dt", *[f.name for f in schemas.COVERAGE_REPORT.fields])
 
@@ -467,7 +511,19 @@ def export_report_tsv(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     path = export_dir(spark, tables_dir, "traffic_share", run_day)
     report = traffic_share(spark, tables_dir, run_day)
     tables.export_tsv(report, path)
-    return tables.export_lines(spark, path, report.schema)
+    return tables.export_lines(spark, path)
+
+
+#: Exported by default: every fine, with whether it fell on a workday.
+DEFAULT_EXPORT_SQL = "SELECT penalty_id, dt, work_day(dt), amount, reason FROM penalty_daily"
+
+
+def export_query_tsv(spark: SparkSession, tables_dir: str, text: str = DEFAULT_EXPORT_SQL,
+                     run_day: str = RUN_DAY) -> DataFrame:
+    """Export the rows of any SQL text over the day tables as headerless TSV and return its lines."""
+    path = export_dir(spark, tables_dir, "query", run_day)
+    tables.export_tsv(parameterised_sql(spark, tables_dir, run_day, text), path)
+    return tables.export_lines(spark, path)
 
 
 EXPORT_THREADS = 4
@@ -514,7 +570,7 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
     def export(report: str) -> tuple[str, str, int]:
         path = export_dir(spark, tables_dir, report, run_day)
         tables.export_tsv(built[report], path)
-        return report, run_day, tables.read_tsv(spark, path, built[report].schema).count()
+        return report, run_day, tables.export_lines(spark, path).count()
 
     # The twelve exports are independent small jobs; submitting them from a
     # few threads lets the scheduler run them side by side.
@@ -583,20 +639,20 @@ def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RU
         stored = [d for d in tables.stored_days(spark, loc, schemas.COVERAGE_REPORT) if d <= run_day]
         stale_cov = quality.stale_report_days(
             landed, stored, tables.last_builds(spark, log, COVERAGE_TABLE), built_at,
-            days.month_to_date, ("content_daily",))
+            *REPORT_INPUTS[COVERAGE_TABLE])
         if stale_cov:
             tables.replace_days(spark, name, loc, reports.coverage_for_days(f.content, stale_cov),
                                 schemas.COVERAGE_REPORT, stale_cov)
-            tables.record_builds(spark, log, COVERAGE_TABLE, stale_cov)
+            tables.record_builds(spark, log, COVERAGE_TABLE, read_marks(landed, COVERAGE_TABLE, stale_cov))
         name, loc = publishing_table(spark, tables_dir)
         stored = [d for d in tables.stored_days(spark, loc, schemas.PUBLISHING_REPORT) if d <= run_day]
         stale_pub = quality.stale_report_days(
             landed, stored, tables.last_builds(spark, log, PUBLISHING_TABLE), built_at,
-            lambda d: days.trailing_days(d, 7), ("account_daily", "eligible_daily"))
+            *REPORT_INPUTS[PUBLISHING_TABLE])
         if stale_pub:
             tables.replace_days(spark, name, loc, reports.publishing_for_days(f.accounts, f.eligible, stale_pub),
                                 schemas.PUBLISHING_REPORT, stale_pub)
-            tables.record_builds(spark, log, PUBLISHING_TABLE, stale_pub)
+            tables.record_builds(spark, log, PUBLISHING_TABLE, read_marks(landed, PUBLISHING_TABLE, stale_pub))
     return late
 
 

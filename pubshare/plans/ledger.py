@@ -1,8 +1,8 @@
 """Money per account: earnings, fines, payouts and de-duplicated lines.
 
 Re-delivered copies share their line id (``record_id``, ``penalty_id``);
-jobs that must count each line once drop copies with a de-duplication on
-that id, which Spark runs as a partial aggregate before the shuffle.
+jobs that must count each line once drop copies with a distinct over
+that id and the columns they need, a hash aggregate before and after the shuffle.
 """
 
 from __future__ import annotations
@@ -37,14 +37,15 @@ def money_sum(col: str = "amount"):
     return F.sum(col).cast(MONEY_SUM)
 
 
-def distinct_lines(df: DataFrame, line_id: str) -> DataFrame:
-    """Keep one copy of each line id; copies are identical in every column."""
-    return df.dropDuplicates([line_id])
+def distinct_lines(df: DataFrame, line_id: str, *columns: str) -> DataFrame:
+    """``columns`` of each line once.  Copies are identical in every column, so
+    the few columns needed are hashed with the id and no line is sorted."""
+    return df.select(line_id, *columns).distinct()
 
 
 def dedup_redelivered_revenue(revenue: DataFrame) -> DataFrame:
     """Each settlement line once, columns unchanged, malformed days included."""
-    return distinct_lines(revenue, "record_id")
+    return revenue.distinct()
 
 
 DEDUP_REDELIVERED_REVENUE_SQL = """
@@ -78,9 +79,9 @@ def net_earnings_daily(revenue: DataFrame, penalties: DataFrame) -> DataFrame:
     Both feeds are stacked and aggregated in one pass, so there is a single
     shuffle on (account, day) instead of a full outer join.
     """
-    earned = distinct_lines(valid_rows(revenue), "record_id").select(
+    earned = distinct_lines(valid_rows(revenue), "record_id", "user_id", "dt", "amount").select(
         "user_id", "dt", F.col("amount").alias("earned"), F.lit(None).cast("decimal(18,2)").alias("fined"))
-    fined = distinct_lines(valid_rows(penalties), "penalty_id").select(
+    fined = distinct_lines(valid_rows(penalties), "penalty_id", "user_id", "dt", "amount").select(
         "user_id", "dt", F.lit(None).cast("decimal(18,2)").alias("earned"), F.col("amount").alias("fined"))
     both = earned.unionByName(fined).groupBy("user_id", "dt").agg(
         F.coalesce(money_sum("earned"), zero()).alias("earned"),
@@ -104,11 +105,11 @@ FROM u GROUP BY user_id, dt
 
 def penalty_monthly_by_account(penalties: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per account and month with a fine: fines, fined amount, earnings and their ratio."""
-    fines = distinct_lines(valid_rows(penalties), "penalty_id").withColumn("month", days.month_of()) \
+    fines = distinct_lines(valid_rows(penalties), "penalty_id", "user_id", "dt", "amount").withColumn("month", days.month_of()) \
         .groupBy("user_id", "month").agg(
             F.count_distinct("penalty_id").alias("fines"),
             F.coalesce(money_sum("amount"), zero()).alias("fined"))
-    earned = distinct_lines(valid_rows(revenue), "record_id").withColumn("month", days.month_of()) \
+    earned = distinct_lines(valid_rows(revenue), "record_id", "user_id", "dt", "amount").withColumn("month", days.month_of()) \
         .groupBy("user_id", "month").agg(money_sum("amount").alias("earned_sum"))
     joined = fines.join(earned, ["user_id", "month"], "left")
     earned_col = F.coalesce(F.col("earned_sum"), zero())
@@ -221,10 +222,10 @@ FROM p WHERE ABS(this_week - last_week) >= 1000
 def monthly_payout_statement(revenue: DataFrame, penalties: DataFrame) -> DataFrame:
     """Per account and month: lines, earnings, clawbacks, fines, net and
     earning days, each line and fine once."""
-    lines = distinct_lines(valid_rows(revenue), "record_id").select(
+    lines = distinct_lines(valid_rows(revenue), "record_id", "user_id", "dt", "amount").select(
         "user_id", days.month_of().alias("month"), "dt", "record_id",
         F.col("amount").alias("line_amount"), F.lit(None).cast("decimal(18,2)").alias("fine_amount"))
-    fines = distinct_lines(valid_rows(penalties), "penalty_id").select(
+    fines = distinct_lines(valid_rows(penalties), "penalty_id", "user_id", "dt", "amount").select(
         "user_id", days.month_of().alias("month"), "dt", F.lit(None).cast("long").alias("record_id"),
         F.lit(None).cast("decimal(18,2)").alias("line_amount"), F.col("amount").alias("fine_amount"))
     amt = F.col("line_amount")
@@ -264,7 +265,8 @@ def penalty_reason_counts(penalties: DataFrame) -> DataFrame:
     both ends (Unicode-aware) and empty items are dropped.  A fine counts
     once per item even if the item repeats in its text.
     """
-    fines = distinct_lines(valid_rows(penalties).where(F.col("reason").isNotNull()), "penalty_id")
+    fines = distinct_lines(valid_rows(penalties).where(F.col("reason").isNotNull()),
+                           "penalty_id", "dt", "amount", "reason")
     items = fines.select(
         "penalty_id", "amount", days.month_of().alias("month"),
         F.explode(F.split(F.col("reason"), ";")).alias("item"))
@@ -283,7 +285,7 @@ def payout_by_channel_monthly(revenue: DataFrame) -> DataFrame:
     month total is a window over the (month, channel) aggregate, which has
     one row per channel.
     """
-    lines = distinct_lines(valid_rows(revenue), "record_id")
+    lines = distinct_lines(valid_rows(revenue), "record_id", "user_id", "dt", "amount", "mp_channel_id_desc")
     amt = F.col("amount")
     per = lines.groupBy(days.month_of().alias("month"), "mp_channel_id_desc").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -325,7 +327,7 @@ def fine_recidivism_monthly(penalties: DataFrame) -> DataFrame:
     """Per month: accounts fined, how many of them were also fined the month
     before, their share, and how much more (or less) those repeat accounts
     were fined than in the previous month.  Each fine counts once."""
-    fines = distinct_lines(valid_rows(penalties), "penalty_id").groupBy(
+    fines = distinct_lines(valid_rows(penalties), "penalty_id", "user_id", "dt", "amount").groupBy(
         "user_id", days.month_of().alias("month")).agg(F.coalesce(money_sum("amount"), zero()).alias("fined"))
     prev_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
     earlier = fines.select("user_id", prev_month.alias("month"), F.col("fined").alias("prev_fined"))

@@ -169,18 +169,18 @@ def latest_landing(feeds: dict[str, DataFrame], run_day: str) -> DataFrame:
 
 
 def stale_report_days(landed: dict[tuple[str, str], _dt.datetime], stored: list[str],
-                      built: dict[str, _dt.datetime], default_built: _dt.datetime,
+                      built: dict[str, dict[str, _dt.datetime | None]], default_built: _dt.datetime,
                       inputs, feeds: tuple[str, ...]) -> list[str]:
-    """Stored days whose input days gained rows after the day was last built.
+    """Stored days whose input days hold rows that the day's last build didn't read.
 
     ``inputs(day)`` lists the input days a stored day reads; ``built`` gives
-    each day's last build time, ``default_built`` stands in for days
-    without a record.
+    for each day and feed the latest landing time that was read,
+    ``default_built`` stands in for days without a record.
     """
     stale = []
     for day in stored:
-        cutoff = built.get(day, default_built)
-        if any(landed.get((f, d)) is not None and landed[(f, d)] > cutoff
+        read = built.get(day) or dict.fromkeys(feeds, default_built)
+        if any(landed.get((f, d)) is not None and (read.get(f) is None or landed[(f, d)] > read[f])
                for f in feeds for d in inputs(day)):
             stale.append(day)
     return sorted(stale)

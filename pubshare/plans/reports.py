@@ -515,10 +515,14 @@ def publishing_for_days(accounts: DataFrame, eligible: DataFrame, run_days: list
     def avg(total: str, count: str):
         return M.ratio(total, F.coalesce(F.col(count), F.lit(0))).cast("float")
 
+    def or_zero(total: str):
+        """A segment without accounts published nothing; a window without rows is unknown."""
+        return F.when(F.col("all_n") > 0, F.coalesce(total, F.lit(0))).cast("long")
+
     return joined.select(
         F.col("all_sum").cast("long").alias("dapan_paper_num"),
-        F.col("self_sum").cast("long").alias("self_dapan_paper_num"),
-        F.col("head_sum").cast("long").alias("self_head_paper_num"),
+        or_zero("self_sum").alias("self_dapan_paper_num"),
+        or_zero("head_sum").alias("self_head_paper_num"),
         avg("all_sum", "all_n").alias("average_dapan_paper_num"),
         avg("self_sum", "self_n").alias("average_self_dapan_paper_num"),
         avg("head_sum", "head_n").alias("average_self_head_paper_num"),

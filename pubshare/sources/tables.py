@@ -13,7 +13,7 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -206,29 +206,31 @@ def stored_days(spark: SparkSession, location: str, schema: T.StructType,
 
 BUILD_LOG = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("dt", T.StringType()),
-    T.StructField("built_at", T.TimestampNTZType()),
+    T.StructField("feed", T.StringType()), T.StructField("read_to", T.TimestampNTZType()),
 ])
 
 
-def record_builds(spark: SparkSession, log_path: str, report: str, day_keys: list[str]) -> None:
-    """Append one build record per stored day (as many rows as days built)."""
-    if not day_keys:
-        return
-    now = _dt.datetime.now()
-    spark.createDataFrame([(report, d, now) for d in day_keys], BUILD_LOG) \
-        .coalesce(1).write.mode("append").parquet(log_path)
+def record_builds(spark: SparkSession, log_path: str, report: str,
+                  read_to: dict[str, dict[str, _dt.datetime | None]]) -> None:
+    """Append, for each stored day and input feed, the latest landing time that
+    the build read (as many rows as days built times feeds)."""
+    rows = [(report, d, feed, t) for d, feeds in read_to.items() for feed, t in feeds.items()]
+    if rows:
+        spark.createDataFrame(rows, BUILD_LOG).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def last_builds(spark: SparkSession, log_path: str, report: str) -> dict[str, _dt.datetime]:
-    """Latest build time of each stored day of ``report`` (one row per day)."""
+def last_builds(spark: SparkSession, log_path: str, report: str) -> dict[str, dict[str, _dt.datetime | None]]:
+    """For each stored day of ``report`` and input feed, the latest landing time read so far."""
     try:
         log = spark.read.schema(BUILD_LOG).parquet(log_path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in (exc.getCondition() or ""):
             raise
         return {}
-    rows = log.where(F.col("report") == report).groupBy("dt").agg(F.max("built_at").alias("t")).collect()
-    return {r["dt"]: r["t"] for r in rows}
+    read: dict[str, dict[str, _dt.datetime | None]] = {}
+    for r in log.where(F.col("report") == report).groupBy("dt", "feed").agg(F.max("read_to").alias("t")).collect():
+        read.setdefault(r["dt"], {})[r["feed"]] = r["t"]
+    return read
 
 
 MALFORMED = "_malformed"
@@ -262,41 +264,57 @@ def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 # ---------------------------------------------------------------- export
 
 
-TSV_OPTIONS = {"sep": "\t", "nullValue": "NULL", "quote": '"', "escape": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: One record: text outside quotes up to a line break, and quoted parts that may hold some.
+TSV_RECORD = r'[^\n"]*+(?:"[^"]*+"[^\n"]*+)*+'
+#: One field: quoted with inner quotes doubled, or plain.
+TSV_FIELD = r'(?:^|\t)((?:"[^"]*+")++|[^\t"]++)'
+
+
+def tsv_field(field: T.StructField) -> Column:
+    """A column as text: NULL plainly, strings exactly and quoted only where needed."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(c.isin("", "NULL") | c.rlike('[\t\r\n"]'), quoted).otherwise(c)
+    else:
+        text = F.when(c.isNotNull(), F.to_csv(F.struct(c)))
+    return F.coalesce(text, F.lit("NULL"))
 
 
 def tsv_lines(df: DataFrame) -> DataFrame:
-    """Each row as one headerless tab-separated line (column ``line``).
+    """Each row as one headerless tab-separated record (column ``line``).
 
-    NULL is written as ``NULL``; strings are written exactly, without
-    trimming; a value holding a tab, newline or quote is quoted, and an
-    empty string is written as ``""`` so it reads back as empty rather than
-    missing.  Decimals keep their scale; doubles use Java's shortest form.
+    NULL is written as ``NULL``.  Strings are written exactly, without
+    trimming; they are quoted if they are empty, read ``NULL`` or hold a tab,
+    line break, carriage return or quote, so every row reads back as it was.
+    Decimals keep their scale; doubles use Java's shortest form.
     """
-    return df.select(F.to_csv(F.struct(*[F.col(c) for c in df.columns]), TSV_OPTIONS).alias("line"))
+    return df.select(F.concat_ws("\t", *map(tsv_field, df.schema.fields)).alias("line"))
+
+
+def export_tsv(df: DataFrame, path: str) -> None:
+    """Write a report as headerless tab-separated text files, replacing the folder."""
+    tsv_lines(df).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def export_tsv(df: DataFrame, path: str) -> DataFrame:
-    """Write a report as headerless tab-separated text files, replacing the
-    folder, and return the written lines (one per report row)."""
-    lines = tsv_lines(df)
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
-    return lines
+def export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an export as written, one per row (quoted line breaks kept)."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.explode(F.regexp_extract_all("value", F.lit(TSV_RECORD), F.lit(0))).alias("line")) \
+        .where("line <> ''")
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read exported text back with the report's types."""
-    return (spark.read.schema(schema)
-            .option("sep", "\t").option("header", "false").option("nullValue", "NULL")
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    fields = export_lines(spark, path).select(F.regexp_extract_all("line", F.lit(TSV_FIELD), F.lit(1)).alias("f"))
 
+    def value(k: int, field: T.StructField) -> Column:
+        text = F.col("f")[k]
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text == "NULL", None).when(text.startswith('"'), inner).otherwise(text) \
+            .cast(field.dataType).alias(field.name)
 
-def export_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back as one line per report row (quoted line breaks kept)."""
-    return tsv_lines(read_tsv(spark, path, schema))
+    return fields.select(*(value(k, field) for k, field in enumerate(schema.fields)))
 
 
 # ---------------------------------------------------------------- ad hoc SQL
@@ -308,20 +326,33 @@ def register_tables(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def register_day_functions(spark: SparkSession) -> None:
+def register_day_functions(spark: SparkSession, calendar: DataFrame | None = None) -> None:
     """SQL helpers for ad hoc text: ``date_opts(key, n)`` shifts a day key by
-    calendar days and ``work_day(key)`` is 1 Monday to Friday, else 0.
+    calendar days; ``work_day(key)`` is 1 on workdays, 0 on rest days and NULL
+    for a malformed key.  Days that ``calendar`` doesn't list are workdays from
+    Monday to Friday.
 
     Both are SQL-bodied functions, so they are inlined and a shifted bound
-    still folds to a constant that prunes partitions.
+    still folds to a constant that prunes partitions.  Only the calendar's
+    exceptions to the weekday rule go into the text, a few days a year.
     """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION date_opts(k STRING, n INT) RETURNS STRING "
         "RETURN date_format(date_add(to_date(k, 'yyyyMMdd'), n), 'yyyyMMdd')"
     )
+    weekday = "dayofweek(try_to_date(k, 'yyyyMMdd')) BETWEEN 2 AND 6"
+    cases = ""
+    if calendar is not None:
+        listed = calendar.where(days.is_valid_day("dt") & F.col("is_workday").isNotNull()).select(F.col("dt").alias("k"), "is_workday")
+        for workday, value in ((True, 1), (False, 0)):
+            odd = listed.where(F.col("is_workday") == workday).where(F.expr(weekday) != workday).distinct().collect()
+            if odd:
+                keys = ", ".join(f"'{r['k']}'" for r in odd)
+                cases += f"WHEN k IN ({keys}) THEN {value} "
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION work_day(k STRING) RETURNS INT "
-        "RETURN CASE WHEN dayofweek(to_date(k, 'yyyyMMdd')) BETWEEN 2 AND 6 THEN 1 ELSE 0 END"
+        "CREATE OR REPLACE TEMPORARY FUNCTION work_day(k STRING) RETURNS INT RETURN CASE "
+        "WHEN NOT coalesce(k RLIKE '^[0-9]{8}$' AND date_format(try_to_date(k, 'yyyyMMdd'), 'yyyyMMdd') = k, false) THEN NULL "
+        f"{cases}WHEN {weekday} THEN 1 ELSE 0 END"
     )
 
 
@@ -335,5 +366,5 @@ def run_sql(spark: SparkSession, text: str, run_day: str,
     days.validate_day(run_day)
     if tables:
         register_tables(tables)
-    register_day_functions(spark)
+    register_day_functions(spark, (tables or {}).get("workday_calendar"))
     return spark.sql(text, args={"dt": run_day})

@@ -21,7 +21,7 @@ from pubshare.functions import days
 from pubshare.sources import tables
 
 #: Version of the stream jobs' state layout; a new layout starts new checkpoints.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_source_path(path: str) -> str:

@@ -243,12 +243,14 @@ def stream_ingest_hourly_counts(streams: dict[str, DataFrame], folder: str) -> D
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    counts = stacked.groupBy("feed", F.date_trunc("hour", F.col("ingest_ts")).alias("window_start")) \
+    # By way of text, since date_trunc would go through the session's time zone.
+    hour = F.to_timestamp_ntz(F.concat(F.substring(F.col("ingest_ts").cast("string"), 1, 13), F.lit(":00:00")))
+    counts = stacked.groupBy("feed", hour.alias("window_start")) \
         .agg(F.count(F.lit(1)).alias("rows"))
     sink = os.path.join(folder, "hourly")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.select("feed", F.col("window_start").cast("timestamp_ntz"), "rows") \
+        batch.select("feed", "window_start", "rows") \
             .write.mode("overwrite").parquet(sink)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(write)

@@ -121,3 +121,24 @@ def test_snapshot_pairs_fan_out_and_skip_null_keys(spark):
     old = spark.createDataFrame([("p", 1, 1), ("p", 9, 2), (None, 3, 0)], "passport string, level int, amount int")
     pairs = compare_snapshots(cur, old, "passport", {"amount": "amount_sub"}, carry=["passport", "level"])
     assert sorted((r["level"], r["amount_sub"]) for r in pairs.collect()) == [(1, 8), (1, 9), (2, 18), (2, 19)]
+
+
+def test_long_chain_is_one_component(spark, monkeypatch):
+    import random
+    from pyspark.sql import DataFrame
+    from pubshare.operators.graph import connected_components
+    order, rounds, real = list(range(2000)), [], DataFrame.checkpoint
+    random.Random(4).shuffle(order)
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, eager=True: (rounds.append(1), real(self, eager))[1])
+    links = [(k, m) for k, pair in enumerate(zip(order, order[1:])) for m in pair]
+    found = connected_components(spark.createDataFrame(links, "identity long, member long"))
+    assert found.select("component").distinct().collect() == [(0,)] and found.count() == 2000
+    assert len(rounds) < 30
+
+
+def test_tiny_sampling_rates(spark):
+    import pytest
+    from pubshare.plans.estimates import sampled_revenue_estimate
+    revenue = spark.createDataFrame([], "record_id long, dt string, amount decimal(18,2)")
+    with pytest.raises(ValueError):
+        sampled_revenue_estimate(revenue, 1e-20)

@@ -96,14 +96,14 @@ def test_coverage_backfill_equals_single_day_builds(spark):
 def test_tsv_round_trip(spark, tmp_path):
     # Names with a tab, a quote, spaces and an empty string are made up for the test.
     rows = [("a\tb", 1, 0.1), ('say "hi"', None, None), ("  padded ", 3, 1e-7), ("", 4, 2.5),
-            ("two\nlines", 5, -0.5)]
+            ("two\nlines", 5, -0.5), ("a\rb", 6, 1.0), ("a\r\nb", 7, 1.0), ("NULL", 8, None), (None, 9, 0.0), ('"', 10, 2.0)]
     df = spark.createDataFrame(rows, "name string, n bigint, x double")
     path = str(tmp_path / "export")
     store.export_tsv(df, path)
     back = store.read_tsv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     store.export_tsv(df.limit(1), path)
-    assert store.export_lines(spark, path, df.schema).count() == 1
+    assert store.export_lines(spark, path).count() == 1
 
 
 def test_export_lines_match_report(spark):
@@ -159,7 +159,7 @@ def test_stale_days_follow_build_log():
     t = dt.datetime(2024, 1, 23, 6)
     landed = {("content_daily", "20240110"): dt.datetime(2024, 1, 25), ("content_daily", "20240201"): t}
     stored = ["20240109", "20240112", "20240131", "20240201"]
-    built = {"20240112": dt.datetime(2024, 1, 26)}
+    built = {"20240112": {"content_daily": dt.datetime(2024, 1, 26)}}
     stale = quality.stale_report_days(landed, stored, built, t,
                                       lambda d: [f"{d[:6]}{i:02d}" for i in range(1, int(d[6:]) + 1)],
                                       ("content_daily",))
@@ -175,3 +175,32 @@ def test_rerun_rebuilds_once(spark):
     n = store.last_builds(spark, log, jobs.COVERAGE_TABLE)
     jobs.late_partition_rerun(spark, folder, built_at=__import__("datetime").datetime(2024, 1, 11, 6))
     assert store.last_builds(spark, log, jobs.COVERAGE_TABLE) == n
+
+
+def test_late_rows_reach_stored_days(spark, tmp_path):
+    import datetime as dt
+    import shutil
+    folder, day = str(tmp_path / "feeds"), "20240110"
+    shutil.copytree(data_dir("sf0.001"), folder, ignore=shutil.ignore_patterns("content_daily*", "account_daily*"))
+    whole = {n: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{n}.parquet")) for n in ("content_daily", "account_daily")}
+    early = dt.datetime(2024, 1, 10, 12)
+    for run in (F.col("ingest_ts") < F.lit(early), F.lit(True)):
+        for name, df in whole.items():
+            df.where(run).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+        stored = [job(spark, folder, first=day, last=day).collect() for job in (jobs.coverage_backfill, jobs.publishing_backfill)]
+    f = jobs.Feeds(spark, folder)
+    assert stored[1][0]["dapan_paper_num"] == jobs.reports.publishing_build(f.accounts, f.eligible, day).first()["dapan_paper_num"]
+    fresh = jobs.reports.coverage_build(f.content, day)
+    assert sorted(map(str, stored[0])) == sorted(map(str, fresh.select(*stored[0][0].asDict()).collect()))
+
+
+def test_installation_of_a_uri_is_the_same_from_anywhere(spark, tmp_path, monkeypatch):
+    before = jobs.installation_dir(spark, "hdfs://nn/feeds")
+    monkeypatch.chdir(tmp_path)
+    assert jobs.installation_dir(spark, "hdfs://nn/feeds") == before
+
+
+def test_exported_query_honours_the_calendar(spark):
+    text = "SELECT work_day('20240101'), work_day('20240102'), work_day('20240106'), work_day('2024'), 'NULL'"
+    assert jobs.export_query_tsv(spark, data_dir("sf0.001"), text).first()["line"] == '0\t1\t0\tNULL\t"NULL"'
+    assert jobs.export_query_tsv(spark, data_dir("sf0.001")).count() == jobs.Feeds(spark, data_dir("sf0.001")).penalties.count()
