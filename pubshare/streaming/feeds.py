@@ -21,7 +21,7 @@ from pubshare.functions import days
 from pubshare.sources import tables
 
 #: Version of the stream jobs' state layout; a new layout starts new checkpoints.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def stream_source_path(path: str) -> str:
@@ -64,8 +64,11 @@ def merge_days(batch: DataFrame, path: str, keys: list[str], schema: T.StructTyp
     """
     spark = batch.sparkSession
     tables.ensure_checkpoint_dir(spark)
+    # Several jobs read the batch; without this each would repeat its stateful work.
+    batch.persist()
     touched = sorted(r["dt"] for r in batch.select("dt").distinct().collect())
     if not touched:
+        batch.unpersist()
         return touched
     cols = [f.name for f in schema.fields]
     new = batch.select(*cols)
@@ -79,13 +82,30 @@ def merge_days(batch: DataFrame, path: str, keys: list[str], schema: T.StructTyp
             raise
         merged = new
     merged = merged.checkpoint(eager=True)
+    batch.unpersist()
     (merged.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
     return touched
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows in a folder of their own, so that a replay rewrites the same files."""
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of :func:`write_batch`, with the number of their ``batch``."""
+    return read_days(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+
+
+def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Each key's row from the last batch of :func:`write_batch` that has one."""
+    values = F.struct(*[f.name for f in schema.fields if f.name not in keys])
+    return read_batches(spark, path, schema).groupBy(*keys).agg(F.max_by(values, "batch").alias("last")).select(*keys, "last.*")
+
+
 def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`merge_days`; empty if nothing was written."""
+    """Read a partitioned table that stream batches write; empty if nothing was written."""
     cols = [f.name for f in schema.fields]
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path).select(*cols)

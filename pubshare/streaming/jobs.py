@@ -10,11 +10,8 @@ the checkpoint and never counts a row twice.
 
 from __future__ import annotations
 
-import decimal
-import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +20,16 @@ from pyspark.sql.window import Window
 from pubshare import schemas
 from pubshare.functions import days as day_keys
 from pubshare.functions import measures as M
-from pubshare.operators.history import changes
-from pubshare.streaming.feeds import late_cutoff, merge_days, read_days, run_until_caught_up, valid_day
+from pubshare.streaming.feeds import (
+    late_cutoff,
+    latest_rows,
+    merge_days,
+    read_batches,
+    read_days,
+    run_until_caught_up,
+    valid_day,
+    write_batch,
+)
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -150,79 +155,46 @@ def stream_dedup_revenue(revenue: DataFrame, folder: str, copy_horizon: str | No
 # ---------------------------------------------------------------- penalty alerts
 
 
-ALERT_STATE = T.StructType([T.StructField("fines", T.StringType())])
-ALERT_ROWS = T.StructType([
+FINED_DAYS = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("dt", T.StringType()),
-    T.StructField("fined", T.StringType()), T.StructField("crossing_penalty_id", T.LongType()),
-    T.StructField("alert", T.BooleanType()),
+    T.StructField("fined", T.DecimalType(38, 2)), T.StructField("crossing_penalty_id", T.LongType()),
 ])
 
 
-def _alert_state_fn(threshold: decimal.Decimal):
-    """State update of one (account, day): its distinct fines and whether
-    the threshold was already crossed, kept as a small JSON document."""
-    def update(key, batches, state):
-        doc = json.loads(state.get[0]) if state.exists else {"fines": {}, "crossed": None}
-        fines = doc["fines"]
-        changed = False
-        for pdf in batches:
-            for pid, ts, amt in zip(pdf["penalty_id"], pdf["ingest_ts"], pdf["amount"]):
-                if str(pid) not in fines:
-                    value = "0" if amt is None or pd.isna(amt) else str(amt)
-                    fines[str(pid)] = [pd.Timestamp(ts).isoformat(), value]
-                    changed = True
-        running = decimal.Decimal(0)
-        crossing = None
-        for pid, (ts, amt) in sorted(fines.items(), key=lambda kv: (kv[1][0], int(kv[0]))):
-            running += decimal.Decimal(amt)
-            if crossing is None and running >= threshold:
-                crossing = int(pid)
-        first_alert = crossing is not None and doc["crossed"] is None
-        doc["crossed"] = crossing
-        state.update((json.dumps(doc),))
-        if changed and crossing is not None:
-            yield pd.DataFrame({"user_id": [key[0]], "dt": [key[1]], "fined": [str(running)],
-                                "crossing_penalty_id": [crossing], "alert": [first_alert]})
-    return update
-
-
 def stream_penalty_threshold_alerts(penalties: DataFrame, folder: str,
                                     threshold: str = "1000.00") -> DataFrame:
     """Alert when an account's fines of one day reach ``threshold``.
 
-    State per (account, day) holds its distinct fines, so a copy counts
-    once and the crossing fine follows landing order (ingest time, then
-    fine id) even when files arrive out of order.  A row is emitted when
-    the threshold is first crossed (``alert``) and whenever the sum grows
-    afterwards; each batch's rows land in their own folder, so a replay
-    rewrites the same files.  The result is the latest row per key.
+    The state of an (account, day) is the set of its fines, so a copy counts
+    once.  Each batch adds up the fines of the keys it touched in landing
+    order (ingest time, then fine id), which finds the crossing fine even
+    when files arrive out of order.  A key that no earlier batch reported goes
+    to the ``alerts`` folder, once.  The result is the latest row of each key
+    whose fines reached the threshold.
     """
-    limit = decimal.Decimal(threshold)
-    rows = penalties.where(valid_day()).select("user_id", "dt", "penalty_id", "ingest_ts", "amount")
-    events = rows.groupBy("user_id", "dt").applyInPandasWithState(
-        _alert_state_fn(limit), ALERT_ROWS, ALERT_STATE, "update", "NoTimeout")
-    sink = os.path.join(folder, "alerts")
+    fines = penalties.where(valid_day()).groupBy("user_id", "dt").agg(
+        F.collect_set(F.struct("ingest_ts", "penalty_id", "amount")).alias("fines"))
+    sink, alerts = os.path.join(folder, "fined_days"), os.path.join(folder, "alerts")
+    so_far = Window.partitionBy("user_id", "dt").orderBy("ingest_ts", "penalty_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(sink, f"batch={batch_id}"))
-
-    q = (events.writeStream.outputMode("update").foreachBatch(write)
+        rows = batch.select("user_id", "dt", F.inline("fines")).withColumn("amount", F.coalesce("amount", _zero()))
+        rows = rows.withColumn("running", F.sum("amount").over(so_far))
+        crossed = F.when(F.col("running") >= F.lit(threshold).cast(MONEY_SUM), F.struct("ingest_ts", "penalty_id"))
+        write_batch(rows.groupBy("user_id", "dt").agg(
+            _money().alias("fined"), F.min(crossed)["penalty_id"].alias("crossing_penalty_id")), sink, batch_id)
+        over = read_batches(batch.sparkSession, sink, FINED_DAYS).where(
+            (F.col("batch") == batch_id) & F.col("crossing_penalty_id").isNotNull()).drop("batch")
+        told = read_batches(batch.sparkSession, alerts, FINED_DAYS).where(F.col("batch") < batch_id)
+        write_batch(over.join(told, ["user_id", "dt"], "left_anti"), alerts, batch_id)
+
+    q = (fines.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    spark = penalties.sparkSession
-    stored_schema = T.StructType(ALERT_ROWS.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        stored = spark.read.schema(stored_schema).parquet(os.path.join(sink, "batch=*"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        stored = spark.createDataFrame([], stored_schema)
-    latest = stored.withColumn("_rk", F.row_number().over(
-        Window.partitionBy("user_id", "dt").orderBy(F.desc("batch_id"))))
-    return latest.where(F.col("_rk") == 1).select(
-        "user_id", "dt", F.col("fined").cast(MONEY_SUM).alias("fined"), "crossing_penalty_id")
+    return latest_rows(penalties.sparkSession, sink, FINED_DAYS, ["user_id", "dt"]).where(
+        "crossing_penalty_id IS NOT NULL")
 
 
 # ---------------------------------------------------------------- hourly landing counts
@@ -342,76 +314,40 @@ def stream_top_earners_running(revenue: DataFrame, folder: str, top_n: int = 10)
 # ---------------------------------------------------------------- status change events
 
 
-DAY_STATUS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("dt", T.StringType()),
-    T.StructField("audit_status", T.StringType()),
-])
-STATUS_EVENTS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("dt", T.StringType()),
-    T.StructField("from_status", T.StringType()), T.StructField("to_status", T.StringType()),
+ACCOUNT_EVENTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("events", T.ArrayType(T.StructType([
+        T.StructField("dt", T.StringType()), T.StructField("from_status", T.StringType()),
+        T.StructField("to_status", T.StringType())]))),
 ])
 
-#: Buckets of the account-keyed tables: a batch rewrites only the buckets of
-#: the accounts it carries.
-ACCOUNT_BUCKETS = 16
-
 
 def stream_status_change_events(accounts: DataFrame, folder: str) -> DataFrame:
     """Audit status change events, ordered by day, kept current as records land.
 
-    The day status (greatest code per account and day) is kept in the
-    aggregation state.  Each batch merges the changed account-days into a
-    day-status table bucketed by account, then recomputes the events of the
-    touched buckets from it, so a late row can change or add its account's
-    events.  Both writes depend only on the stored tables and the batch.
+    The state of an account is the set of its days and statuses, where the
+    greatest status of a day counts.  Each batch works out all events of the
+    accounts it touched and stores only those, so a late row can add, change
+    or undo its account's events.  The result is each account's latest list.
     """
-    status_path = os.path.join(folder, "day_status")
-    events_path = os.path.join(folder, "events")
-    status = accounts.where(valid_day()).groupBy("user_id", "dt").agg(
-        F.max("audit_status").alias("audit_status"))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(ACCOUNT_BUCKETS)).cast("int")
-    stored_schema = T.StructType(DAY_STATUS.fields + [T.StructField("bucket", T.IntegerType())])
-    events_schema = T.StructType(STATUS_EVENTS.fields + [T.StructField("bucket", T.IntegerType())])
+    statuses = accounts.where(valid_day()).groupBy("user_id").agg(
+        F.collect_set(F.struct("dt", "audit_status")).alias("seen"))
+    sink = os.path.join(folder, "account_events")
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.withColumn("bucket", bucket)
-        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
-        if not touched:
-            return
-        try:
-            old = spark.read.schema(stored_schema).parquet(status_path).where(F.col("bucket").isin(touched))
-            merged = old.join(new.select("user_id", "dt"), ["user_id", "dt"], "left_anti") \
-                .unionByName(new.select(*[f.name for f in stored_schema.fields]))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            merged = new.select(*[f.name for f in stored_schema.fields])
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(status_path)
-        moved = changes(merged, "user_id", "dt", "audit_status").select(
-            "user_id", "dt", F.col("_from").alias("from_status"), F.col("_to").alias("to_status"))
-        events = moved.withColumn("bucket", bucket).checkpoint(eager=True)
-        events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(events_path)
-        present = {r["bucket"] for r in events.select("bucket").distinct().collect()}
-        for b in sorted(set(touched) - present):
-            spark.createDataFrame([], STATUS_EVENTS).write.mode("overwrite") \
-                .parquet(os.path.join(events_path, f"bucket={b}"))
-
-    q = (status.writeStream.outputMode("update").foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.select("user_id", F.sort_array("seen").alias("seen"))
+        by_day = ordered.select("user_id", F.filter(
+            "seen", lambda s, k: ~s["dt"].eqNullSafe(F.get("seen", k + 1)["dt"])).alias("days"))
+        steps = F.zip_with("days", F.slice("days", 2, F.size("days")), lambda a, b: F.struct(
+            b["dt"].alias("dt"), a["audit_status"].alias("from_status"), b["audit_status"].alias("to_status")))
+        moved = F.filter(steps, lambda e: e["dt"].isNotNull() & ~e["from_status"].eqNullSafe(e["to_status"]))
+        write_batch(by_day.select("user_id", moved.alias("events")), sink, batch_id)
+
+    q = (statuses.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    spark = accounts.sparkSession
-    try:
-        return spark.read.schema(events_schema).parquet(events_path).select(
-            *[f.name for f in STATUS_EVENTS.fields])
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], STATUS_EVENTS)
+    return latest_rows(accounts.sparkSession, sink, ACCOUNT_EVENTS, ["user_id"]).select("user_id", F.inline("events"))
 
 
 # ---------------------------------------------------------------- reference SQL (batch equivalents)

@@ -53,7 +53,7 @@ def test_revenue_streams_resume_without_double_counting(spark, tmp_path, job):
     if job == "stream_dedup_revenue":
         assert sorted(map(tuple, ledger.dedup_redelivered_revenue(src).collect()), key=str) == final
     if job == "stream_account_day_upsert":
-        want = ledger.account_day_revenue(ledger.distinct_lines(src, "record_id"))
+        want = ledger.account_day_revenue(ledger.dedup_redelivered_revenue(src))
         assert sorted(map(tuple, want.collect()), key=str) == final
 
 
