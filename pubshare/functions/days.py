@@ -93,11 +93,6 @@ def day_date(col: Column | str = "dt") -> Column:
     return F.when(is_valid_day(c), F.try_to_date(c, DAY_FORMAT))
 
 
-def shift_day_col(col: Column | str, days: int) -> Column:
-    """Shift a day-key column by calendar days; NULL for a malformed key."""
-    return F.date_format(F.date_add(day_date(col), days), DAY_FORMAT)
-
-
 def month_of(col: Column | str = "dt") -> Column:
     """``yyyyMM`` month of a day key."""
     c = F.col(col) if isinstance(col, str) else col

@@ -50,16 +50,6 @@ def flag_count(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
 
-def count_where(value: Column | str, cond: Column) -> Column:
-    """Count non-NULL ``value`` among rows meeting ``cond``."""
-    return F.count(F.when(cond, _c(value)))
-
-
-def distinct_where(value: Column | str, cond: Column) -> Column:
-    """Exact distinct count of ``value`` among rows meeting ``cond``."""
-    return F.count_distinct(F.when(cond, _c(value)))
-
-
 def ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, NULL when ``den`` is 0 or NULL.
 

@@ -487,10 +487,6 @@ FROM r WHERE rk = 1
 """
 
 
-def scan_window(df: DataFrame, run_day: str, days_back: int) -> DataFrame:
-    return scan_days(df, days.trailing_days(run_day, days_back))
-
-
 def level_on(accounts: DataFrame, day: str) -> DataFrame:
     """Each account's level on a day: the greatest non-NULL level of its rows."""
     return scan_day(accounts, day).groupBy("user_id").agg(F.max("level").alias("level")) \

@@ -21,11 +21,6 @@ def feed_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a feed or the workday calendar with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(feed_path(tables_dir, name))
-
-
 def check_schema(spark: SparkSession, path: str, expected) -> None:
     """Fail when the file's own schema differs from the declared one.
 
@@ -115,11 +110,6 @@ def scan_days(df: DataFrame, day_keys: list[str]) -> DataFrame:
     return df.where(days.in_days(day_keys))
 
 
-def scan_range(df: DataFrame, first: str, last: str) -> DataFrame:
-    """Rows of an inclusive range of days; malformed keys never match."""
-    return scan_days(df, days.day_range(first, last))
-
-
 def valid_rows(df: DataFrame) -> DataFrame:
     """Rows whose day key is eight digits forming a real date."""
     return df.where(days.is_valid_day("dt"))
