@@ -20,12 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubshare.llm.texts import blocks, code_points, read_documents
 
-#: Training documents of a language at most, chosen by a hash of their id.
+#: Training documents expected of a language with more than that, drawn by a hash of their id.
 SAMPLE_DOCUMENTS = 3000
 #: Training documents that an n-gram must stand in.
 MIN_DOCUMENTS = 3
@@ -100,17 +100,18 @@ class LanguageFilter:
 
 def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     lang: str = "lang") -> LanguageFilter:
-    """Fit the filter on at most ``SAMPLE_DOCUMENTS`` whole documents of each language."""
+    """Fit the filter on a sample of about ``SAMPLE_DOCUMENTS`` whole documents of each language."""
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"),
                            F.xxhash64(f"`{doc_id}`").alias("draw")).where("lang IS NOT NULL AND text IS NOT NULL")
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    chosen = rows.select("lang", "draw").withColumn("n", F.row_number().over(by_draw)).where(F.col("n") <= SAMPLE_DOCUMENTS)
-    last = {r["lang"]: r for r in chosen.groupBy("lang").agg(F.max("draw").alias("last"), F.count("*").alias("n")).collect()}
-    languages = sorted(last, key=lambda x: (-last[x]["n"], x))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     if not languages:
         return LanguageFilter([], np.zeros(0, np.uint64), np.zeros((0, 1)))
+    totals = np.array([min(sizes[x], SAMPLE_DOCUMENTS) for x in languages], float)
+    # Hashes are spread evenly, so a cut at this height lets through the wanted share of a language.
+    cuts = [min(int(n / sizes[x] * 2.0 ** 64) - (1 << 63), (1 << 63) - 1) for x, n in zip(languages, totals, strict=True)]
     numbered = F.create_map(*(F.lit(v) for k, x in enumerate(languages) for v in (x, k)))
-    cut = F.create_map(*(F.lit(v) for x in languages for v in (x, last[x]["last"])))
+    cut = F.create_map(*(v for x, c in zip(languages, cuts, strict=True) for v in (F.lit(x), F.lit(c).cast("long"))))
     sample = rows.where(F.col("draw") <= cut[F.col("lang")]).select(numbered[F.col("lang")].alias("lang"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,6 @@ def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "te
                 [pa.array(both["lang"], pa.int32()), pa.array(both["gram"].view(np.int64)), pa.array(n, pa.int64())],
                 names=["lang", "gram", "n"])
 
-    totals = np.array([last[x]["n"] for x in languages], float)
     rates = F.array(*(F.coalesce(F.sum(F.when(F.col("lang") == k, F.col("n"))), F.lit(0)) / totals[k]
                       for k in range(len(languages))))
     grams = (sample.mapInArrow(count, "lang int, gram long, n long")
