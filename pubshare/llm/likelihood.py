@@ -27,9 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubshare.llm.texts import blocks, read_documents, word_hashes
+from pubshare.llm.texts import blocks, read_documents, word_hashes, written
 
-#: Words are numbered group * GROUP + place in the group.
+#: Words are numbered group * GROUP + place in the group; 16 bits hold every number, which sorts fast.
 GROUP = 64
 VOCABULARY = GROUP * GROUP
 #: Ids that words outside the vocabulary share.
@@ -51,8 +51,15 @@ def frequent_words(documents: DataFrame) -> np.ndarray:
             words, n = np.unique(word_hashes([t or "" for t in batch.column("text").to_pylist()])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
-    counts = documents.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - SHARED_IDS).toArrow()
+    counts = written(documents.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # How many words are about as frequent as each other tells where the vocabulary ends,
+    # so that only its words are sorted, not the most frequent ones of every partition.
+    cut, wanted = 0, VOCABULARY - SHARED_IDS
+    for r in sorted(counts.groupBy(F.floor(F.log2("n") * 16)).agg(F.min("n"), F.count("*")).collect(), reverse=True):
+        cut, wanted = r[1], wanted - r[2]
+        if wanted <= 0:
+            break
+    top = counts.where(F.col("n") >= cut).orderBy(F.desc("n"), "word").limit(VOCABULARY - SHARED_IDS).toArrow()
     return np.asarray(top.column("word")).astype(np.int64).view(np.uint64)
 
 
@@ -113,7 +120,7 @@ class WindowModel:
             error[np.arange(n), target] += 1
             slopes[name] = np.concatenate([hidden.T @ error, error.sum(0, keepdims=True)])
             back += error @ p[name][:-1].T
-        order = np.argsort(ids // GROUP, kind="stable")
+        order = np.argsort((ids // GROUP).astype(np.int16), kind="stable")
         some, first = np.unique((ids // GROUP)[order], return_index=True)
         slopes["inside"] = np.zeros_like(p["inside"])
         slopes["inside"][some] = np.add.reduceat(error[order], first, axis=0)
@@ -122,7 +129,7 @@ class WindowModel:
         for name, slope in slopes.items():
             self.move(p[name], slope / n, memory[name], slice(None))
         for k, a in enumerate(around):
-            order = np.argsort(a, kind="stable")
+            order = np.argsort(a.astype(np.int16), kind="stable")
             some, first = np.unique(a[order], return_index=True)
             self.move(p["around"][k], np.add.reduceat(back[order], first, axis=0) / n, memory["around"][k], some)
 
