@@ -59,6 +59,26 @@ def upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def at_least(k: int, n: int, chance: float) -> float:
+    """The probability of ``k`` or more successes in ``n`` trials.
+
+    Starts from the logarithm of one term, which no ``n`` overflows, and adds the
+    others on the side where they shrink.
+    """
+    if k <= 0:
+        return 1.0
+    rising = k > n * chance
+    at, odds = (k, chance / (1 - chance)) if rising else (k - 1, (1 - chance) / chance)
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(at + 1) - math.lgamma(n - at + 1)
+                    + at * math.log(chance) + (n - at) * math.log1p(-chance))
+    total = 0.0
+    while term > total * 1e-17:
+        total += term
+        term *= odds * ((n - at) / (at + 1) if rising else at / (n - at + 1))
+        at += 1 if rising else -1
+    return total if rising else 1 - total
+
+
 def writing_probability(token: str) -> float:
     """The probability that ordinary writing looks as random as ``token``."""
     codes = np.frombuffer(token.rstrip("=").encode(), np.uint8)
@@ -78,8 +98,7 @@ def writing_probability(token: str) -> float:
     expected, spread = size - 1 + (n - 1) * uneven, math.sqrt(2 * (size - 1) + 4 * (n - 1) * uneven)
     chances = [upper_tail((expected - uniformity) / spread)]
     changes = int((kind[1:] != kind[:-1]).sum())
-    chances.append(sum(math.comb(n - 1, k) * KIND_CHANGE ** k * (1 - KIND_CHANGE) ** (n - 1 - k)
-                       for k in range(changes, n)))
+    chances.append(at_least(changes, n - 1, KIND_CHANGE))
     vowel = np.isin(letters, list(b"aeiouy")).astype(float)
     if len(vowel) >= 8 and 0 < vowel.mean() < 1:
         centred = vowel - vowel.mean()
