@@ -269,7 +269,8 @@ def field_spans(texts: list[str], field: WordField) -> list[list[tuple[int, int,
     starts, ends, codes = word_shapes(points)
     if not len(starts) or not (odd := codes != PLAIN).any():
         return found
-    calm = np.convolve(odd, np.ones(4 * REACH + 1), "same") == 0
+    # Mode "same" would give more places than words if there are fewer words than weights.
+    calm = np.convolve(odd, np.ones(4 * REACH + 1))[2 * REACH:2 * REACH + len(odd)] == 0
     doc = np.searchsorted(at, starts, "right") - 1
     first = np.concatenate(([True], doc[1:] != doc[:-1]))
     pauses = np.flatnonzero(calm)
