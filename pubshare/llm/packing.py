@@ -45,15 +45,18 @@ def byte_level_encoder(vocabulary_json: str) -> tiktoken.Encoding:
 
     In these files a byte that prints stands for itself and the others, in
     order, for the characters from U+0100; ids follow the order of merges.
+    Added tokens have ids of their own wherever their string stands in a text.
     """
     with open(vocabulary_json, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        content = json.load(f)
+    vocabulary = content["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     printing = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printing)]
     byte_of = {chr(b): b for b in printing} | {chr(0x100 + k): b for k, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()
-             if all(c in byte_of for c in token) and not token.startswith("<|")}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+             if all(c in byte_of for c in token) and token not in added}
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, most: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
@@ -124,7 +127,7 @@ def token_pieces(documents: DataFrame, vocabulary_json: str, doc_id: str = "doc_
         for batch in blocks(batches):
             rows, ids = [], []
             for key, whole in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                tokens = np.array([*encoder.encode_ordinary(whole or ""), END_ID], "<u4")
+                tokens = np.array([*encoder.encode(whole or "", allowed_special="all"), END_ID], "<u4")
                 for k, (at, n) in enumerate(cut(len(tokens), most)):
                     part = tokens[at:at + n]
                     rows.append((key, k, at, n, zlib.crc32(part.tobytes())))
