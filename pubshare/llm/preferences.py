@@ -11,7 +11,9 @@ the rendering brings one pair's turns together.
 
 Defined cases: rows repeated within a turn count once, several different rows of
 one turn stay together in order of role and text; a NULL text is an empty turn;
-if one side is missing, the prompt is empty; if both are equal, the completions are.
+if one side is missing, the prompt is empty; if both are equal, the completions are;
+a turn without a number comes before the numbered ones; turns without a pair's
+identifier are one pair.
 """
 
 from __future__ import annotations
@@ -38,10 +40,11 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     sides = {side: F.array_sort(F.collect_set(F.when(F.col("side") == side, F.struct("role", "text"))))
              for side in ("chosen", "rejected")}
     both = said.groupBy("pair_id", "turn").agg(*(v.alias(k) for k, v in sides.items()))
-    parting = both.groupBy("pair_id").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.struct(F.col("turn"))))["turn"].alias("parting"),
-        F.count("*").alias("turns"))
-    rows = both.join(parting, "pair_id").withColumn("shared", F.col("parting").isNull() | (F.col("turn") < F.col("parting")))
+    # As structs, turns without a number compare too, and differ from no parting turn at all.
+    parting = both.groupBy(F.col("pair_id").alias("parted_pair")).agg(
+        F.min(F.when(F.col("chosen") != F.col("rejected"), F.struct("turn"))).alias("parting"))
+    rows = both.join(parting, F.col("pair_id").eqNullSafe(F.col("parted_pair"))).withColumn(
+        "shared", F.col("parting").isNull() | (F.struct("turn") < F.col("parting")))
 
     def segments(side: str) -> Column:
         return F.flatten(F.transform(F.col(side), lambda m: F.array(
