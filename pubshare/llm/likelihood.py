@@ -8,9 +8,10 @@ Three passes over all documents: word counts give the vocabulary; every
 partition trains the network on all of its text in numpy and the partitions'
 weights are averaged, a bounded number at a time; the average scores every word.
 
-Words outside the vocabulary share ids by hash.  A word's probability is that of
-its group times that within the group, which keeps one prediction to two small
-softmaxes.
+The vocabulary takes in every word that is frequent enough to train its weights,
+so it grows with the corpus.  Rarer words share ids by hash; such a word's
+probability is that of its id times the word's share of the id's count.  An id is
+predicted digit by digit, which keeps one prediction to three small softmaxes.
 
 Defined cases: a NULL or blank text has no words, a sum of 0 and a NULL mean;
 repeated rows are scored alike.
@@ -29,22 +30,26 @@ from pyspark.sql import functions as F
 
 from pubshare.llm.texts import blocks, read_documents, word_hashes, written
 
-#: Words are numbered group * GROUP + place in the group; 16 bits hold every number, which sorts fast.
-GROUP = 64
-VOCABULARY = GROUP * GROUP
-#: Ids that words outside the vocabulary share.
-SHARED_IDS = GROUP
+#: Occurrences from which a word has an id of its own.
+LEAST_COUNT = 100
+#: Ids that rarer words share; a power of two.
+SHARED_IDS = 64
 #: Places of the words that predict, relative to the masked one.
 AROUND = (-2, -1, 1, 2)
 WIDTH = 16
 #: Words in a training step, and its learning rate.
 STEP_WORDS, RATE = 8192, 0.1
-#: Models averaged by one task, and floats of a model in one row.
-AVERAGED, PIECE = 64, 8192
+#: Models averaged by one task, and rows of weights that travel together.
+AVERAGED, PIECE = 64, 512
 
 
-def frequent_words(documents: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of the corpus, in descending order of frequency."""
+def counted_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the vocabulary's words in descending order of frequency, and the
+    logarithm of a rarer word's share of its id's count.
+
+    The shares are looked up by the last bits of a word's hash.  There are at least
+    as many places as rarer words; those that meet in one place get their mean.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -52,62 +57,87 @@ def frequent_words(documents: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
     counts = written(documents.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    # How many words are about as frequent as each other tells where the vocabulary ends,
-    # so that only its words are sorted, not the most frequent ones of every partition.
-    cut, wanted = 0, VOCABULARY - SHARED_IDS
-    for r in sorted(counts.groupBy(F.floor(F.log2("n") * 16)).agg(F.min("n"), F.count("*")).collect(), reverse=True):
-        cut, wanted = r[1], wanted - r[2]
-        if wanted <= 0:
-            break
-    top = counts.where(F.col("n") >= cut).orderBy(F.desc("n"), "word").limit(VOCABULARY - SHARED_IDS).toArrow()
-    return np.asarray(top.column("word")).astype(np.int64).view(np.uint64)
+    known = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
+    words = np.asarray(known.column("word")).astype(np.int64).view(np.uint64)
+    words = words[np.lexsort((words, -np.asarray(known.column("n")).astype(np.int64)))]
+    rare = counts.where(F.col("n") < LEAST_COUNT)
+    places = max(SHARED_IDS, 1 << rare.count().bit_length())
+    met = rare.groupBy(F.col("word").bitwiseAND(F.lit(places - 1)).alias("place")).agg(
+        F.sum("n").cast("int").alias("n"), F.count("*").cast("int").alias("words")).toArrow()
+    place, n, meeting = (np.asarray(met.column(c)).astype(np.int64) for c in ("place", "n", "words"))
+    totals = np.maximum(np.bincount(place % SHARED_IDS, n, SHARED_IDS), 1)
+    shares = np.tile(-np.log(totals), places // SHARED_IDS).astype(np.float32)
+    shares[place] += np.log(n / meeting)
+    return words, shares
+
+
+def grouped(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal ids together, the distinct ids, and where each begins.
+
+    Sorts by 16 bits at a time, which is fast.
+    """
+    order = np.argsort(ids.astype(np.uint16), kind="stable")
+    if ids.max() >> 16:
+        order = order[np.argsort((ids[order] >> 16).astype(np.uint16), kind="stable")]
+    ids = ids[order]
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    return order, ids[first], first
 
 
 class WindowModel:
-    """The network: summed embeddings of the surrounding words, tanh, two softmaxes."""
+    """The network: summed embeddings of the surrounding words, tanh, a softmax for each digit of the id.
 
-    SHAPES = {"around": (len(AROUND), VOCABULARY + 1, WIDTH), "lean": (WIDTH,),
-              "group": (WIDTH + 1, GROUP), "place": (WIDTH + 1, GROUP), "inside": (GROUP, GROUP)}
+    ``weights`` has a row for each id with its embeddings for all places, one for
+    the edge of a text, and then the weights that all words share.
+    """
 
     def __init__(self, words: np.ndarray, weights: np.ndarray | None = None):
         self.order = np.argsort(words)
         self.words = words[self.order]
-        size = sum(int(np.prod(s)) for s in self.SHAPES.values())
+        self.edge = SHARED_IDS + len(words)
+        self.base = next(b for b in range(2, self.edge + 1) if b ** 3 >= self.edge)
+        shapes = {"lean": (WIDTH,), "digit0": (WIDTH + 1, self.base), "digit1": (WIDTH + 1, self.base),
+                  "digit2": (WIDTH + 1, self.base), "after0": (self.base, self.base), "after1": (self.base ** 2, self.base)}
+        row = len(AROUND) * WIDTH
         if weights is None:
-            weights = np.random.default_rng(1).normal(0, 0.1, size)
-        self.weights, at = weights.astype(np.float32), 0
-        self.parts = {}
-        for name, shape in self.SHAPES.items():
-            self.parts[name] = self.weights[at:at + int(np.prod(shape))].reshape(shape)
+            rows = self.edge + 1 - (-sum(int(np.prod(s)) for s in shapes.values()) // row)
+            weights = np.random.default_rng(1).standard_normal((rows, row), np.float32) * np.float32(0.1)
+        self.weights, at = weights, 0
+        self.parts = {"around": weights[:self.edge + 1].reshape(-1, len(AROUND), WIDTH).transpose(1, 0, 2)}
+        shared = weights[self.edge + 1:].reshape(-1)
+        for name, shape in shapes.items():
+            self.parts[name] = shared[at:at + int(np.prod(shape))].reshape(shape)
             at += int(np.prod(shape))
 
-    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's id, the ids around it, and how many words each text has."""
-        words, n = word_hashes(texts)
+    def ids(self, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each word and the ids around it; ``n`` tells how many words each text has."""
         ids = (words % np.uint64(SHARED_IDS)).astype(np.int64)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             ids = np.where(self.words[at] == words, SHARED_IDS + self.order[at], ids)
         reach = max(AROUND)
-        place = np.arange(len(ids)) + reach * (1 + np.repeat(np.arange(len(texts)), n))
-        padded = np.full(len(ids) + reach * (len(texts) + 1), VOCABULARY)
+        place = np.arange(len(ids)) + reach * (1 + np.repeat(np.arange(len(n)), n))
+        padded = np.full(len(ids) + reach * (len(n) + 1), self.edge)
         padded[place] = ids
-        return ids, np.stack([padded[place + o] for o in AROUND]), n
+        return ids, np.stack([padded[place + o] for o in AROUND])
 
     def predict(self, ids: np.ndarray, around: np.ndarray) -> tuple:
         """Log-probabilities of ``ids``, with what the gradient needs."""
         p = self.parts
         hidden = np.tanh(sum(p["around"][k][a] for k, a in enumerate(around)) + p["lean"])
-        group, place = ids // GROUP, ids % GROUP
+        upto1 = ids // self.base
+        upto0 = upto1 // self.base
         rows, total, errors = np.arange(len(ids)), 0.0, []
-        for scores, target in ((hidden @ p["group"][:-1] + p["group"][-1], group),
-                               (hidden @ p["place"][:-1] + p["place"][-1] + p["inside"][group], place)):
+        for k, (before, target) in enumerate(((None, upto0), (upto0, upto1 % self.base), (upto1, ids % self.base))):
+            scores = hidden @ p[f"digit{k}"][:-1] + p[f"digit{k}"][-1]
+            if k:
+                scores += p[f"after{k - 1}"][before]
             scores -= scores.max(1, keepdims=True)
             chosen = scores[rows, target]
             np.exp(scores, out=scores)
             sums = scores.sum(1, keepdims=True)
             total = total + chosen - np.log(sums[:, 0])
-            errors.append((scores, sums, target))
+            errors.append((scores, sums, before, target))
         return total, hidden, errors
 
     def learn(self, ids: np.ndarray, around: np.ndarray, memory: dict[str, np.ndarray]) -> None:
@@ -115,22 +145,20 @@ class WindowModel:
         p, n = self.parts, len(ids)
         _, hidden, errors = self.predict(ids, around)
         slopes, back = {}, np.zeros_like(hidden)
-        for name, (scores, sums, target) in zip(("group", "place"), errors, strict=True):
+        for k, (scores, sums, before, target) in enumerate(errors):
             error = scores / -sums
             error[np.arange(n), target] += 1
-            slopes[name] = np.concatenate([hidden.T @ error, error.sum(0, keepdims=True)])
-            back += error @ p[name][:-1].T
-        order = np.argsort((ids // GROUP).astype(np.int16), kind="stable")
-        some, first = np.unique((ids // GROUP)[order], return_index=True)
-        slopes["inside"] = np.zeros_like(p["inside"])
-        slopes["inside"][some] = np.add.reduceat(error[order], first, axis=0)
+            slopes[f"digit{k}"] = np.concatenate([hidden.T @ error, error.sum(0, keepdims=True)])
+            back += error @ p[f"digit{k}"][:-1].T
+            if k:
+                order, some, first = grouped(before)
+                self.move(p[f"after{k - 1}"], np.add.reduceat(error[order], first, axis=0) / n, memory[f"after{k - 1}"], some)
         back *= 1 - hidden * hidden
         slopes["lean"] = back.sum(0)
         for name, slope in slopes.items():
             self.move(p[name], slope / n, memory[name], slice(None))
         for k, a in enumerate(around):
-            order = np.argsort(a.astype(np.int16), kind="stable")
-            some, first = np.unique(a[order], return_index=True)
+            order, some, first = grouped(a)
             self.move(p["around"][k], np.add.reduceat(back[order], first, axis=0) / n, memory["around"][k], some)
 
     @staticmethod
@@ -139,57 +167,77 @@ class WindowModel:
         part[where] += RATE * slope / np.sqrt(memory[where] + 1e-10)
 
 
-def trained_model(documents: DataFrame, words: np.ndarray) -> WindowModel:
-    """The network trained on every document: one pass in each partition, then the mean of all weights."""
+def trained_weights(documents: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Weights of the network trained on every document: one pass in each partition, then the mean.
+
+    A partition passes on only the embeddings of words that it has, and they count
+    as often as the word occurs there.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = WindowModel(words), 0
-        memory = {k: np.zeros(s, np.float32) for k, s in model.SHAPES.items()}
+        model = WindowModel(words)
+        memory = {k: np.zeros(part.shape, np.float32) for k, part in model.parts.items()}
+        seen = np.zeros(len(model.weights))
         for batch in blocks(batches):
-            ids, around, _ = model.ids([t or "" for t in batch.column("text").to_pylist()])
-            mixed = np.random.default_rng(seen).permutation(len(ids))
+            hashes, n = word_hashes([t or "" for t in batch.column("text").to_pylist()])
+            ids, around = model.ids(hashes, n)
+            mixed = np.random.default_rng(int(seen[-1])).permutation(len(ids))
             for at in range(0, len(ids), STEP_WORDS):
                 step = mixed[at:at + STEP_WORDS]
                 model.learn(ids[step], around[:, step], memory)
-            seen += len(ids)
-        if seen:
-            pieces = [model.weights[at:at + PIECE] for at in range(0, len(model.weights), PIECE)]
-            n = len(pieces)
+            seen[:model.edge] += np.bincount(ids, minlength=model.edge)
+            seen[model.edge:] += len(ids)
+        rows = np.flatnonzero(seen)
+        for piece in np.unique(rows // PIECE):
+            some = rows[np.searchsorted(rows, piece * PIECE):np.searchsorted(rows, (piece + 1) * PIECE)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()] * n, pa.int64()), pa.array(range(n), pa.int32()),
-                 pa.array([float(seen)] * n), pa.array(pieces, pa.list_(pa.float32()))],
-                names=["model", "piece", "seen", "weights"])
-
-    def average(rows: pd.DataFrame) -> pd.DataFrame:
-        seen = rows["seen"].to_numpy()
-        mean = (np.stack(rows["weights"]) * seen[:, None]).sum(0) / seen.sum()
-        return pd.DataFrame({"model": rows["model"].iloc[:1] // AVERAGED, "piece": rows["piece"].iloc[:1],
-                             "seen": [seen.sum()], "weights": [mean.astype(np.float32)]})
-
-    schema = "model long, piece int, seen double, weights array<float>"
+                [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([piece], pa.int32()),
+                 pa.array([some], pa.list_(pa.int64())), pa.array([seen[some]]), pa.array([model.weights[some].ravel()])],
+                names=["model", "piece", "rows", "seen", "weights"])
+
+    def average(models: pd.DataFrame) -> pd.DataFrame:
+        order, rows, first = grouped(np.concatenate(models["rows"].to_list()))
+        seen = np.concatenate(models["seen"].to_list())[order]
+        weights = np.concatenate(models["weights"].to_list()).reshape(len(seen), -1)[order]
+        total = np.add.reduceat(seen, first)
+        mean = np.add.reduceat(weights * seen[:, None], first, axis=0) / total[:, None]
+        return pd.DataFrame({"model": models["model"].iloc[:1] // AVERAGED, "piece": models["piece"].iloc[:1],
+                             "rows": [rows], "seen": [total], "weights": [mean.astype(np.float32).ravel()]})
+
+    schema = "model long, piece int, rows array<long>, seen array<double>, weights array<float>"
     models = documents.mapInArrow(train, schema)
     left = documents.rdd.getNumPartitions()
     while left > 0:
         models = models.groupBy((F.col("model") / AVERAGED).cast("long"), "piece").applyInPandas(average, schema)
         left //= AVERAGED
-    pieces = models.orderBy("piece").toPandas()["weights"]
-    return WindowModel(words, np.concatenate(pieces.to_list()) if len(pieces) else None)
+    weights = WindowModel(words).weights
+    for batch in models.select("rows", "weights").toArrow().to_batches():
+        rows = np.asarray(batch.column("rows").flatten())
+        weights[rows] = np.asarray(batch.column("weights").flatten()).reshape(len(rows), -1)
+    return weights
 
 
 def scored(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every document."""
     docs = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     texts = docs.select("text")
-    trained = trained_model(texts, frequent_words(texts))
+    words, shares = counted_words(texts)
+    weights = trained_weights(texts, words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trained = WindowModel(words, weights)
         for batch in blocks(batches):
-            ids, around, n = trained.ids([t or "" for t in batch.column("text").to_pylist()])
-            chances = [trained.predict(ids[at:at + STEP_WORDS], around[:, at:at + STEP_WORDS])[0]
-                       for at in range(0, len(ids), STEP_WORDS)]
-            upto = np.concatenate([[0.0], np.cumsum(np.concatenate([[0.0], *chances]), dtype=float)])
+            hashes, n = word_hashes([t or "" for t in batch.column("text").to_pylist()])
+            ids, around = trained.ids(hashes, n)
+            chances = np.zeros(len(ids) + 1)
+            for at in range(0, len(ids), STEP_WORDS):
+                step = slice(at, at + STEP_WORDS)
+                chances[1:][step] = trained.predict(ids[step], around[:, step])[0]
+            rare = np.flatnonzero(ids < SHARED_IDS)
+            chances[1 + rare] += shares[hashes[rare] & np.uint64(len(shares) - 1)]
+            upto = np.cumsum(chances)
             ends = np.cumsum(n)
-            total = upto[ends + 1] - upto[ends - n + 1]
+            total = upto[ends] - upto[ends - n]
             mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(total), mean],
                                              names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
