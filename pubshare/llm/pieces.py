@@ -164,7 +164,7 @@ class PieceTable:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
-        text = b"".join(self.text_of[i] for i in ids.tolist()).decode("utf-8", "replace").replace(MARK, " ")
+        text = b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(MARK, " ")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -212,16 +212,16 @@ def encoded(documents: DataFrame, model: bytes, doc_id: str = "doc_id", text: st
 
 
 def decoded(encodings: DataFrame, model: bytes, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``doc_id, text`` for every row of ids."""
+    """``doc_id, ids, text`` for every row of ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model)
         for batch in batches:
             texts = [table.decode(np.asarray(row.values)) if row.is_valid else None for row in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encodings.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{ids}`").alias("ids")).mapInArrow(
-        decode, "doc_id long, text string")
+        decode, "doc_id long, ids array<int>, text string")
 
 
 def read_model(folder: str, name: str = "piece_bpe_32k.model") -> bytes:
@@ -230,7 +230,7 @@ def read_model(folder: str, name: str = "piece_bpe_32k.model") -> bytes:
 
 
 def document_pieces(spark, tables_dir: str) -> DataFrame:
-    """Every document as piece ids."""
+    """Every document as piece ids, with the digest of the text that they decode to."""
     model = read_model(os.environ["TOKENIZER_DIR"])
-    ids = encoded(read_documents(spark, tables_dir), model)
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"))
+    both = decoded(encoded(read_documents(spark, tables_dir), model), model)
+    return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), F.sha2("text", 256).alias("text_sha256"))
