@@ -18,9 +18,11 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pubshare import schemas
 from pubshare.functions import days
+from pubshare.llm.texts import written
 from pubshare.plans import accounts as account_plans
 from pubshare.plans import estimates, ledger, models, quality, reports, trends
 from pubshare.sources import tables
@@ -506,12 +508,21 @@ def export_dir(spark: SparkSession, tables_dir: str, report: str, run_day: str)
     return os.path.join(installation_dir(spark, tables_dir), "export", report, f"dt={run_day}")
 
 
+def exported_lines(report: DataFrame, path: str) -> DataFrame:
+    """Export a report as headerless TSV and return its lines.
+
+    The lines are stored as a table first, so that files need not be parsed
+    for them; the export keeps the report's order.
+    """
+    stored = written(tables.tsv_lines(report).withColumn("place", F.monotonically_increasing_id()))
+    tables.write_lines(stored.orderBy("place").select("line"), path)
+    return stored.select("line")
+
+
 def export_report_tsv(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     """Export the run day's traffic report as headerless TSV and return its lines."""
     path = export_dir(spark, tables_dir, "traffic_share", run_day)
-    report = traffic_share(spark, tables_dir, run_day)
-    tables.export_tsv(report, path)
-    return tables.export_lines(spark, path)
+    return exported_lines(traffic_share(spark, tables_dir, run_day), path)
 
 
 #: Exported by default: every fine, with whether it fell on a workday.
@@ -522,8 +533,7 @@ def export_query_tsv(spark: SparkSession, tables_dir: str, text: str = DEFAULT_E
                      run_day: str = RUN_DAY) -> DataFrame:
     """Export the rows of any SQL text over the day tables as headerless TSV and return its lines."""
     path = export_dir(spark, tables_dir, "query", run_day)
-    tables.export_tsv(parameterised_sql(spark, tables_dir, run_day, text), path)
-    return tables.export_lines(spark, path)
+    return exported_lines(parameterised_sql(spark, tables_dir, run_day, text), path)
 
 
 EXPORT_THREADS = 4
@@ -569,8 +579,7 @@ def daily_report_run(spark: SparkSession, tables_dir: str, run_day: str = RUN_DA
     }
     def export(report: str) -> tuple[str, str, int]:
         path = export_dir(spark, tables_dir, report, run_day)
-        tables.export_tsv(built[report], path)
-        return report, run_day, tables.export_lines(spark, path).count()
+        return report, run_day, tables.export_tsv(built[report], path)
 
     # The twelve exports are independent small jobs; submitting them from a
     # few threads lets the scheduler run them side by side.

@@ -13,7 +13,7 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -292,9 +292,15 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", *map(tsv_field, df.schema.fields)).alias("line"))
 
 
-def export_tsv(df: DataFrame, path: str) -> None:
-    """Write a report as headerless tab-separated text files, replacing the folder."""
-    tsv_lines(df).write.mode("overwrite").option("lineSep", "\n").text(path)
+def export_tsv(df: DataFrame, path: str) -> int:
+    """Write a report as headerless tab-separated text files, replacing the folder; gives the number of records."""
+    seen = Observation()
+    write_lines(tsv_lines(df).observe(seen, F.count(F.lit(1)).alias("n")), path)
+    return seen.get.get("n", 0)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -99,11 +99,23 @@ def test_tsv_round_trip(spark, tmp_path):
             ("two\nlines", 5, -0.5), ("a\rb", 6, 1.0), ("a\r\nb", 7, 1.0), ("NULL", 8, None), (None, 9, 0.0), ('"', 10, 2.0)]
     df = spark.createDataFrame(rows, "name string, n bigint, x double")
     path = str(tmp_path / "export")
-    store.export_tsv(df, path)
+    assert store.export_tsv(df, path) == len(rows)
     back = store.read_tsv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     store.export_tsv(df.limit(1), path)
     assert store.export_lines(spark, path).count() == 1
+    assert store.export_tsv(df.where("n < 0"), path) == store.export_tsv(df.limit(0), path) == 0
+
+
+def test_exported_lines_come_from_a_stored_table(spark, tmp_path):
+    df = spark.range(1000).selectExpr("id", "concat('line\n', id) AS name").repartition(7).orderBy("id")
+    path = str(tmp_path / "export")
+    lines = jobs.exported_lines(df, path)
+    assert not any(path in f for f in lines.inputFiles())
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = "".join((tmp_path / "export" / f).read_text() for f in parts)
+    assert text == "".join(r["line"] + "\n" for r in store.tsv_lines(df).collect())
+    assert sorted(r["line"] + "\n" for r in lines.collect()) == sorted(r["line"] + "\n" for r in store.tsv_lines(df).collect())
 
 
 def test_export_lines_match_report(spark):
