@@ -15,7 +15,8 @@ from pubshare.llm.near_copies import without_near_copies
 from pubshare.llm.packing import packed
 from pubshare.llm.quality import clean_documents
 from pubshare.llm.secrets import mask_secrets
-from pubshare.llm.texts import read_documents, written
+from pubshare.llm.texts import read_documents
+from pubshare.sources.tables import written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

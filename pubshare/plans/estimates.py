@@ -85,9 +85,9 @@ def sampled_revenue_estimate(revenue: DataFrame, rate: float = 0.01, seed: int =
     is the Horvitz-Thompson total of the kept amounts.
 
     The standard error is the design's: ``sqrt((1 - rate) / rate * sum(y^2))``
-    with the month's sum of squared line amounts taken over all its rows by
-    a partial aggregate (no shuffle of lines; re-delivered copies add their
-    small share).  Line amounts are heavy-tailed,
+    with the sum of squared amounts taken over all the month's lines, each
+    once: one row per line id is shuffled, with its month and amount only.
+    Line amounts are heavy-tailed,
     so the same sum estimated from a 1% sample is usually far off; the known
     population moment gives the error of the design itself.
     """
@@ -102,7 +102,8 @@ def sampled_revenue_estimate(revenue: DataFrame, rate: float = 0.01, seed: int =
     est = kept.groupBy(days.month_of().alias("month")).agg(
         (F.sum(amount) / F.lit(rate)).alias("amount_est"),
         F.count(F.lit(1)).alias("sampled_lines"))
-    moments = valid.groupBy(days.month_of().alias("month")).agg(F.sum(amount * amount).alias("sum_sq"))
+    lines = valid.groupBy("record_id").agg(F.min(days.month_of()).alias("month"), F.max("amount").alias("amount"))
+    moments = lines.groupBy("month").agg(F.sum(amount * amount).alias("sum_sq"))
     out = moments.join(est, "month", "left")
     return out.select(
         "month", F.coalesce("amount_est", F.lit(0.0)).alias("amount_est"),

@@ -17,12 +17,12 @@ import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubshare import schemas
 from pubshare.functions import days
-from pubshare.llm.texts import written
 from pubshare.plans import accounts as account_plans
 from pubshare.plans import estimates, ledger, models, quality, reports, trends
 from pubshare.sources import tables
@@ -514,7 +514,7 @@ def exported_lines(report: DataFrame, path: str) -> DataFrame:
     The lines are stored as a table first, so that files need not be parsed
     for them; the export keeps the report's order.
     """
-    stored = written(tables.tsv_lines(report).withColumn("place", F.monotonically_increasing_id()))
+    stored = tables.written(tables.tsv_lines(report).withColumn("place", F.monotonically_increasing_id()))
     tables.write_lines(stored.orderBy("place").select("line"), path)
     return stored.select("line")
 
@@ -754,7 +754,8 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, run_day: str = RU
     model = models.fit_violation_risk(f.applications, f.revenue, f.penalties, f.accounts, run_day)
     path = os.path.join(installation_dir(spark, tables_dir), "models", "violation_risk", f"dt={run_day}")
     model.write().overwrite().save(path)
-    return models.violation_risk_scores(model, f.applications, f.revenue, f.penalties, f.accounts, run_day)
+    # The stored model scores: the fitted one still holds its training summary, and with it the session.
+    return models.violation_risk_scores(PipelineModel.load(path), f.applications, f.revenue, f.penalties, f.accounts, run_day)
 
 
 def revenue_forecast_next_week(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:

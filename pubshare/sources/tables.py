@@ -48,6 +48,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the last stage only
+    once, which matters when that stage is dear.  The folder is new for
+    every call and may be deleted when the job that made it has ended.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = os.path.join(shared_dir(spark), "pubshare-interim", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reports_dir(spark: SparkSession) -> str:
     """Root of the stored reports: ``pubshare.reports.dir`` or a folder under
     the shared checkpoint folder."""

@@ -222,7 +222,7 @@ def test_sampled_revenue_estimate_within_bounds(spark):
         exact = by_month.sum()[r["month"]]
         true_se = math.sqrt((1 - rate) / rate * (by_month.apply(lambda s: (s * s).sum())[r["month"]]))
         assert abs(r["amount_est"] - exact) <= 4 * r["std_error"]
-        assert true_se / 2 <= r["std_error"] <= true_se * 2
+        assert math.isclose(r["std_error"], true_se, rel_tol=1e-9)
 
 
 def test_heavy_hitters_cover_every_one_percent_account(spark):

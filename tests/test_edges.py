@@ -1,9 +1,11 @@
 """Edge cases on small hand-made tables: thresholds, NULLs, empty days."""
 
 import decimal
+import pathlib
 
 import pytest
 
+import pubshare
 from pubshare.functions import days
 from pubshare.plans import jobs
 
@@ -94,3 +96,10 @@ def test_day_shift_across_months():
     assert days.shift_day("20240303", -7) == "20240225"
     assert days.shift_day("20240103", -7) == "20231227"
     assert days.day_of_month("20240301") == 1
+
+
+def test_reports_do_not_need_the_text_operators():
+    package = pathlib.Path(pubshare.__file__).parent
+    for source in package.rglob("*.py"):
+        if source.relative_to(package).parts[0] != "llm":
+            assert "pubshare.llm" not in source.read_text(), source

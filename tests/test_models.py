@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pubshare.functions import days
 from pubshare.plans import jobs, models
+from pubshare.sources import tables
 
 from tests.support import data_dir
 
@@ -27,6 +28,12 @@ def test_violation_risk_auc_on_the_following_week(spark):
     assert again == first
 
 
+def test_violation_risk_model_runs_after_an_export(spark):
+    folder = data_dir("sf0.001")
+    tables.export_tsv(jobs.grade_share_text(spark, folder), f"{jobs.installation_dir(spark, folder)}/before-model")
+    assert jobs.violation_risk_model(spark, folder).count() > 0
+
+
 def test_forecast_beats_zero_and_last_week(spark):
     folder = data_dir("sf0.1")
     f = jobs.Feeds(spark, folder)

@@ -193,7 +193,8 @@ def test_late_rows_reach_stored_days(spark, tmp_path):
     import datetime as dt
     import shutil
     folder, day = str(tmp_path / "feeds"), "20240110"
-    shutil.copytree(data_dir("sf0.001"), folder, ignore=shutil.ignore_patterns("content_daily*", "account_daily*"))
+    os.mkdir(folder)
+    shutil.copyfile(os.path.join(data_dir("sf0.001"), "eligible_daily.parquet"), os.path.join(folder, "eligible_daily.parquet"))
     whole = {n: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{n}.parquet")) for n in ("content_daily", "account_daily")}
     early = dt.datetime(2024, 1, 10, 12)
     for run in (F.col("ingest_ts") < F.lit(early), F.lit(True)):
