@@ -31,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubshare.llm.texts import blocks, free_name, mixed, read_documents, salt, word_hashes, written
+from pubshare.llm.texts import blocks, free_name, mixed, read_documents, salt, word_hashes
+from pubshare.sources.tables import written
 from pubshare.operators.graph import connected_components
 
 WINDOW = 5

@@ -1,9 +1,8 @@
 """Helpers shared by the text operators: bounded blocks of text inside a task,
-code-point arrays for numpy, spans as text, and tables written for reuse."""
+code-point arrays for numpy, and spans as text."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,8 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubshare.sources.tables import ensure_checkpoint_dir
-
 #: Characters that separate words.
 SPACE = r"\x20\x09-\x0D"
 #: UTF-8 bytes of text that a task works on at once.
@@ -22,21 +19,6 @@ BLOCK_BYTES = 2_000_000
 ODD = 0x9E3779B97F4A7C15
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
-
-    Cuts the lineage like ``checkpoint()`` but computes the last stage only
-    once, which matters when that stage runs Python.  The folder is new for
-    every call and may be deleted when the job that made it has ended.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    folder = spark.conf.get("spark.checkpoint.dir").rstrip("/")
-    path = f"{folder}/pubshare-text/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def read_documents(spark, tables_dir: str) -> DataFrame:
     """The ``documents`` table: ``doc_id, text, lang, source, n_chars``."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
