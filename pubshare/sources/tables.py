@@ -48,16 +48,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def interim_folder(spark: SparkSession) -> str:
+    """A new folder below ``spark.checkpoint.dir``; it may be deleted when the job that made it has ended."""
+    ensure_checkpoint_dir(spark)
+    return os.path.join(shared_dir(spark), "pubshare-interim", uuid.uuid4().hex)
+
+
 def written(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
+    """``df`` written once as Parquet in an interim folder and read back.
 
     Cuts the lineage like ``checkpoint()`` but computes the last stage only
-    once, which matters when that stage is dear.  The folder is new for
-    every call and may be deleted when the job that made it has ended.
+    once, which matters when that stage is dear.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = os.path.join(shared_dir(spark), "pubshare-interim", uuid.uuid4().hex)
+    spark, path = df.sparkSession, interim_folder(df.sparkSession)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
