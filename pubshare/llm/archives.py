@@ -1,9 +1,9 @@
 r"""Web archives: pages written as WARC records, read back, and indexed.
 
-Every capture becomes a record of an uncompressed WARC 1.1 file.  A payload
-that occurs again is stored once; the other captures are revisit records that
-refer to it.  Files are written and read as text whose lines end with a record,
-so Spark commits them like any table and splits large ones among tasks.  A block
+Every capture becomes a record of a WARC 1.1 file.  A payload that occurs again
+is stored once; the other captures are revisit records that refer to it.  Files are
+written and read as text whose lines end with a record, so Spark commits them like
+any table, and splits large ones among tasks if they are not compressed.  A block
 that holds the beginning of a record itself is cut there into a segmented record.
 
 The index gives the history of each URL.  Each task sorts the captures it has
@@ -56,8 +56,9 @@ def with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     return hashed.join(shared, "_same", "left").drop("_same")
 
 
-def write_archives(captures: DataFrame, path: str, min_bytes: int = MIN_SHARED_BYTES) -> None:
-    """Write ``captures`` (``page_id, url, html, captured_at``) as WARC files below ``path``."""
+def write_archives(captures: DataFrame, path: str, min_bytes: int = MIN_SHARED_BYTES, compression: str = "gzip") -> None:
+    """Write ``captures`` (``page_id, url, html, captured_at``) as WARC files below ``path``,
+    one for each task, compressed as a whole (``none``: plain)."""
     pages = captures.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("captured_at").cast("timestamp_ntz").cast("string").alias("at"),
         F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
@@ -88,7 +89,7 @@ def write_archives(captures: DataFrame, path: str, min_bytes: int = MIN_SHARED_B
         field("WARC-Segment-Total-Length", F.when(F.col("several") & last, F.octet_length("block").cast("string"))),
         field("Content-Type", F.when(first, "application/http;msgtype=response")),
         F.lit("Content-Length: "), F.octet_length("said").cast("string"), F.lit(END), F.col("said"))
-    each.select(record.alias("record")).write.option("lineSep", END).text(path)
+    each.select(record.alias("record")).write.options(lineSep=END, compression=compression).text(path)
 
 
 def read_archives(spark, path: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import hashlib
 import random
 
+import pytest
+
 from pubshare.llm import archives
 
 SCHEMA = "page_id long, url string, html string, captured_at timestamp_ntz, head string, place int"
@@ -23,9 +25,10 @@ def pages():
     return [*rows, (None, None, "no page", None, None, None), rows[3]]
 
 
-def test_archives_come_back_as_they_were(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_archives_come_back_as_they_were(spark, tmp_path, compression):
     rows, path = pages(), str(tmp_path / "warc")
-    archives.write_archives(spark.createDataFrame(rows, SCHEMA).repartition(4), path)
+    archives.write_archives(spark.createDataFrame(rows, SCHEMA).repartition(4), path, compression=compression)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     try:
         got = archives.read_archives(spark, path).collect()
