@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pubshare import schemas
 from pubshare.functions import days
 from pubshare.plans import accounts as account_plans
-from pubshare.plans import estimates, ledger, models, quality, reports, trends
+from pubshare.plans import effects, estimates, ledger, models, quality, reports, settlement, trends
 from pubshare.sources import tables
 from pubshare.sources.feeds import Feeds, feed_path
 from pubshare.streaming import feeds as stream_feeds
@@ -283,14 +283,34 @@ def dedup_redelivered_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
 def monthly_payout_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the statements partitioned by month (a rerun replaces its months) and return them."""
     f = Feeds(spark, tables_dir)
-    out = report_location(spark, tables_dir, "payout_statement")
-    built = ledger.monthly_payout_statement(f.revenue, f.penalties)
+    return _stored_by_month(ledger.monthly_payout_statement(f.revenue, f.penalties),
+                            report_location(spark, tables_dir, "payout_statement"))
+
+
+def _stored_by_month(built: DataFrame, path: str) -> DataFrame:
+    """Replace the months of ``built`` below ``path`` and return what is stored there."""
     (built.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(out))
-    stored = spark.read.schema(built.schema).option("basePath", out).parquet(out)
+     .partitionBy("month").parquet(path))
+    stored = built.sparkSession.read.schema(built.schema).option("basePath", path).parquet(path)
     return stored.select(*built.columns)
 
 
+def payout_settlement_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle every month, store the runs by month and return them.
+
+    A run is worked out from what landed in its month and the debts before it, so
+    repeating it replaces the month with the same payouts.
+    """
+    f = Feeds(spark, tables_dir)
+    return _stored_by_month(settlement.settlement_runs(f.revenue, f.penalties),
+                            report_location(spark, tables_dir, "settlement_runs"))
+
+
+def restated_daily_figures(spark: SparkSession, tables_dir: str, cutoff: str = "06:00") -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return settlement.restated_daily_figures(f.applications, f.revenue, f.penalties, cutoff)
+
+
 # ---------------------------------------------------------------- trends and rankings
 
 
@@ -433,6 +453,11 @@ def missing_feed_days(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
                                      first or days.shift_day(run_day, -7), last or run_day)
 
 
+def feed_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return effects.feed_reconciliation_daily({name: f.table(name) for name in effects.ACCOUNT_FEEDS})
+
+
 # ---------------------------------------------------------------- estimates
 
 
@@ -790,3 +815,12 @@ def fine_recidivism_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_share_shift_wow(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     return trends.channel_share_shift_wow(Feeds(spark, tables_dir).revenue, run_day)
+
+
+def approval_effect_weekly(spark: SparkSession, tables_dir: str, weeks: int = 4) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return effects.approval_effect_weekly(f.applications, f.content, weeks)
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return effects.revenue_change_drivers(Feeds(spark, tables_dir).revenue, run_day)

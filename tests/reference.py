@@ -1,7 +1,7 @@
 """Reference SQL of each query, bound to the default run day."""
 
 from pubshare.functions.days import bind_days, shift_day, trailing_days
-from pubshare.plans import accounts, estimates, jobs, ledger, quality, reports, trends
+from pubshare.plans import accounts, effects, estimates, jobs, ledger, quality, reports, settlement, trends
 from pubshare.streaming import jobs as stream_jobs
 
 D = jobs.RUN_DAY
@@ -88,6 +88,11 @@ def reference_sql() -> dict[str, str]:
         "stream_ingest_hourly_counts": stream_jobs.stream_ingest_hourly_counts_sql(),
         "ingest_daily_feed": bind(quality.ingest_daily_feed_sql()),
         "late_partition_rerun": bind(quality.late_rows_sql(jobs.default_built_at(D))),
+        "payout_settlement_runs": bind(settlement.PAYOUT_SETTLEMENT_RUNS_SQL),
+        "restated_daily_figures": bind(settlement.restated_daily_figures_sql()),
+        "feed_reconciliation_daily": bind(effects.feed_reconciliation_daily_sql()),
+        "approval_effect_weekly": bind(effects.APPROVAL_EFFECT_WEEKLY_SQL),
+        "revenue_change_drivers": bind(effects.REVENUE_CHANGE_DRIVERS_SQL, last_window=last_window),
         "publishing_backfill": " UNION ALL ".join(
             f"SELECT dt, * EXCLUDE (dt) FROM ({bind_days(reports.PUBLISHING_BUILD_SQL, d)})"
             for d in trailing_days(D, 7)),
