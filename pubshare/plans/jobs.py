@@ -783,6 +783,11 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, run_day: str = RU
     return models.violation_risk_scores(PipelineModel.load(path), f.applications, f.revenue, f.penalties, f.accounts, run_day)
 
 
+def earner_churn_model(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return models.earner_churn_risk(f.revenue, f.content, f.penalties, run_day)
+
+
 def revenue_forecast_next_week(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     f = Feeds(spark, tables_dir)
     return models.revenue_forecast_next_week(f.revenue, f.accounts, run_day)

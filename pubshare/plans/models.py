@@ -103,6 +103,76 @@ def violation_risk_scores(model: PipelineModel, applications: DataFrame, revenue
     return scored.select("user_id", vector_to_array("probability")[1].alias("risk"))
 
 
+# ---------------------------------------------------------------- accounts about to stop earning
+
+
+#: Days back in which an account must have earned to count as an earner, and days ahead without earnings that mean it stopped.
+EARNER_DAYS, STOPPED_DAYS = 28, 14
+#: Past reference days that a model learns from, in days before the run day.
+CHURN_REFERENCES = (14, 21, 28)
+CHURN_FEATURES = ["earning_days", "recent_days", "quiet_days", "log_earned", "log_papers", "log_fines"]
+
+
+def earner_signals(revenue: DataFrame, content: DataFrame, penalties: DataFrame, run_day: str) -> DataFrame:
+    """Earners of the run day (``back`` 0) and of each reference day (``back`` days earlier).
+
+    Features look ``EARNER_DAYS`` back from the reference day; ``stopped`` tells
+    whether nothing was earned in the ``STOPPED_DAYS`` after it.  The feeds are
+    brought down to account-days first, which are then copied to the few
+    reference days that see them.
+    """
+    window = days.day_range(days.shift_day(run_day, 1 - EARNER_DAYS - max(CHURN_REFERENCES)), run_day)
+
+    def per_day(df: DataFrame, **measures) -> DataFrame:
+        names = {"earned": "double", "papers": "long", "fines": "long"}
+        found = df.where(days.in_days(window)).groupBy("user_id", "dt").agg(*(c.alias(n) for n, c in measures.items()))
+        return found.select("user_id", "dt", *((F.col(n) if n in measures else F.lit(None)).cast(t).alias(n) for n, t in names.items()))
+
+    stacked = per_day(revenue, earned=F.sum(F.when(F.col("amount") > 0, F.col("amount")))) \
+        .unionByName(per_day(content, papers=F.sum("published_paper_num"))) \
+        .unionByName(per_day(penalties.select("penalty_id", "user_id", "dt").distinct(), fines=F.count("*")))
+    ago = F.datediff(F.lit(days.to_date(run_day)), F.to_date("dt", days.DAY_FORMAT))
+    # Days between the reference day and the row's day; negative for days after it.
+    seen = stacked.withColumn("ago", ago).select("*", F.explode(F.filter(
+        F.array(*map(F.lit, (0, *CHURN_REFERENCES))),
+        lambda back: (F.col("ago") - back).between(-STOPPED_DAYS, EARNER_DAYS - 1))).alias("back")) \
+        .withColumn("age", F.col("ago") - F.col("back"))
+    past, earning = F.col("age") >= 0, F.col("earned") > 0
+
+    def log_sum(name: str) -> F.Column:
+        return F.log1p(F.coalesce(F.sum(F.when(past, F.col(name))), F.lit(0)).cast("double"))
+
+    return seen.groupBy("user_id", "back").agg(
+        F.count_if(past & earning).cast("double").alias("earning_days"),
+        F.count_if(past & earning & (F.col("age") < 7)).cast("double").alias("recent_days"),
+        F.min(F.when(past & earning, F.col("age"))).cast("double").alias("quiet_days"),
+        log_sum("earned").alias("log_earned"), log_sum("papers").alias("log_papers"), log_sum("fines").alias("log_fines"),
+        (F.count_if(~past & earning) == 0).cast("double").alias("stopped"), F.max("ago").alias("oldest")).where("earning_days > 0")
+
+
+def earner_churn_risk(revenue: DataFrame, content: DataFrame, penalties: DataFrame, run_day: str) -> DataFrame:
+    """For each current earner, the risk in [0, 1] that it stops earning within two weeks.
+
+    A logistic regression learns from reference days far enough back that their
+    outcome was known on the run day; it reads nothing dated later.  Reference days
+    whose features would reach beyond the data are left out, except the latest.  Where
+    the past shows only one outcome, risk falls with the days on which the account earned.
+    """
+    ensure_checkpoint_dir(revenue.sparkSession)
+    signals = earner_signals(revenue, content, penalties, run_day).checkpoint(eager=True)
+    oldest = signals.agg(F.max("oldest")).first()[0] or 0
+    whole = [back for back in CHURN_REFERENCES if back == min(CHURN_REFERENCES) or back + EARNER_DAYS - 1 <= oldest]
+    known = signals.where(F.col("back").isin(whole))
+    risk = 1 - F.col("earning_days") / EARNER_DAYS
+    if known.select("stopped").distinct().count() == 2:
+        features = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(known)
+        fitted = LogisticRegression(labelCol="stopped", maxIter=50, regParam=0.001).fit(features)
+        weighed = (F.lit(float(w)) * F.col(name) for w, name in zip(fitted.coefficients, CHURN_FEATURES, strict=True))
+        risk = 1 / (1 + F.exp(-reduce(lambda a, b: a + b, weighed, F.lit(float(fitted.intercept)))))
+    # Sums of doubles vary in their last digits with the order in which tasks end.
+    return signals.where("back = 0").select("user_id", F.round(risk, 6).alias("risk"))
+
+
 # ---------------------------------------------------------------- forecast
 
 

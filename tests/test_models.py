@@ -1,6 +1,7 @@
 """Learned reports: held-out quality on the sample tables."""
 
 import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
@@ -34,6 +35,34 @@ def test_violation_risk_model_runs_after_an_export(spark):
     assert jobs.violation_risk_model(spark, folder).count() > 0
 
 
+@pytest.mark.parametrize(("scale", "day"), [("sf0.01", "20240211"), ("sf0.1", "20240301"), ("sf0.1", "20240317"), ("odd", "20240220")])
+def test_churn_risk_tells_who_stops(spark, scale, day):
+    folder = data_dir(scale)
+    f = jobs.Feeds(spark, folder)
+    risks = jobs.earner_churn_model(spark, folder, run_day=day).toPandas().set_index("user_id")["risk"]
+
+    def earning(first, last):
+        window = days.day_range(days.shift_day(day, first), days.shift_day(day, last))
+        return {r[0] for r in f.revenue.where(days.in_days(window) & (F.col("amount") > 0)).select("user_id").distinct().collect()}
+
+    assert set(risks.index) == earning(-27, 0) and len(risks) == risks.index.nunique() and risks.between(0, 1).all()
+    later = earning(1, 14)
+    stops = ~risks.index.isin(list(later))
+    assert stops.sum() >= 20
+    ranks = risks.rank()
+    auc = (ranks[stops].sum() - stops.sum() * (stops.sum() + 1) / 2) / (stops.sum() * (~stops).sum())
+    assert auc >= 0.78
+
+
+def test_later_rows_never_change_churn_risk(spark):
+    f, day = jobs.Feeds(spark, data_dir("sf0.01")), "20240122"
+    until = [df.where(F.col("dt") <= day) for df in (f.revenue, f.content, f.penalties)]
+    whole = models.earner_churn_risk(f.revenue, f.content, f.penalties, day)
+    assert sorted(models.earner_churn_risk(*until, day).collect()) == sorted(whole.collect())
+    assert models.earner_churn_risk(*until, "20240101").count() > 0
+    assert models.earner_churn_risk(*(df.limit(0) for df in until), day).count() == 0
+
+
 def test_forecast_beats_zero_and_last_week(spark):
     folder = data_dir("sf0.1")
     f = jobs.Feeds(spark, folder)
