@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pubshare.functions import days
 from pubshare.functions import measures as M
@@ -237,14 +238,14 @@ CROSS JOIN (
 
 
 def day_fan_out(spark, run_days: list[str], window) -> DataFrame:
-    """(dt, run_day, n) for every input day each run day reads.
+    """(dt, run_day, n, place) for every input day each run day reads.
 
-    ``window(run_day)`` lists the input days of a run day and ``n`` is the
-    run day's day of month.  The table has at most (window length) x
-    (run days) rows, so it is broadcast.
+    ``window(run_day)`` lists the input days of a run day, ``n`` is the run
+    day's day of month and ``place`` counts the window's days from 0.  The table
+    has at most (window length) x (run days) rows, so it is broadcast.
     """
-    rows = [(d, r, days.day_of_month(r)) for r in run_days for d in window(r)]
-    return F.broadcast(spark.createDataFrame(rows, "dt string, run_day string, n int"))
+    rows = [(d, r, days.day_of_month(r), k) for r in run_days for k, d in enumerate(window(r))]
+    return F.broadcast(spark.createDataFrame(rows, "dt string, run_day string, n int, place int"))
 
 
 COVERAGE_MEASURES = ["pv", *[f"{g}_pv" for g in M.GRADES], "paper_num",
@@ -254,9 +255,11 @@ COVERAGE_MEASURES = ["pv", *[f"{g}_pv" for g in M.GRADES], "paper_num",
 def coverage_for_days(content: DataFrame, run_days: list[str]) -> DataFrame:
     """Month-to-date cohort averages for several run days in one pass.
 
-    Rows are rolled up to account-day grain once, then fanned out to every
-    run day whose month-to-date window holds their day, and aggregated per
-    (run day, cohort).  Returns the stored columns plus ``dt`` (the run day).
+    Rows are rolled up to account-day grain and then to one row per day and
+    cohort; only these few rows are copied to the run days whose month-to-date
+    window holds them.  An account counts on its first day of the month in a
+    cohort, so the distinct accounts up to a run day are a sum over days.
+    Returns the stored columns plus ``dt`` (the run day).
     """
     run_days = sorted({days.validate_day(d) for d in run_days})
     inputs = sorted({d for r in run_days for d in days.month_to_date(r)})
@@ -269,13 +272,18 @@ def coverage_for_days(content: DataFrame, run_days: list[str]) -> DataFrame:
         *[M.bucket_sum("published_paper_num", M.grade_is(g)).alias(f"{g}_paper_num")
           for g in M.GRADES],
     )
+    of_month = Window.partitionBy("cohort", days.month_of(), "user_id").orderBy("dt")
+    cohort = rolled.withColumn("cohort", F.coalesce(F.col("audit_status"), F.lit(M.HEAD_COHORT))) \
+        .withColumn("nth", F.row_number().over(of_month))
+    by_day = cohort.groupBy("dt", "cohort").agg(
+        F.count(F.when(F.col("nth") == 1, F.col("user_id"))).alias("new_users"),
+        F.count(F.when(M.is_active(), F.col("user_id"))).alias("active"),
+        *[F.sum(m).alias(m) for m in COVERAGE_MEASURES],
+    )
     fan = day_fan_out(content.sparkSession, run_days, days.month_to_date)
-    cohort = rolled.join(fan, "dt").withColumn(
-        "cohort", F.coalesce(F.col("audit_status"), F.lit(M.HEAD_COHORT)))
     per_day = F.col("n").cast("double")
-    out = cohort.groupBy("run_day", "n", "cohort").agg(
-        F.count_distinct("user_id").alias("total_user_num"),
-        F.count(F.when(M.is_active(), F.col("user_id"))).alias("_active"),
+    out = by_day.join(fan, "dt").groupBy("run_day", "n", "cohort").agg(
+        F.sum("new_users").alias("total_user_num"), F.sum("active").alias("_active"),
         *[F.sum(m).alias(f"_{m}") for m in COVERAGE_MEASURES],
     )
     return out.select(
@@ -469,10 +477,11 @@ def publishing_for_days(accounts: DataFrame, eligible: DataFrame, run_days: list
     """Weekly publishing rows for several run days in one pass.
 
     Each input is reduced to one row per (account, day) with per-segment
-    article sums and membership flags, fanned out to the run days whose
-    window holds the day, and reduced to one row per (run day, account);
-    the segment averages are then plain sums and counts over accounts.
-    Every run day gets exactly one row.
+    article sums and membership flags, and then to one row per day; only these
+    are copied to the run days whose window holds them.  In a window an account
+    counts on its first day in a segment, so each day keeps, for every place it
+    may have in a window, how many accounts were not in the segment on the
+    days before it.  Every run day gets exactly one row.
     """
     run_days = sorted({days.validate_day(d) for d in run_days})
 
@@ -481,7 +490,7 @@ def publishing_for_days(accounts: DataFrame, eligible: DataFrame, run_days: list
 
     inputs = sorted({d for r in run_days for d in window(r)})
     spark = accounts.sparkSession
-    fan = day_fan_out(spark, run_days, window).drop("n")
+    fan = day_fan_out(spark, run_days, window)
     p = F.col("published_paper_num")
     self_reg = F.coalesce(M.is_self_registered(), F.lit(False))
     self_head = self_reg & F.coalesce(M.is_head(), F.lit(False))
@@ -493,18 +502,19 @@ def publishing_for_days(accounts: DataFrame, eligible: DataFrame, run_days: list
         return F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
     def per_run_day(df: DataFrame, segments: dict) -> DataFrame:
-        day_aggs = [F.sum(p).alias("all_p")]
-        for seg, cond in segments.items():
-            day_aggs += [F.sum(F.when(cond, p)).alias(f"{seg}_p"), member(cond).alias(f"{seg}_m")]
-        per_day = scan_days(df, inputs).groupBy("user_id", "dt").agg(*day_aggs)
-        acct_aggs = [F.sum("all_p").alias("all_p")]
-        for seg in segments:
-            acct_aggs += [F.sum(f"{seg}_p").alias(f"{seg}_p"), F.max(f"{seg}_m").alias(f"{seg}_m")]
-        per_acct = per_day.join(fan, "dt").groupBy("run_day", "user_id").agg(*acct_aggs)
-        run_aggs = [F.sum("all_p").alias("all_sum"), F.count(F.lit(1)).alias("all_n")]
-        for seg in segments:
-            run_aggs += [F.sum(f"{seg}_p").alias(f"{seg}_sum"), F.sum(f"{seg}_m").alias(f"{seg}_n")]
-        return per_acct.groupBy("run_day").agg(*run_aggs)
+        segments = {"all": F.lit(True), **segments}
+        per_account = scan_days(df, inputs).groupBy("user_id", "dt").agg(*(c for seg, cond in segments.items() for c in (
+            F.sum(F.when(cond, p)).alias(f"{seg}_p"), member(cond).alias(f"{seg}_m"))))
+        before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        dated = per_account.withColumn("day", F.to_date("dt", days.DAY_FORMAT))
+        away = dated.withColumns({f"{seg}_away": F.coalesce(F.datediff("day", F.last(
+            F.when(F.col(f"{seg}_m") == 1, F.col("day")), ignorenulls=True).over(before)), F.lit(days_back + 1)) for seg in segments})
+        per_day = away.groupBy("dt").agg(*(c for seg in segments for c in (
+            F.sum(f"{seg}_p").alias(f"{seg}_p"),
+            F.array(*(F.count_if((F.col(f"{seg}_m") == 1) & (F.col(f"{seg}_away") > place))
+                      for place in range(days_back + 1))).alias(f"{seg}_new"))))
+        return per_day.join(fan, "dt").groupBy("run_day").agg(*(c for seg in segments for c in (
+            F.sum(f"{seg}_p").alias(f"{seg}_sum"), F.sum(F.col(f"{seg}_new")[F.col("place")]).alias(f"{seg}_n"))))
 
     a = per_run_day(accounts, {"self": self_reg, "head": self_head, "non": no_status})
     e = per_run_day(eligible, {"pass": approved, "drop": removed})
