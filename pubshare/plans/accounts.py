@@ -14,6 +14,7 @@ from pubshare.functions import days
 from pubshare.functions import measures as M
 from pubshare.operators.graph import connected_components
 from pubshare.operators.history import as_of, changes, longest_streaks, runs_of_equal
+from pubshare.operators.ranges import distinct_in_ranges, returns
 from pubshare.plans.ledger import distinct_lines, money_sum, valid_dt_sql, zero
 from pubshare.plans.trends import account_day_amounts, level_on
 from pubshare.sources.feeds import valid_rows
@@ -201,6 +202,27 @@ def account_name_variants(revenue: DataFrame) -> DataFrame:
     return out.select("user_id", "raw_names", "normal_names", "normal_name")
 
 
+def active_account_days(accounts: DataFrame) -> DataFrame:
+    """``dt, user_id, approved``: each account once on each valid day it was active."""
+    return valid_rows(accounts).where(M.is_active()).groupBy("dt", "user_id").agg(
+        F.max(F.coalesce(M.status_is(M.APPROVED), F.lit(False))).alias("approved"))
+
+
+def active_accounts_in_ranges(active_days: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct active, and active approved, accounts of each range of days."""
+    groups = {"active_accounts": F.lit(True), "approved_active_accounts": F.col("approved")}
+    return distinct_in_ranges(returns(active_days, "user_id", groups), ranges, list(groups))
+
+
+ACTIVE_ACCOUNTS_BY_RANGE_SQL = """
+WITH a AS (SELECT *, CAST(strptime(dt, '%Y%m%d') AS DATE) AS d FROM account_daily WHERE """ + VALID + """),
+r AS (SELECT DISTINCT unnest([d, d - 7, date_trunc('month', d)]) AS f, d AS t FROM a)
+SELECT strftime(f, '%Y%m%d') AS from_dt, strftime(t, '%Y%m%d') AS to_dt, COUNT(DISTINCT user_id) AS active_accounts,
+       COUNT(DISTINCT CASE WHEN audit_status = '3' THEN user_id END) AS approved_active_accounts
+FROM r LEFT JOIN a ON a.d BETWEEN r.f AND r.t AND user_active_state = 'yes' GROUP BY f, t
+"""
+
+
 def audit_time_to_approval(applications: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month of first application: applicants, how many reached approved
     status, the approval rate, and the mean and longest wait in days.

@@ -35,6 +35,7 @@ RUN_DAY = "20240122"
 
 COVERAGE_TABLE = "coverage_report"
 PUBLISHING_TABLE = "publishing_report"
+ACTIVE_TABLE = "active_accounts"
 
 
 def installation_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -115,6 +116,7 @@ def weekly_traffic(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
 REPORT_INPUTS = {
     COVERAGE_TABLE: (days.month_to_date, ("content_daily",)),
     PUBLISHING_TABLE: (lambda day: days.trailing_days(day, 7), ("account_daily", "eligible_daily")),
+    ACTIVE_TABLE: (lambda day: [day], ("account_daily",)),
 }
 
 
@@ -526,6 +528,35 @@ def coverage_backfill(spark: SparkSession, tables_dir: str, run_day: str = RUN_D
     return stored.select("dt", *[f.name for f in schemas.COVERAGE_REPORT.fields])
 
 
+def report_windows(day_keys: list[str]) -> list[tuple[str, str]]:
+    """The windows that the reports of each day use: the day, its week and its month to date."""
+    return sorted({(first, d) for d in day_keys for first in (d, days.shift_day(d, -7), days.month_start(d))})
+
+
+def active_accounts_by_range(spark: SparkSession, tables_dir: str,
+                             ranges: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Exact number of distinct active accounts in any ranges of days (default: every report window).
+
+    Which accounts were active is stored day by day; only days with newly landed
+    rows are read from the feed again, and all ranges are answered from the stored days.
+    """
+    accounts = Feeds(spark, tables_dir).accounts
+    landed = {(r["feed"], r["dt"]): r["landed"]
+              for r in quality.latest_landing({"account_daily": accounts}, "99991231").collect()}
+    found = sorted(day for _, day in landed)
+    loc, name = report_location(spark, tables_dir, ACTIVE_TABLE), _table_name(spark, tables_dir, ACTIVE_TABLE)
+    tables.declare_report_table(spark, name, schemas.ACTIVE_ACCOUNTS, loc)
+    todo = days_to_build(spark, tables_dir, ACTIVE_TABLE, loc, schemas.ACTIVE_ACCOUNTS, found, landed)
+    if todo:
+        built = account_plans.active_account_days(accounts.where(days.in_days(todo)))
+        tables.replace_days(spark, name, loc, built, schemas.ACTIVE_ACCOUNTS, todo)
+        tables.record_builds(spark, build_log(spark, tables_dir), ACTIVE_TABLE, read_marks(landed, ACTIVE_TABLE, todo))
+    asked = [(days.validate_day(a), days.validate_day(b)) for a, b in (report_windows(found) if ranges is None else ranges)]
+    stored = tables.read_report(spark, loc, schemas.ACTIVE_ACCOUNTS).where(
+        F.col("dt").between(min((a for a, _ in asked), default=""), max((b for _, b in asked), default="")))
+    return account_plans.active_accounts_in_ranges(stored, spark.createDataFrame(asked, "from_dt string, to_dt string"))
+
+
 # ---------------------------------------------------------------- run, export, ad hoc SQL
 
 
@@ -769,6 +800,13 @@ def stream_account_day_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         _stream_folder(spark, tables_dir, "account_day_upsert"))
 
 
+def stream_overdue_feed_alarms(spark: SparkSession, tables_dir: str, start: str = "20240101",
+                               cutoff: str = "06:00") -> DataFrame:
+    return stream_jobs.stream_overdue_feed_alarms(
+        {name: _stream(spark, tables_dir, name) for name in schemas.FEEDS},
+        _stream_folder(spark, tables_dir, f"overdue_feeds_{start}_{cutoff.replace(':', '')}"), start, cutoff)
+
+
 # ---------------------------------------------------------------- learned reports
 
 

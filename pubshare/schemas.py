@@ -147,3 +147,11 @@ PUBLISHING_REPORT = T.StructType(
         _commented("average_non_qualified_paper_num", T.FloatType(), "articles per account not eligible"),
     ]
 )
+
+#: Accounts active on a day, one partition per day (without ``dt``).
+ACTIVE_ACCOUNTS = T.StructType(
+    [
+        _commented("user_id", T.LongType(), "account with an active record that day"),
+        _commented("approved", T.BooleanType(), "whether such a record shows it approved"),
+    ]
+)

@@ -10,7 +10,9 @@ the checkpoint and never counts a row twice.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,6 +234,71 @@ def stream_ingest_hourly_counts(streams: dict[str, DataFrame], folder: str) -> D
     return read_days(next(iter(streams.values())).sparkSession, sink, HOURLY)
 
 
+# ---------------------------------------------------------------- overdue feeds
+
+
+OVERDUE = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("dt", T.StringType()),
+    T.StructField("due_ts", T.TimestampNTZType()), T.StructField("landed_ts", T.TimestampNTZType()),
+])
+
+
+def overdue_days(landed: DataFrame, feeds: list[str], start: str, cutoff: str) -> DataFrame:
+    """The feeds' days from ``start`` on of which nothing had landed by ``cutoff`` the day after.
+
+    ``landed`` has ``feed, dt, first_ts, last_ts``; its latest time is the clock
+    that says which days are due.
+    """
+    at = _dt.time.fromisoformat(cutoff)
+    due = F.to_timestamp_ntz(F.date_add("day", 1)) + F.make_dt_interval(hours=F.lit(at.hour), mins=F.lit(at.minute), secs=F.lit(at.second))
+    clock = landed.agg(F.max("last_ts").alias("clock")).where(F.to_date("clock") >= F.lit(day_keys.to_date(start)))
+    expected = clock.select("clock", F.explode(F.sequence(F.lit(day_keys.to_date(start)), F.to_date("clock"))).alias("day")) \
+        .select("clock", F.date_format("day", day_keys.DAY_FORMAT).alias("dt"), due.alias("due_ts"),
+                F.explode(F.array(*map(F.lit, feeds))).alias("feed")).where(F.col("due_ts") <= F.col("clock"))
+    return expected.join(landed, ["feed", "dt"], "left").where("first_ts IS NULL OR first_ts >= due_ts") \
+        .select("feed", "dt", "due_ts", F.col("first_ts").alias("landed_ts"))
+
+
+def stream_overdue_feed_alarms(streams: dict[str, DataFrame], folder: str, start: str, cutoff: str = "06:00") -> DataFrame:
+    """Raise an alarm for each day that a feed has not delivered in time.
+
+    The state is one row per feed and day, with its first and last landing time.
+    Rows of any feed move the clock, so a feed that has stopped altogether raises
+    alarms too.  New alarms go to the ``alarms`` folder, each once; the result also
+    tells when an overdue day arrived after all, and leaves out a day whose rows,
+    read late, had landed in time.
+    """
+    stacked = reduce(DataFrame.unionByName, (df.select(F.lit(name).alias("feed"), "dt", "ingest_ts") for name, df in streams.items()))
+    landed = stacked.groupBy("feed", "dt").agg(F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts"))
+    sink, alarms = os.path.join(folder, "overdue"), os.path.join(folder, "alarms")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overdue = overdue_days(batch, sorted(streams), start, cutoff).persist()
+        told = read_batches(batch.sparkSession, alarms, OVERDUE).where(F.col("batch") < batch_id)
+        new = overdue.join(told, ["feed", "dt"], "left_anti")
+        if not new.isEmpty():
+            write_batch(new, alarms, batch_id)
+        overdue.write.mode("overwrite").parquet(sink)
+        overdue.unpersist()
+
+    q = (landed.writeStream.outputMode("complete").foreachBatch(write)
+         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+         .trigger(availableNow=True).start())
+    run_until_caught_up(q)
+    return read_days(next(iter(streams.values())).sparkSession, sink, OVERDUE)
+
+
+def stream_overdue_feed_alarms_sql() -> str:
+    """Overdue days from 2024-01-01 on with a cutoff at 06:00."""
+    rows = " UNION ALL ".join(f"SELECT '{n}' AS feed, dt, ingest_ts FROM {n}" for n in schemas.FEEDS)
+    feeds = ", ".join(f"('{n}')" for n in schemas.FEEDS)
+    return (f"WITH r AS ({rows}), g AS (SELECT feed, d, d + INTERVAL 30 HOUR AS due_ts FROM (VALUES {feeds}) f(feed), "
+            "(SELECT unnest(generate_series(TIMESTAMP '2024-01-01', (SELECT MAX(ingest_ts) FROM r), INTERVAL 1 DAY)) AS d)) "
+            "SELECT g.feed, strftime(d, '%Y%m%d') AS dt, due_ts, MIN(ingest_ts) AS landed_ts FROM g "
+            "LEFT JOIN r ON r.feed = g.feed AND r.dt = strftime(d, '%Y%m%d') WHERE due_ts <= (SELECT MAX(ingest_ts) FROM r) "
+            "GROUP BY g.feed, d, due_ts HAVING COUNT(CASE WHEN ingest_ts < due_ts THEN 1 END) = 0")
+
+
 # ---------------------------------------------------------------- account-day upsert and top earners
 
 

@@ -88,6 +88,8 @@ def reference_sql() -> dict[str, str]:
         "stream_ingest_hourly_counts": stream_jobs.stream_ingest_hourly_counts_sql(),
         "ingest_daily_feed": bind(quality.ingest_daily_feed_sql()),
         "late_partition_rerun": bind(quality.late_rows_sql(jobs.default_built_at(D))),
+        "active_accounts_by_range": bind(accounts.ACTIVE_ACCOUNTS_BY_RANGE_SQL),
+        "stream_overdue_feed_alarms": stream_jobs.stream_overdue_feed_alarms_sql(),
         "payout_settlement_runs": bind(settlement.PAYOUT_SETTLEMENT_RUNS_SQL),
         "restated_daily_figures": bind(settlement.restated_daily_figures_sql()),
         "feed_reconciliation_daily": bind(effects.feed_reconciliation_daily_sql()),

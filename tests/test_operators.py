@@ -6,6 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pubshare.functions import days
+from pubshare.operators import ranges
 from pubshare.operators.combine import compare_snapshots, top_n_per_group
 from pubshare.operators.graph import connected_components
 from pubshare.operators.history import as_of, changes, longest_streaks, runs_of_equal
@@ -142,3 +144,16 @@ def test_tiny_sampling_rates(spark):
     revenue = spark.createDataFrame([], "record_id long, dt string, amount decimal(18,2)")
     with pytest.raises(ValueError):
         sampled_revenue_estimate(revenue, 1e-20)
+
+
+def test_distinct_counts_over_ranges_match_brute_force(spark):
+    draw = random.Random(2)
+    day_keys = days.day_range("20240227", "20240312")
+    rows = sorted({(draw.randint(1, 40), draw.choice(day_keys)) for _ in range(150)})
+    odd = {row: draw.random() < 0.5 for row in rows}
+    presence = spark.createDataFrame([(*row, is_odd) for row, is_odd in odd.items()], "who long, dt string, odd boolean")
+    asked = [(a, b) for a in day_keys for b in day_keys if a <= b] + [("20230101", "20230102")]
+    returned = ranges.returns(presence, "who", {"all": F.lit(True), "some": F.col("odd")})
+    got = ranges.distinct_in_ranges(returned, spark.createDataFrame(asked + asked[:3], "from_dt string, to_dt string"), ["all", "some"])
+    assert sorted(map(tuple, got.collect())) == sorted(
+        (a, b, len({w for w, d in rows if a <= d <= b}), len({w for (w, d), o in odd.items() if o and a <= d <= b})) for a, b in asked)

@@ -1,6 +1,7 @@
 """Stream jobs fed file by file: restarts resume without counting twice and
 the final tables equal the batch versions."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -98,3 +99,31 @@ def test_copy_horizon_gives_the_same_lines(spark, tmp_path, job):
         bounded = getattr(stream_jobs, job)(_stream(spark, "revenue_daily", landing), str(tmp_path / "bounded"),
                                             copy_horizon="1 day")
     assert sorted(map(tuple, exact.collect()), key=str) == sorted(map(tuple, bounded.collect()), key=str)
+
+
+def test_overdue_feeds_raise_each_alarm_once(spark, tmp_path):
+    """Two feeds; the fines stop after their first day (rows made up for the test)."""
+    folder = str(tmp_path / "job")
+
+    def rows(feed, *landed):
+        name = "penalty_daily" if feed == "fines" else "application_daily"
+        made = [{"dt": day, "ingest_ts": dt.datetime.fromisoformat(ts)} for day, ts in landed]
+        if made:
+            full = [tuple(m.get(f.name) for f in schemas.FEEDS[name].fields) for m in made]
+            _write_piece(spark.createDataFrame(full, schemas.FEEDS[name]), str(tmp_path / feed), len(os.listdir(tmp_path / feed)))
+        return _stream(spark, name, str(tmp_path / feed))
+
+    def run(fines=(), audits=()):
+        streams = {"fines": rows("fines", *fines), "audits": rows("audits", *audits)}
+        out = stream_jobs.stream_overdue_feed_alarms(streams, folder, "20240101")
+        return sorted((r["feed"], r["dt"], r["landed_ts"] and str(r["landed_ts"])) for r in out.collect())
+
+    for feed in ("fines", "audits"):
+        os.mkdir(tmp_path / feed)
+    assert run([("20240101", "2024-01-02 05:59:59")], [("20240101", "2024-01-02 05:00"), ("bad", "2024-01-02 05:30")]) == []
+    assert run(audits=[("20240102", "2024-01-03 06:00")]) == [("audits", "20240102", "2024-01-03 06:00:00"), ("fines", "20240102", None)]
+    assert run(fines=[("20240102", "2024-01-03 09:00")]) == [
+        ("audits", "20240102", "2024-01-03 06:00:00"), ("fines", "20240102", "2024-01-03 09:00:00")]
+    assert run(audits=[("20240102", "2024-01-03 03:00")]) == [("fines", "20240102", "2024-01-03 09:00:00")]
+    told = stream_feeds.read_batches(spark, os.path.join(folder, "alarms"), stream_jobs.OVERDUE).collect()
+    assert sorted((r["feed"], r["dt"]) for r in told) == [("audits", "20240102"), ("fines", "20240102")]

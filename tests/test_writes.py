@@ -1,6 +1,7 @@
 """Stored reports: reruns, other partitions, empty results, backfill resume,
 landing and the tab-separated export."""
 
+import glob
 import os
 
 import pytest
@@ -217,3 +218,16 @@ def test_exported_query_honours_the_calendar(spark):
     text = "SELECT work_day('20240101'), work_day('20240102'), work_day('20240106'), work_day('2024'), 'NULL'"
     assert jobs.export_query_tsv(spark, data_dir("sf0.001"), text).first()["line"] == '0\t1\t0\tNULL\t"NULL"'
     assert jobs.export_query_tsv(spark, data_dir("sf0.001")).count() == jobs.Feeds(spark, data_dir("sf0.001")).penalties.count()
+
+
+def test_active_accounts_follow_late_rows_of_a_day(spark, tmp_path):
+    folder = str(tmp_path / "feeds")
+    whole = spark.read.parquet(os.path.join(data_dir("sf0.001"), "account_daily.parquet"))
+    asked, loc = [("20240105", "20240120"), ("20240110", "20240110")], jobs.report_location(spark, folder, jobs.ACTIVE_TABLE)
+    for rows in (whole.where("ingest_ts < TIMESTAMP_NTZ '2024-01-11 12:00'"), whole.where("dt <> '20240115'"), whole):
+        rows.write.mode("overwrite").parquet(os.path.join(folder, "account_daily.parquet"))
+        before = {f: os.path.getmtime(f) for f in glob.glob(f"{loc}/dt=20240105/*.parquet")}
+        got = {tuple(r)[:2]: r["active_accounts"] for r in jobs.active_accounts_by_range(spark, folder, asked).collect()}
+        active = rows.where("user_active_state = 'yes'")
+        assert got == {(a, b): active.where(F.col("dt").between(a, b)).select("user_id").distinct().count() for a, b in asked}
+    assert before and before == {f: os.path.getmtime(f) for f in glob.glob(f"{loc}/dt=20240105/*.parquet")}
