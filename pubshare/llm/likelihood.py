@@ -48,6 +48,8 @@ CLASSES = BASE ** 3
 FREQUENT = 1 << 20
 #: Words in a training step, and its learning rate.
 STEP_WORDS, RATE = 8192, 0.1
+#: Bound of the scores that enter a softmax.
+LARGEST = 60
 #: Models averaged by one task, and rows of weights that travel together.
 AVERAGED, PIECE = 64, 4096
 
@@ -135,32 +137,35 @@ class WindowModel:
         hidden = np.tanh(sum(p["around"][k][a] for k, a in enumerate(around)) + p["lean"])
         upto1 = ids // BASE
         upto0 = upto1 // BASE
-        rows, total, errors = np.arange(len(ids)), 0.0, []
+        rows, total, errors, ones = np.arange(len(ids)), 0.0, [], np.ones(BASE, np.float32)
         for k, (before, target) in enumerate(((None, upto0), (upto0, upto1 % BASE), (upto1, ids % BASE))):
             scores = hidden @ p[f"digit{k}"][:-1] + p[f"digit{k}"][-1]
             if k:
                 scores += p[f"after{k - 1}"][before]
-            scores -= scores.max(1, keepdims=True)
+            # Within these bounds no exponential overflows.
+            np.clip(scores, -LARGEST, LARGEST, out=scores)
             chosen = scores[rows, target]
             np.exp(scores, out=scores)
-            sums = scores.sum(1, keepdims=True)
-            total = total + chosen - np.log(sums[:, 0])
+            sums = scores @ ones
+            total = total + chosen - np.log(sums)
             errors.append((scores, sums, before, target))
         return total, hidden, errors
 
     def learn(self, ids: np.ndarray, around: np.ndarray, memory: dict[str, np.ndarray]) -> None:
         """One step of gradient ascent on the mean log-probability of ``ids``."""
-        p, n = self.parts, len(ids)
+        p, n, rows = self.parts, len(ids), np.arange(len(ids))
         _, hidden, errors = self.predict(ids, around)
         slopes, back = {}, np.zeros_like(hidden)
         for k, (scores, sums, before, target) in enumerate(errors):
-            error = scores / -sums
-            error[np.arange(n), target] += 1
+            error = np.multiply(scores, (-1 / sums)[:, None], out=scores)
+            error[rows, target] += 1
             slopes[f"digit{k}"] = np.concatenate([hidden.T @ error, error.sum(0, keepdims=True)])
             back += error @ p[f"digit{k}"][:-1].T
-            if k:
+            if k == 1:
+                slopes["after0"] = (before == np.arange(BASE)[:, None]).astype(np.float32) @ error
+            elif k == 2:
                 order, some, first = grouped(before)
-                self.move(p[f"after{k - 1}"], np.add.reduceat(error[order], first, axis=0) / n, memory[f"after{k - 1}"], some)
+                self.move(p["after1"], np.add.reduceat(error[order], first, axis=0) / n, memory["after1"], some)
         back *= 1 - hidden * hidden
         slopes["lean"] = back.sum(0)
         for name, slope in slopes.items():
@@ -171,8 +176,8 @@ class WindowModel:
 
     @staticmethod
     def move(part: np.ndarray, slope: np.ndarray, memory: np.ndarray, where) -> None:
-        memory[where] += slope * slope
-        part[where] += RATE * slope / np.sqrt(memory[where] + 1e-10)
+        memory[where] = total = memory[where] + slope * slope
+        part[where] += RATE * slope / np.sqrt(total + np.float32(1e-10))
 
 
 def trained_weights(documents: DataFrame) -> np.ndarray:
