@@ -10,13 +10,16 @@ Groups are large, so the few sequences that each of them leaves part-filled
 don't count; nothing needs to see the whole corpus at once.
 
 Defined cases: a NULL or empty text is a piece that holds the end mark alone;
-repeated rows are packed as often as they occur.
+repeated rows are packed as often as they occur; texts of any length are encoded
+whole; pieces of equal length are taken in order of document and piece; an empty
+table gives no pieces; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +38,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Documents packed together in one group.
 GROUP_DOCUMENTS = 50_000
+#: White space as that pattern sees it, so long that matching it could overflow the matcher's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,6 +64,24 @@ def byte_level_encoder(vocabulary_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length.
+
+    White space before a word is merged by itself, but for its last character,
+    which may belong to the word.  Very long runs are therefore taken out of the
+    text and merged apart, with the same ids.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoder.special_tokens_set), end):
+            end -= 1
+        ids += encoder.encode(text[at:run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
 def cut(length: int, most: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
     """Start and length of each piece of a document; only the first may be shorter."""
     first = (length - 1) % most + 1
@@ -127,7 +150,7 @@ def token_pieces(documents: DataFrame, vocabulary_json: str, doc_id: str = "doc_
         for batch in blocks(batches):
             rows, ids = [], []
             for key, whole in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                tokens = np.array([*encoder.encode(whole or "", allowed_special="all"), END_ID], "<u4")
+                tokens = np.array([*token_ids(encoder, whole or ""), END_ID], "<u4")
                 for k, (at, n) in enumerate(cut(len(tokens), most)):
                     part = tokens[at:at + n]
                     rows.append((key, k, at, n, zlib.crc32(part.tobytes())))
