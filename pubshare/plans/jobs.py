@@ -313,6 +313,10 @@ def restated_daily_figures(spark: SparkSession, tables_dir: str, cutoff: str = "
     return settlement.restated_daily_figures(f.applications, f.revenue, f.penalties, cutoff)
 
 
+def late_revenue_projection(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    return settlement.late_revenue_projection(Feeds(spark, tables_dir).revenue, run_day)
+
+
 # ---------------------------------------------------------------- trends and rankings
 
 

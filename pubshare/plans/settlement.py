@@ -90,6 +90,12 @@ FLAGS = {"d_apply_num": "if_apply", "d_to_check": "if_noaudit", "d_apply_pass":
 FIGURES = [*FLAGS, "total_d_profit", "d_profit_num", "penalty_num", "total_d_penalty", "net_d_profit"]
 
 
+def landed_by(cutoff: str, day: Column) -> Column:
+    """``cutoff`` on ``day``, as the moment before which a row must have landed."""
+    at = _dt.time.fromisoformat(cutoff)
+    return F.to_timestamp_ntz(day) + F.make_dt_interval(hours=F.lit(at.hour), mins=F.lit(at.minute), secs=F.lit(at.second))
+
+
 def restated_daily_figures(applications: DataFrame, revenue: DataFrame, penalties: DataFrame,
                            cutoff: str = "06:00") -> DataFrame:
     """Each figure of the daily audit funnel as first reported and as it stands now.
@@ -98,9 +104,7 @@ def restated_daily_figures(applications: DataFrame, revenue: DataFrame, penaltie
     versions of every day come from one pass over each feed.  Accounts are brought
     down to one row a day first, so that distinct counts are plain counts.
     """
-    at = _dt.time.fromisoformat(cutoff)
-    due = F.to_timestamp_ntz(F.date_add(days.day_date("dt"), 1)) + F.make_dt_interval(
-        hours=F.lit(at.hour), mins=F.lit(at.minute), secs=F.lit(at.second))
+    due = landed_by(cutoff, F.date_add(days.day_date("dt"), 1))
     versions = {"first": F.coalesce(F.col("ingest_ts") < due, F.lit(False)), "final": F.lit(True)}
 
     flags = valid_rows(applications).groupBy("dt").agg(*(
@@ -147,3 +151,46 @@ def restated_daily_figures_sql() -> str:
     return (f"WITH d AS ({found}), a AS ({unpivoted[0]}), b AS ({unpivoted[1]}) "
             "SELECT dt, figure, a.v AS first_value, b.v AS final_value, CAST(b.v - a.v AS DECIMAL(38,2)) AS change "
             "FROM a JOIN b USING (dt, figure)")
+
+
+# ---------------------------------------------------------------- projected figures
+
+
+#: Lines land up to this many days after the morning report of their day.
+LATEST_LANDING_DAYS = 20
+
+
+def late_revenue_projection(revenue: DataFrame, run_day: str, days_back: int = 7, cutoff: str = "06:00") -> DataFrame:
+    """What the latest days will have earned once all their lines have landed.
+
+    Older days are complete; the share of their lines that had landed at the same age
+    scales up what has landed of each recent day when the report of ``run_day``
+    goes out.  Both come from one pass over the lines, the shares as one row.
+    """
+    report = landed_by(cutoff, F.lit(days.to_date(days.shift_day(run_day, 1))))
+    lines = distinct_lines(valid_rows(revenue).where(F.col("ingest_ts") < report), "record_id", "dt", "amount", "ingest_ts") \
+        .withColumn("day", F.to_date("dt", days.DAY_FORMAT))
+    complete = F.col("dt") <= days.shift_day(run_day, -LATEST_LANDING_DAYS - 1)
+    shares = lines.where(complete).agg(F.array(*(
+        F.try_divide(F.count_if(F.col("ingest_ts") < landed_by(cutoff, F.date_add("day", age + 1))).cast("double"), F.count("*"))
+        for age in range(days_back + 1))).alias("shares"))
+    recent = lines.where(days.in_days(days.trailing_days(run_day, days_back))).groupBy("dt", "day").agg(
+        F.count("*").alias("landed_lines"), F.coalesce(money_sum("amount"), zero()).alias("landed_amount"))
+    age = F.datediff(F.lit(days.to_date(run_day)), "day")
+    return side_by_side(recent, shares).withColumn("completeness", F.col("shares")[age]).select(
+        "dt", "landed_lines", "landed_amount", "completeness",
+        F.try_divide(F.col("landed_lines").cast("double"), "completeness").alias("expected_lines"),
+        F.try_divide(F.col("landed_amount").cast("double"), "completeness").alias("expected_amount"))
+
+
+LATE_REVENUE_PROJECTION_SQL = """
+WITH l AS (SELECT DISTINCT record_id, CAST(strptime(dt, '%Y%m%d') AS DATE) AS d, dt, amount, ingest_ts FROM revenue_daily
+           WHERE """ + valid_dt_sql() + """ AND ingest_ts < strptime('{d}', '%Y%m%d') + INTERVAL 30 HOUR),
+r AS (SELECT dt, date_diff('day', d, CAST(strptime('{d}', '%Y%m%d') AS DATE)) AS age, COUNT(*) AS landed_lines,
+             CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS landed_amount
+      FROM l WHERE dt BETWEEN '{d_7}' AND '{d}' GROUP BY 1, 2),
+c AS (SELECT r.*, (SELECT CAST(COUNT(CASE WHEN ingest_ts < d + INTERVAL 30 HOUR + r.age * INTERVAL 1 DAY THEN 1 END) AS DOUBLE)
+                          / NULLIF(COUNT(*), 0) FROM l WHERE dt <= '{d_21}') AS completeness FROM r)
+SELECT dt, landed_lines, landed_amount, completeness, landed_lines / NULLIF(completeness, 0) AS expected_lines,
+       CAST(landed_amount AS DOUBLE) / NULLIF(completeness, 0) AS expected_amount FROM c
+"""

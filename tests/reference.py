@@ -90,6 +90,7 @@ def reference_sql() -> dict[str, str]:
         "late_partition_rerun": bind(quality.late_rows_sql(jobs.default_built_at(D))),
         "active_accounts_by_range": bind(accounts.ACTIVE_ACCOUNTS_BY_RANGE_SQL),
         "stream_overdue_feed_alarms": stream_jobs.stream_overdue_feed_alarms_sql(),
+        "late_revenue_projection": bind(settlement.LATE_REVENUE_PROJECTION_SQL),
         "payout_settlement_runs": bind(settlement.PAYOUT_SETTLEMENT_RUNS_SQL),
         "restated_daily_figures": bind(settlement.restated_daily_figures_sql()),
         "feed_reconciliation_daily": bind(effects.feed_reconciliation_daily_sql()),

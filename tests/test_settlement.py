@@ -110,3 +110,14 @@ def test_parts_of_a_change_add_up(spark):
     assert len(by_dims) == 8 and len(set(by_dims.values())) == 1
     empty = effects.revenue_change_drivers(jobs.Feeds(spark, data_dir("sf0.01")).revenue.limit(0), "20240122")
     assert empty.count() == 0
+
+
+def test_projection_scales_by_how_late_older_days_landed(spark):
+    old = [revenue_row(i, 1, "20240101", 1, "2024-01-02 02:00" if i < 3 else "2024-01-03 05:59") for i in range(4)]
+    new = [revenue_row(10, 1, "20240122", 6, "2024-01-23 02:00"), revenue_row(11, 1, "20240122", 9, "2024-01-23 06:00"),
+           revenue_row(12, 1, "20240121", None, "2024-01-23 05:00"), revenue_row(12, 1, "20240121", None, "2024-01-23 05:00")]
+    lines = spark.createDataFrame(old + new, schemas.FEEDS["revenue_daily"])
+    rows = {r["dt"]: tuple(r)[1:] for r in settlement.late_revenue_projection(lines, "20240122").collect()}
+    assert rows == {"20240122": (1, Decimal(6), 0.75, 1 / 0.75, 8.0), "20240121": (1, Decimal(0), 1.0, 1.0, 0.0)}
+    rows = settlement.late_revenue_projection(lines.where("dt > '20240101'"), "20240122").collect()
+    assert {(r["completeness"], r["expected_lines"]) for r in rows} == {(None, None)}
