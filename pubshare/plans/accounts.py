@@ -4,12 +4,14 @@ streaks, tier changes, as-of status, identity clusters and name variants."""
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pubshare import schemas
 from pubshare.functions import days
 from pubshare.functions import measures as M
 from pubshare.operators.graph import connected_components
@@ -290,3 +292,50 @@ FROM c LEFT JOIN e ON e.user_id = c.user_id LEFT JOIN f ON f.user_id = c.user_id
 LEFT JOIN p ON p.user_id = c.user_id
 GROUP BY c.cluster_id
 """
+
+
+# ---------------------------------------------------------------- account directory
+
+
+#: Columns of the directory with the feed that names them.
+PROFILE = {"user_name": "revenue_daily", "passport": "revenue_daily", "mp_channel_id_desc": "revenue_daily",
+           "home_page": "revenue_daily", "level": "account_daily", "mobile": "account_daily"}
+
+
+def account_directory(feeds: dict[str, DataFrame], run_day: str) -> DataFrame:
+    """One record per account from what the feeds last said about it up to the run day.
+
+    Each profile column takes its last known value: of the latest day, then the latest
+    landing, then the greatest.  The audit status is that of the account's latest day,
+    known or not.  All feeds go through one aggregate, which is reduced before its shuffle.
+    """
+    types = {f.name: f.dataType for name in set(PROFILE.values()) for f in feeds[name].schema}
+
+    def rows(name: str) -> DataFrame:
+        df = valid_rows(feeds[name].where(F.col("dt") <= run_day))
+        said = (F.when(F.col(c).isNotNull(), F.struct("dt", "ingest_ts", c)) if source == name else F.lit(None).cast(
+            T.StructType([T.StructField(k, t) for k, t in (("dt", T.StringType()), ("ingest_ts", T.TimestampNTZType()), (c, types[c]))])
+        ) for c, source in PROFILE.items())
+        status = F.struct("dt", "audit_status") if name == "account_daily" else F.lit(None).cast("struct<dt:string,audit_status:string>")
+        return df.select("user_id", "dt", status.alias("audit_status"), *(s.alias(c) for s, c in zip(said, PROFILE, strict=True)))
+
+    # The greatest struct is the latest; NULL orders below every value.
+    last = {c: F.max(c)[c].alias(c) for c in (*PROFILE, "audit_status")}
+    return reduce(DataFrame.unionByName, map(rows, feeds)).groupBy("user_id").agg(
+        *last.values(), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+
+
+def account_directory_sql() -> str:
+    def last(column: str) -> str:
+        return (f"first({column} ORDER BY dt DESC, ingest_ts DESC NULLS LAST, {column} DESC) "
+                f"FILTER (WHERE {column} IS NOT NULL) AS {column}")
+
+    known = f"WHERE {VALID} AND dt <= '{{d}}'"
+    seen = " UNION ALL ".join(f"SELECT user_id, dt FROM {name} {known}" for name in schemas.FEEDS)
+    profiles = " ".join(
+        f"LEFT JOIN (SELECT user_id, {', '.join(last(c) for c, source in PROFILE.items() if source == name)} "
+        f"FROM {name} {known} GROUP BY user_id) {name} USING (user_id)" for name in ("revenue_daily", "account_daily"))
+    return (f"WITH seen AS (SELECT user_id, MIN(dt) AS first_dt, MAX(dt) AS last_dt FROM ({seen}) GROUP BY user_id), "
+            f"status AS (SELECT user_id, first(audit_status ORDER BY dt DESC, audit_status DESC NULLS LAST) AS audit_status "
+            f"FROM account_daily {known} GROUP BY user_id) "
+            f"SELECT user_id, {', '.join(PROFILE)}, audit_status, first_dt, last_dt FROM seen {profiles} LEFT JOIN status USING (user_id)")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pubshare import schemas
 from pubshare.functions import days
 from pubshare.plans import accounts as account_plans
-from pubshare.plans import effects, estimates, ledger, models, quality, reports, settlement, trends
+from pubshare.plans import effects, erasure, estimates, ledger, models, quality, reports, settlement, trends
 from pubshare.sources import tables
 from pubshare.sources.feeds import Feeds, feed_path
 from pubshare.streaming import feeds as stream_feeds
@@ -433,6 +433,14 @@ def account_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_plans.account_name_variants(Feeds(spark, tables_dir).revenue)
 
 
+def account_directory(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    """Store the directory of accounts as of the run day, replacing the last one, and return it."""
+    path = report_location(spark, tables_dir, "account_directory")
+    built = account_plans.account_directory(_feeds(spark, tables_dir), run_day)
+    built.write.mode("overwrite").parquet(path)
+    return spark.read.schema(built.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- feed quality
 
 
@@ -725,24 +733,42 @@ def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RU
     return late
 
 
-def ingest_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the six raw feeds into day-partitioned tables, quarantining malformed days."""
+def landed_feed(spark: SparkSession, tables_dir: str, name: str) -> erasure.StoredFeed:
+    """Where the installation keeps the landed rows of a feed."""
     root = installation_dir(spark, tables_dir)
+    return erasure.StoredFeed(spark, name, os.path.join(root, "landed", name), os.path.join(root, "quarantine", name))
+
 
+def ingest_daily_feed(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Land the six raw feeds (or those of ``names``) into day-partitioned tables, quarantining malformed days."""
     def land(name: str) -> DataFrame:
-        return quality.ingest_feed(spark, tables_dir, name, os.path.join(root, "landed", name),
-                                   os.path.join(root, "quarantine", name))
+        feed = landed_feed(spark, tables_dir, name)
+        return quality.ingest_feed(spark, tables_dir, name, feed.landed, feed.quarantine)
 
     # The feeds are independent; landing them from a few threads lets their
     # write jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(schemas.FEEDS)) as pool:
-        parts = list(pool.map(land, schemas.FEEDS))
+        parts = list(pool.map(land, names or schemas.FEEDS))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def erase_accounts(spark: SparkSession, tables_dir: str, user_ids: DataFrame | list[int] | None = None,
+                   request: str = "withdrawn") -> DataFrame:
+    """Erase accounts from the landed feeds and their quarantined rows, and report what was removed where.
+
+    Accounts that withdrew go by default.  ``request`` names the erasure: calling it
+    again completes it if it was stopped.  Feeds that were never landed are landed first.
+    """
+    feeds = [landed_feed(spark, tables_dir, name) for name in schemas.FEEDS]
+    missing = [f.name for f in feeds if not f.is_stored()]
+    if missing:
+        ingest_daily_feed(spark, tables_dir, missing)
+    return erasure.erase_accounts(feeds, os.path.join(installation_dir(spark, tables_dir), "erasures", request), user_ids)
+
+
 # ---------------------------------------------------------------- stream jobs
 
 
@@ -804,6 +830,12 @@ def stream_account_day_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
         _stream_folder(spark, tables_dir, "account_day_upsert"))
 
 
+def stream_held_payout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_jobs.stream_held_payout_lines(
+        _stream(spark, tables_dir, "revenue_daily"), _stream(spark, tables_dir, "application_daily"),
+        _stream_folder(spark, tables_dir, "held_payout_lines"))
+
+
 def stream_overdue_feed_alarms(spark: SparkSession, tables_dir: str, start: str = "20240101",
                                cutoff: str = "06:00") -> DataFrame:
     return stream_jobs.stream_overdue_feed_alarms(
@@ -830,6 +862,11 @@ def earner_churn_model(spark: SparkSession, tables_dir: str, run_day: str = RUN_
     return models.earner_churn_risk(f.revenue, f.content, f.penalties, run_day)
 
 
+def invitation_candidates(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
+    f = Feeds(spark, tables_dir)
+    return models.invitation_candidates(f.accounts, f.content, f.revenue, run_day)
+
+
 def revenue_forecast_next_week(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:
     f = Feeds(spark, tables_dir)
     return models.revenue_forecast_next_week(f.revenue, f.accounts, run_day)

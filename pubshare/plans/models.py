@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -281,3 +282,59 @@ def account_segments(revenue: DataFrame, accounts: DataFrame, content: DataFrame
     feats = account_features(revenue, accounts, content).checkpoint(eager=True)
     model = segment_pipeline(k, seed).fit(feats)
     return model.transform(feats).select("user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
+
+
+# ---------------------------------------------------------------- accounts worth inviting
+
+
+#: Days of publishing and earnings up to the run day that a score looks at.
+INVITATION_DAYS = 21
+NOT_APPLIED = "1"
+PUBLISHING_FEATURES = ["log_days", "log_papers", "log_views", "log_good_views", "active_share"]
+
+
+def publishing_signals(accounts: DataFrame, content: DataFrame, revenue: DataFrame, run_day: str) -> DataFrame:
+    """Publishing of approved and not yet applied accounts, with what the approved ones earned meanwhile."""
+    window = days.in_days(days.day_range(days.shift_day(run_day, 1 - INVITATION_DAYS), run_day))
+    # The greatest status of the latest day; NULL orders below every text.
+    last = F.max(F.struct("dt", "audit_status"))["audit_status"]
+    status = valid_rows(accounts.where(F.col("dt") <= run_day)).groupBy("user_id").agg(last.alias("status")) \
+        .where(F.col("status").isin(NOT_APPLIED, M.APPROVED))
+    per_day = content.where(window).groupBy("user_id", "dt").agg(
+        F.sum("published_paper_num").alias("papers"), F.sum("pv").alias("views"),
+        F.sum(F.when(M.grade_is("a") | M.grade_is("b"), F.col("pv"))).alias("good_views"),
+        F.max(M.is_active().cast("double")).alias("active"))
+
+    def log_of(total: F.Column) -> F.Column:
+        return F.log1p(F.greatest(total, F.lit(0)).cast("double"))
+
+    published = per_day.groupBy("user_id").agg(
+        log_of(F.count("*")).alias("log_days"), log_of(F.sum("papers")).alias("log_papers"),
+        log_of(F.sum("views")).alias("log_views"), log_of(F.sum("good_views")).alias("log_good_views"),
+        F.avg(F.coalesce("active", F.lit(0.0))).alias("active_share"))
+    earned = revenue.where(window & (F.col("amount") > 0)).select("record_id", "user_id", "amount").distinct() \
+        .groupBy("user_id").agg(log_of(F.sum("amount")).alias("log_earned"))
+    approved = status.where(F.col("status") == M.APPROVED).select("user_id").join(earned, "user_id")
+    return status.join(published, "user_id", "left").join(approved, "user_id", "left") \
+        .na.fill(0.0, [*PUBLISHING_FEATURES, "log_earned"])
+
+
+def invitation_candidates(accounts: DataFrame, content: DataFrame, revenue: DataFrame, run_day: str) -> DataFrame:
+    """What each account that hasn't applied yet would earn, as a score that is higher for more.
+
+    A linear regression learns from approved accounts how the publishing of three
+    weeks goes with the earnings of the same weeks.  The score is the logarithm of the
+    expected earnings; it never reads what the candidates earned, nor anything dated after
+    the run day.  Without approved accounts, views alone decide.
+    """
+    ensure_checkpoint_dir(accounts.sparkSession)
+    signals = publishing_signals(accounts, content, revenue, run_day).checkpoint(eager=True)
+    known = signals.where(F.col("status") == M.APPROVED)
+    score = F.col("log_views")
+    if not known.isEmpty():
+        features = VectorAssembler(inputCols=PUBLISHING_FEATURES, outputCol="features").transform(known)
+        fitted = LinearRegression(labelCol="log_earned", regParam=0.01, solver="normal").fit(features)
+        weighed = (F.lit(float(w)) * F.col(name) for w, name in zip(fitted.coefficients, PUBLISHING_FEATURES, strict=True))
+        score = reduce(lambda a, b: a + b, weighed, F.lit(float(fitted.intercept)))
+    # Sums of doubles vary in their last digits with the order in which tasks end.
+    return signals.where(F.col("status") == NOT_APPLIED).select("user_id", F.round(score, 6).alias("score"))

@@ -417,6 +417,48 @@ def stream_status_change_events(accounts: DataFrame, folder: str) -> DataFrame:
     return latest_rows(accounts.sparkSession, sink, ACCOUNT_EVENTS, ["user_id"]).select("user_id", F.inline("events"))
 
 
+# ---------------------------------------------------------------- lines held for punished accounts
+
+
+#: Parts into which the lines of one account and day are spread, since one account may hold a large share of a day.
+HOLD_SLICES = 16
+
+HELD_LINES = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("user_id", T.LongType()), T.StructField("dt", T.StringType()),
+    T.StructField("amount", schemas.MONEY), T.StructField("held_ts", T.TimestampNTZType()),
+])
+PUNISHED_DAYS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("dt", T.StringType()), T.StructField("punished_ts", T.TimestampNTZType())])
+
+
+def stream_held_payout_lines(revenue: DataFrame, applications: DataFrame, folder: str) -> DataFrame:
+    """Hold each settlement line of an account punished on the line's day, once both have landed.
+
+    Lines and punished account-days are each taken once and joined, so every held line
+    reaches the ``held`` folder exactly once, also after a restart.  Either side may
+    come any time after the other; the state therefore keeps all lines, and a
+    deployment gives it a RocksDB store.  All landing times of punishments are kept too:
+    one that is read late but landed first moves ``held_ts`` back in the result.
+    """
+    held, punished = os.path.join(folder, "held"), os.path.join(folder, "punished")
+    part = F.pmod(F.xxhash64("record_id"), F.lit(HOLD_SLICES)).cast("int")
+    lines = revenue.where(valid_day()).select("record_id", "user_id", "dt", "amount", "ingest_ts") \
+        .dropDuplicates(["record_id"]).withColumn("part", part)
+    found = applications.where(valid_day() & (F.col("if_punish") == 1)).select("user_id", "dt", F.col("ingest_ts").alias("punished_ts"))
+    once = found.dropDuplicates(["user_id", "dt"]).select(
+        "user_id", "dt", F.explode(F.sequence(F.lit(0), F.lit(HOLD_SLICES - 1))).alias("part"))
+    matched = lines.join(once, ["user_id", "dt", "part"]).select(
+        "record_id", "user_id", "dt", "amount", F.col("ingest_ts").alias("held_ts"))
+    # Punishments are stored last, so that every held line finds its own.
+    for rows, sink in ((matched, held), (found.dropDuplicates(), punished)):
+        run_until_caught_up(rows.writeStream.format("parquet").option("path", sink)
+                            .option("checkpointLocation", f"{sink}-checkpoint").trigger(availableNow=True).start())
+    spark = revenue.sparkSession
+    first = read_days(spark, punished, PUNISHED_DAYS).groupBy("user_id", "dt").agg(F.min("punished_ts").alias("punished_ts"))
+    return read_days(spark, held, HELD_LINES).join(first, ["user_id", "dt"]).select(
+        "record_id", "user_id", "dt", "amount", F.greatest("held_ts", "punished_ts").alias("held_ts"))
+
+
 # ---------------------------------------------------------------- reference SQL (batch equivalents)
 
 _VALID = ("COALESCE(regexp_full_match(dt, '[0-9]{{8}}') "
@@ -484,3 +526,9 @@ SELECT user_id, dt, CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(38,2)) AS fined,
        first(penalty_id ORDER BY ingest_ts, penalty_id) FILTER (WHERE running >= 1000) AS crossing_penalty_id
 FROM r GROUP BY user_id, dt HAVING MAX(running) >= 1000
 """
+
+STREAM_HELD_PAYOUT_LINES_SQL = """
+WITH p AS (SELECT user_id, dt, MIN(ingest_ts) AS punished_ts FROM application_daily WHERE if_punish = 1 GROUP BY 1, 2)
+SELECT DISTINCT record_id, user_id, dt, amount, GREATEST(ingest_ts, punished_ts) AS held_ts
+FROM revenue_daily JOIN p USING (user_id, dt) WHERE """ + _VALID + """
+"""

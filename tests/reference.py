@@ -1,7 +1,7 @@
 """Reference SQL of each query, bound to the default run day."""
 
 from pubshare.functions.days import bind_days, shift_day, trailing_days
-from pubshare.plans import accounts, effects, estimates, jobs, ledger, quality, reports, settlement, trends
+from pubshare.plans import accounts, effects, erasure, estimates, jobs, ledger, quality, reports, settlement, trends
 from pubshare.streaming import jobs as stream_jobs
 
 D = jobs.RUN_DAY
@@ -90,6 +90,9 @@ def reference_sql() -> dict[str, str]:
         "late_partition_rerun": bind(quality.late_rows_sql(jobs.default_built_at(D))),
         "active_accounts_by_range": bind(accounts.ACTIVE_ACCOUNTS_BY_RANGE_SQL),
         "stream_overdue_feed_alarms": stream_jobs.stream_overdue_feed_alarms_sql(),
+        "stream_held_payout_lines": bind(stream_jobs.STREAM_HELD_PAYOUT_LINES_SQL),
+        "account_directory": bind(accounts.account_directory_sql()),
+        "erase_accounts": erasure.erased_withdrawn_accounts_sql(),
         "late_revenue_projection": bind(settlement.LATE_REVENUE_PROJECTION_SQL),
         "payout_settlement_runs": bind(settlement.PAYOUT_SETTLEMENT_RUNS_SQL),
         "restated_daily_figures": bind(settlement.restated_daily_figures_sql()),
