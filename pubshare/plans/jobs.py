@@ -850,11 +850,12 @@ def violation_risk_model(spark: SparkSession, tables_dir: str, run_day: str = RU
     """Train the violation-risk model on days before the run day, store it
     with the day, and score the accounts applying in the coming week."""
     f = Feeds(spark, tables_dir)
-    model = models.fit_violation_risk(f.applications, f.revenue, f.penalties, f.accounts, run_day)
+    signals = models.day_signals(f.applications, f.revenue, f.penalties, f.accounts, run_day)
+    model = models.fit_violation_risk(signals, f.applications, run_day)
     path = os.path.join(installation_dir(spark, tables_dir), "models", "violation_risk", f"dt={run_day}")
     model.write().overwrite().save(path)
     # The stored model scores: the fitted one still holds its training summary, and with it the session.
-    return models.violation_risk_scores(PipelineModel.load(path), f.applications, f.revenue, f.penalties, f.accounts, run_day)
+    return models.violation_risk_scores(PipelineModel.load(path), signals, f.applications, run_day)
 
 
 def earner_churn_model(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY) -> DataFrame:

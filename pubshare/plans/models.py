@@ -29,9 +29,12 @@ RISK_FEATURES = ["prior_punish_rate", "prior_apps", "prior_fines", "prior_fined"
                  "prior_days", "prior_removed_days"]
 
 
-def _day_signals(applications: DataFrame, revenue: DataFrame, penalties: DataFrame,
-                 accounts: DataFrame, before: str) -> DataFrame:
-    """One row per (account, valid day before ``before``) with that day's signals."""
+def day_signals(applications: DataFrame, revenue: DataFrame, penalties: DataFrame,
+                accounts: DataFrame, before: str) -> DataFrame:
+    """One row per (account, valid day before ``before``) with that day's signals.
+
+    Checkpointed, since training and scoring both read them.
+    """
     def early(df):
         return valid_rows(df).where(F.col("dt") < F.lit(before))
 
@@ -49,7 +52,8 @@ def _day_signals(applications: DataFrame, revenue: DataFrame, penalties: DataFra
                                             for c in cols])
 
     stacked = reduce(lambda a, b: a.unionByName(b), [pad(apps), pad(fines), pad(earned), pad(status)])
-    return stacked.groupBy("user_id", "dt").agg(*[F.sum(c).cast("double").alias(c) for c in cols])
+    ensure_checkpoint_dir(applications.sparkSession)
+    return stacked.groupBy("user_id", "dt").agg(*[F.sum(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
 
 
 def _history_features(signals: DataFrame, frame_end: int) -> DataFrame:
@@ -74,24 +78,19 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, lr])
 
 
-def fit_violation_risk(applications: DataFrame, revenue: DataFrame, penalties: DataFrame,
-                       accounts: DataFrame, run_day: str) -> PipelineModel:
+def fit_violation_risk(signals: DataFrame, applications: DataFrame, run_day: str) -> PipelineModel:
     """Train on application rows before the run day; features of a row are
     the account's history strictly before that row's day."""
-    signals = _day_signals(applications, revenue, penalties, accounts, run_day)
     feats = _history_features(signals, -1)
     labelled = valid_rows(applications).where((F.col("dt") < F.lit(run_day)) & F.col("if_punish").isNotNull()) \
         .select("user_id", "dt", F.col("if_punish").cast("double").alias("label"))
-    ensure_checkpoint_dir(applications.sparkSession)
     train = labelled.join(feats, ["user_id", "dt"], "inner").checkpoint(eager=True)
     return risk_pipeline().fit(train)
 
 
-def violation_risk_scores(model: PipelineModel, applications: DataFrame, revenue: DataFrame,
-                          penalties: DataFrame, accounts: DataFrame, run_day: str) -> DataFrame:
+def violation_risk_scores(model: PipelineModel, signals: DataFrame, applications: DataFrame, run_day: str) -> DataFrame:
     """Risk in [0, 1] for each account with an application row dated D to D+6,
     from its whole history before D."""
-    signals = _day_signals(applications, revenue, penalties, accounts, run_day)
     current = _history_features(signals, 0)
     w = Window.partitionBy("user_id").orderBy(F.desc("dt"))
     latest = current.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk", "dt")

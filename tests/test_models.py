@@ -100,3 +100,25 @@ def test_segments_cover_accounts_and_separate(spark):
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(feats)
     assert silhouette > 0.2
     assert isinstance(seg.limit(1).toPandas(), pd.DataFrame)
+
+
+@pytest.mark.parametrize("day", ["20240122", "20240215", "20240301"])
+def test_invitations_rank_later_earnings(spark, day):
+    f = jobs.Feeds(spark, data_dir("sf0.1"))
+    scored = models.invitation_candidates(f.accounts, f.content, f.revenue, day).toPandas()
+    ahead = days.day_range(days.shift_day(day, 1), days.shift_day(day, 28))
+    later = f.revenue.where(days.in_days(ahead) & (F.col("amount") > 0)).select("record_id", "user_id", "amount").distinct() \
+        .groupBy("user_id").agg(F.sum("amount").cast("double").alias("later")).toPandas()
+    both = scored.merge(later, "left", "user_id").fillna({"later": 0.0})
+    assert len(both) >= 100 and both["user_id"].is_unique
+    assert both["score"].rank().corr(both["later"].rank()) >= 0.65
+
+
+def test_invitations_ignore_later_rows_and_own_earnings(spark):
+    f, day = jobs.Feeds(spark, data_dir("sf0.01")), "20240215"
+    whole = models.invitation_candidates(f.accounts, f.content, f.revenue, day)
+    early = [df.where(F.col("dt") <= day) for df in (f.accounts, f.content)]
+    others = f.revenue.where(F.col("dt") <= day).join(whole, "user_id", "left_anti")
+    assert sorted(models.invitation_candidates(*early, others, day).collect()) == sorted(whole.collect())
+    unlearnt = models.invitation_candidates(f.accounts.where("audit_status = '1'"), f.content, f.revenue, day)
+    assert unlearnt.where("score IS NULL OR isnan(score)").isEmpty() and not unlearnt.isEmpty()

@@ -127,3 +127,23 @@ def test_overdue_feeds_raise_each_alarm_once(spark, tmp_path):
     assert run(audits=[("20240102", "2024-01-03 03:00")]) == [("fines", "20240102", "2024-01-03 09:00:00")]
     told = stream_feeds.read_batches(spark, os.path.join(folder, "alarms"), stream_jobs.OVERDUE).collect()
     assert sorted((r["feed"], r["dt"]) for r in told) == [("audits", "20240102"), ("fines", "20240102")]
+
+
+@pytest.mark.parametrize("first", ["revenue_daily", "application_daily"])
+def test_held_lines_whichever_side_lands_first(spark, tmp_path, first):
+    """Punishments read latest first must still give the earliest landing time, and no line comes twice."""
+    folder, sides = str(tmp_path / "job"), {}
+    for feed in ("revenue_daily", "application_daily"):
+        src, pieces = _land(spark, feed, None, 2)
+        sides[feed] = src, pieces[::-1], str(tmp_path / feed)
+        _write_piece(src.limit(0), sides[feed][2], 9)
+    order = [first, *(feed for feed in sides if feed != first)]
+    for feed in order:
+        for i, piece in enumerate(sides[feed][1]):
+            _write_piece(piece, sides[feed][2], i)
+            out = stream_jobs.stream_held_payout_lines(*(_stream(spark, f, sides[f][2]) for f in sides), folder)
+    lines, punished = (sides[f][0] for f in sides)
+    punished = punished.where("if_punish = 1").groupBy("user_id", "dt").agg(F.min("ingest_ts").alias("p"))
+    want = lines.where(stream_feeds.valid_day()).join(punished, ["user_id", "dt"]).select(
+        "record_id", "user_id", "dt", "amount", F.greatest("ingest_ts", "p").alias("held_ts")).distinct()
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, want.collect())) != []
