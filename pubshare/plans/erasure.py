@@ -83,17 +83,6 @@ class StoredFeed:
     def rows(self) -> DataFrame:
         return self.read(self.landed).unionByName(self.read(self.quarantine))
 
-    def erased_rows(self, accounts: DataFrame) -> DataFrame:
-        """Rows to erase and to keep in each day that has some to erase.
-
-        Rows are counted by account first, so that one with very many joins as one row a day.
-        """
-        counts = self.rows().groupBy("dt", "user_id").agg(F.count("*").alias("n"))
-        marked = counts.join(accounts.withColumn("gone", F.lit(True)), "user_id", "left")
-        gone = F.sum(F.when(F.col("gone"), F.col("n")).otherwise(0))
-        return marked.groupBy("dt").agg(gone.alias("erased"), (F.sum("n") - gone).alias("kept")).where("erased > 0") \
-            .select(F.lit(self.name).alias("feed"), "dt", "erased", "kept")
-
     def erase(self, accounts: DataFrame, report: DataFrame, log: StepLog, aside: str) -> None:
         """Replace the days that ``report`` names with their rows of other accounts."""
         mine = report.where(F.col("feed") == self.name)
@@ -120,6 +109,18 @@ class StoredFeed:
         others.write.mode("overwrite").parquet(self.quarantine)
 
 
+def erased_rows(feeds: list[StoredFeed], accounts: DataFrame) -> DataFrame:
+    """Rows to erase and to keep in each feed's days that have some to erase.
+
+    Rows are counted by account first, so that one with very many joins as one row a day.
+    """
+    rows = reduce(DataFrame.unionByName, (f.rows().select(F.lit(f.name).alias("feed"), "dt", "user_id") for f in feeds))
+    counts = rows.groupBy("feed", "dt", "user_id").agg(F.count("*").alias("n"))
+    marked = counts.join(accounts.withColumn("gone", F.lit(True)), "user_id", "left")
+    gone = F.sum(F.when(F.col("gone"), F.col("n")).otherwise(0))
+    return marked.groupBy("feed", "dt").agg(gone.alias("erased"), (F.sum("n") - gone).alias("kept")).where("erased > 0")
+
+
 def erase_accounts(feeds: list[StoredFeed], folder: str, user_ids: DataFrame | Iterable[int] | None = None) -> DataFrame:
     """Erase accounts (by default those that withdrew) from all ``feeds``; tell what went where.
 
@@ -152,8 +153,7 @@ def erase_accounts(feeds: list[StoredFeed], folder: str, user_ids: DataFrame | I
         named.where("user_id IS NOT NULL").distinct().write.mode("overwrite").parquet(kept_in(log.run, "accounts"))
 
     def count_rows() -> None:
-        counted = reduce(DataFrame.unionByName, (f.erased_rows(accounts_of(log.run)) for f in feeds))
-        counted.coalesce(1).write.mode("overwrite").parquet(kept_in(log.run, "counted"))
+        erased_rows(feeds, accounts_of(log.run)).write.mode("overwrite").parquet(kept_in(log.run, "counted"))
 
     log.once("accounts fixed", fix_accounts)
     log.once("rows counted", count_rows)
