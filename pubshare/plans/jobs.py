@@ -121,24 +121,23 @@ REPORT_INPUTS = {
 
 
 def landed_inputs(spark: SparkSession, tables_dir: str, report: str, run_days: list[str]) -> dict:
-    """Latest landing time of each (feed, day) that the report reads for ``run_days``."""
+    """What has landed for each (feed, day) that the report reads for ``run_days``."""
     inputs, names = REPORT_INPUTS[report]
     needed = days.in_days(sorted({d for r in run_days for d in inputs(r)}))
     f = Feeds(spark, tables_dir)
     feeds = {name: f.table(name).where(needed) for name in names}
-    return {(r["feed"], r["dt"]): r["landed"] for r in quality.latest_landing(feeds, max(run_days)).collect()}
+    return quality.landed_days(feeds, max(run_days))
 
 
-def read_marks(landed: dict, report: str, run_days: list[str]) -> dict[str, dict[str, _dt.datetime | None]]:
+def read_marks(landed: dict, report: str, run_days: list[str]) -> dict[str, dict[str, quality.Landed]]:
     """What a build that starts after ``landed`` was taken has surely read, by run day and feed."""
     inputs, names = REPORT_INPUTS[report]
-    return {day: {name: max((landed[name, d] for d in inputs(day) if landed.get((name, d))), default=None)
-                  for name in names} for day in run_days}
+    return {day: {name: quality.landed_in(landed, name, inputs(day)) for name in names} for day in run_days}
 
 
 def days_to_build(spark: SparkSession, tables_dir: str, report: str, location: str, schema, wanted: list[str],
                   landed: dict) -> list[str]:
-    """The wanted days that aren't stored, or were stored before rows landed that they should hold."""
+    """The wanted days that aren't stored, or were built from other rows than their input days hold now."""
     stored = tables.stored_days(spark, location, schema, wanted)
     read = tables.last_builds(spark, build_log(spark, tables_dir), report)
     stale = quality.stale_report_days(landed, stored, read, _dt.datetime.min, *REPORT_INPUTS[report])
@@ -553,8 +552,7 @@ def active_accounts_by_range(spark: SparkSession, tables_dir: str,
     rows are read from the feed again, and all ranges are answered from the stored days.
     """
     accounts = Feeds(spark, tables_dir).accounts
-    landed = {(r["feed"], r["dt"]): r["landed"]
-              for r in quality.latest_landing({"account_daily": accounts}, "99991231").collect()}
+    landed = quality.landed_days({"account_daily": accounts}, "99991231")
     found = sorted(day for _, day in landed)
     loc, name = report_location(spark, tables_dir, ACTIVE_TABLE), _table_name(spark, tables_dir, ACTIVE_TABLE)
     tables.declare_report_table(spark, name, schemas.ACTIVE_ACCOUNTS, loc)
@@ -701,15 +699,14 @@ def default_built_at(run_day: str) -> _dt.datetime:
 def late_partition_rerun(spark: SparkSession, tables_dir: str, run_day: str = RUN_DAY,
                          built_at: _dt.datetime | None = None, rebuild: bool = True) -> DataFrame:
     """Find (feed, day) pairs with rows landed after ``built_at``, and rebuild
-    the stored coverage and publishing partitions whose input days gained
-    rows after the partition was last built (by the build log; ``built_at``
+    the stored coverage and publishing partitions whose input days hold other
+    rows than when the partition was last built (by the build log; ``built_at``
     for partitions without a record)."""
     built_at = built_at or default_built_at(run_day)
     feeds = _feeds(spark, tables_dir)
     late = quality.late_rows(feeds, built_at, run_day)
     if rebuild:
-        landed = {(r["feed"], r["dt"]): r["landed"]
-                  for r in quality.latest_landing(feeds, run_day).collect()}
+        landed = quality.landed_days(feeds, run_day)
         log = build_log(spark, tables_dir)
         f = Feeds(spark, tables_dir)
         name, loc = coverage_table(spark, tables_dir)

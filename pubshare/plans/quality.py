@@ -160,29 +160,45 @@ def late_rows_sql(built_at: _dt.datetime) -> str:
         f"WHERE {VALID} AND dt <= '{{d}}' AND ingest_ts > TIMESTAMP '{ts}' GROUP BY dt" for n in schemas.FEEDS)
 
 
-def latest_landing(feeds: dict[str, DataFrame], run_day: str) -> DataFrame:
-    """Latest landing time per feed and valid day not after the run day
-    (at most feeds x days rows)."""
-    return _stack([valid_rows(df.where(F.col("dt") <= F.lit(run_day))).groupBy("dt")
-                   .agg(F.max("ingest_ts").alias("landed")).select(F.lit(n).alias("feed"), "dt", "landed")
-                   for n, df in feeds.items()])
+#: What has landed for a feed and day, or for several days together: latest landing time and rows.
+Landed = tuple[_dt.datetime | None, int]
+
+
+def landed_days(feeds: dict[str, DataFrame], run_day: str) -> dict[tuple[str, str], Landed]:
+    """Latest landing time and rows per feed and valid day not after the run day
+    (at most feeds x days entries)."""
+    counted = _stack([valid_rows(df.where(F.col("dt") <= F.lit(run_day))).groupBy("dt")
+                      .agg(F.max("ingest_ts").alias("landed"), F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(name).alias("feed"), "dt", "landed", "n") for name, df in feeds.items()])
+    return {(r["feed"], r["dt"]): (r["landed"], r["n"]) for r in counted.collect()}
+
+
+def landed_in(landed: dict[tuple[str, str], Landed], feed: str, day_keys: list[str]) -> Landed:
+    """What has landed of a feed for several days together."""
+    found = [landed[feed, d] for d in day_keys if (feed, d) in landed]
+    return max((t for t, _ in found if t), default=None), sum(n for _, n in found)
 
 
-def stale_report_days(landed: dict[tuple[str, str], _dt.datetime], stored: list[str],
-                      built: dict[str, dict[str, _dt.datetime | None]], default_built: _dt.datetime,
-                      inputs, feeds: tuple[str, ...]) -> list[str]:
-    """Stored days whose input days hold rows that the day's last build didn't read.
+def stale_report_days(landed: dict[tuple[str, str], Landed], stored: list[str],
+                      built: dict[str, dict[str, tuple[_dt.datetime | None, int | None]]],
+                      default_built: _dt.datetime, inputs, feeds: tuple[str, ...]) -> list[str]:
+    """Stored days whose input days hold other rows than the day's last build read.
 
     ``inputs(day)`` lists the input days a stored day reads; ``built`` gives
-    for each day and feed the latest landing time that was read,
-    ``default_built`` stands in for days without a record.
+    for each day and feed the latest landing time and the number of rows that
+    were read, ``default_built`` stands in for days without a record.  The
+    number catches files that arrive late but carry an earlier landing time,
+    and rows that were deleted; where it is None, only the time counts.
     """
     stale = []
     for day in stored:
-        read = built.get(day) or dict.fromkeys(feeds, default_built)
-        if any(landed.get((f, d)) is not None and (read.get(f) is None or landed[(f, d)] > read[f])
-               for f in feeds for d in inputs(day)):
-            stale.append(day)
+        read = built.get(day) or dict.fromkeys(feeds, (default_built, None))
+        for feed in feeds:
+            latest, rows = landed_in(landed, feed, inputs(day))
+            read_to, read_rows = read.get(feed, (None, None))
+            if latest and (read_to is None or latest > read_to) or read_rows not in (None, rows):
+                stale.append(day)
+                break
     return sorted(stale)
 
 

@@ -224,29 +224,34 @@ def stored_days(spark: SparkSession, location: str, schema: T.StructType,
 BUILD_LOG = T.StructType([
     T.StructField("report", T.StringType()), T.StructField("dt", T.StringType()),
     T.StructField("feed", T.StringType()), T.StructField("read_to", T.TimestampNTZType()),
+    T.StructField("rows", T.LongType()), T.StructField("built", T.TimestampNTZType()),
 ])
 
 
 def record_builds(spark: SparkSession, log_path: str, report: str,
-                  read_to: dict[str, dict[str, _dt.datetime | None]]) -> None:
-    """Append, for each stored day and input feed, the latest landing time that
-    the build read (as many rows as days built times feeds)."""
-    rows = [(report, d, feed, t) for d, feeds in read_to.items() for feed, t in feeds.items()]
+                  read: dict[str, dict[str, tuple[_dt.datetime | None, int]]]) -> None:
+    """Append, for each stored day and input feed, the latest landing time and the
+    number of rows that the build read (as many records as days built times feeds)."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(report, d, feed, *mark, now) for d, feeds in read.items() for feed, mark in feeds.items()]
     if rows:
         spark.createDataFrame(rows, BUILD_LOG).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def last_builds(spark: SparkSession, log_path: str, report: str) -> dict[str, dict[str, _dt.datetime | None]]:
-    """For each stored day of ``report`` and input feed, the latest landing time read so far."""
+def last_builds(spark: SparkSession, log_path: str,
+                report: str) -> dict[str, dict[str, tuple[_dt.datetime | None, int | None]]]:
+    """For each stored day of ``report`` and input feed, the latest landing time and the number
+    of rows that its last build read (None for a record without a number)."""
     try:
         log = spark.read.schema(BUILD_LOG).parquet(log_path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in (exc.getCondition() or ""):
             raise
         return {}
-    read: dict[str, dict[str, _dt.datetime | None]] = {}
-    for r in log.where(F.col("report") == report).groupBy("dt", "feed").agg(F.max("read_to").alias("t")).collect():
-        read.setdefault(r["dt"], {})[r["feed"]] = r["t"]
+    read: dict[str, dict[str, tuple[_dt.datetime | None, int | None]]] = {}
+    last = F.max(F.struct("built", "read_to", "rows")).alias("last")
+    for r in log.where(F.col("report") == report).groupBy("dt", "feed").agg(last).select("dt", "feed", "last.*").collect():
+        read.setdefault(r["dt"], {})[r["feed"]] = r["read_to"], r["rows"]
     return read
 
 

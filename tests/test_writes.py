@@ -170,13 +170,16 @@ def test_stale_days_follow_build_log():
     import datetime as dt
     from pubshare.plans import quality
     t = dt.datetime(2024, 1, 23, 6)
-    landed = {("content_daily", "20240110"): dt.datetime(2024, 1, 25), ("content_daily", "20240201"): t}
+    landed = {("content_daily", "20240110"): (dt.datetime(2024, 1, 25), 3), ("content_daily", "20240201"): (t, 5)}
     stored = ["20240109", "20240112", "20240131", "20240201"]
-    built = {"20240112": {"content_daily": dt.datetime(2024, 1, 26)}}
+    built = {"20240112": {"content_daily": (dt.datetime(2024, 1, 26), 3)}}
     stale = quality.stale_report_days(landed, stored, built, t,
                                       lambda d: [f"{d[:6]}{i:02d}" for i in range(1, int(d[6:]) + 1)],
                                       ("content_daily",))
     assert stale == ["20240131"]
+    for read, again in (((t, 5), []), ((t, None), []), ((t, 4), ["20240201"]), ((None, 0), ["20240201"])):
+        assert quality.stale_report_days(landed, ["20240201"], {"20240201": {"content_daily": read}}, t,
+                                         lambda d: [d], ("content_daily",)) == again
 
 
 def test_rerun_rebuilds_once(spark):
@@ -231,3 +234,14 @@ def test_active_accounts_follow_late_rows_of_a_day(spark, tmp_path):
         active = rows.where("user_active_state = 'yes'")
         assert got == {(a, b): active.where(F.col("dt").between(a, b)).select("user_id").distinct().count() for a, b in asked}
     assert before and before == {f: os.path.getmtime(f) for f in glob.glob(f"{loc}/dt=20240105/*.parquet")}
+
+
+def test_a_file_with_early_landing_times_still_reaches_stored_days(spark, tmp_path):
+    folder, day = str(tmp_path / "feeds"), "20240110"
+    whole = spark.read.parquet(os.path.join(data_dir("sf0.001"), "content_daily.parquet"))
+    latest = whole.where(F.col("dt") == day).agg(F.max("ingest_ts")).first()[0]
+    for rows in (whole.where((F.col("dt") != day) | (F.col("ingest_ts") == F.lit(latest))), whole):
+        rows.write.mode("overwrite").parquet(os.path.join(folder, "content_daily.parquet"))
+        stored = jobs.coverage_backfill(spark, folder, first=day, last=day).collect()
+        fresh = jobs.reports.coverage_build(jobs.Feeds(spark, folder).content, day)
+        assert sorted(map(str, stored)) == sorted(map(str, fresh.select(*stored[0].asDict()).collect()))
