@@ -21,7 +21,10 @@ from pubshare.functions import days
 from pubshare.sources import tables
 
 #: Version of the stream jobs' state layout; a new layout starts new checkpoints.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
+
+#: Batches of a keyed sink after which its latest rows are gathered in one folder.
+GATHER_EVERY = 50
 
 
 def stream_source_path(path: str) -> str:
@@ -98,10 +101,37 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return read_days(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
 
 
+def newest_generation(spark: SparkSession, path: str) -> int | None:
+    """The last generation of a keyed sink whose opening snapshot is complete."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "generation=*", "batch=-1", "_SUCCESS"))
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or []
+    return max((int(f.getPath().getParent().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
+def write_keyed(rows: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Store the rows of the ``keys`` that a batch changed, so that reading them back stays cheap.
+
+    Every :data:`GATHER_EVERY` batches a new generation opens with a snapshot of
+    each key's latest row, and only the newest generation is read.  A snapshot
+    counts once it is complete and a replayed batch writes the same files, so a
+    stop at any point does no harm.  Older generations may be deleted.
+    """
+    spark, generation = rows.sparkSession, batch_id // GATHER_EVERY
+    folder = os.path.join(path, f"generation={generation}")
+    if newest_generation(spark, path) != generation:
+        write_batch(latest_rows(spark, path, rows.schema, keys), folder, -1)
+    write_batch(rows, folder, batch_id)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest generation of :func:`write_keyed`, with each row's ``batch`` (-1 for the snapshot)."""
+    return read_batches(spark, os.path.join(path, f"generation={newest_generation(spark, path)}"), schema)
+
+
 def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Each key's row from the last batch of :func:`write_batch` that has one."""
-    values = F.struct(*[f.name for f in schema.fields if f.name not in keys])
-    return read_batches(spark, path, schema).groupBy(*keys).agg(F.max_by(values, "batch").alias("last")).select(*keys, "last.*")
+    """Each key's row from the last batch of :func:`write_keyed` that has one."""
+    row = F.max_by(F.struct(*[f.name for f in schema.fields]), "batch").alias("last")
+    return read_keyed(spark, path, schema).groupBy(*keys).agg(row).select("last.*")
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

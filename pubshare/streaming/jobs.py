@@ -28,9 +28,11 @@ from pubshare.streaming.feeds import (
     merge_days,
     read_batches,
     read_days,
+    read_keyed,
     run_until_caught_up,
     valid_day,
     write_batch,
+    write_keyed,
 )
 
 MONEY_SUM = "decimal(38,2)"
@@ -176,7 +178,8 @@ def stream_penalty_threshold_alerts(penalties: DataFrame, folder: str,
     """
     fines = penalties.where(valid_day()).groupBy("user_id", "dt").agg(
         F.collect_set(F.struct("ingest_ts", "penalty_id", "amount")).alias("fines"))
-    sink, alerts = os.path.join(folder, "fined_days"), os.path.join(folder, "alerts")
+    sink, told, alerts = (os.path.join(folder, name) for name in ("fined_days", "told", "alerts"))
+    keys = ["user_id", "dt"]
     so_far = Window.partitionBy("user_id", "dt").orderBy("ingest_ts", "penalty_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -184,18 +187,19 @@ def stream_penalty_threshold_alerts(penalties: DataFrame, folder: str,
         rows = batch.select("user_id", "dt", F.inline("fines")).withColumn("amount", F.coalesce("amount", _zero()))
         rows = rows.withColumn("running", F.sum("amount").over(so_far))
         crossed = F.when(F.col("running") >= F.lit(threshold).cast(MONEY_SUM), F.struct("ingest_ts", "penalty_id"))
-        write_batch(rows.groupBy("user_id", "dt").agg(
-            _money().alias("fined"), F.min(crossed)["penalty_id"].alias("crossing_penalty_id")), sink, batch_id)
-        over = read_batches(batch.sparkSession, sink, FINED_DAYS).where(
-            (F.col("batch") == batch_id) & F.col("crossing_penalty_id").isNotNull()).drop("batch")
-        told = read_batches(batch.sparkSession, alerts, FINED_DAYS).where(F.col("batch") < batch_id)
-        write_batch(over.join(told, ["user_id", "dt"], "left_anti"), alerts, batch_id)
+        write_keyed(rows.groupBy(*keys).agg(
+            _money().alias("fined"), F.min(crossed)["penalty_id"].alias("crossing_penalty_id")), sink, batch_id, keys)
+        spark, this = batch.sparkSession, F.col("batch") == batch_id
+        over = read_keyed(spark, sink, FINED_DAYS).where(this & F.col("crossing_penalty_id").isNotNull()).drop("batch")
+        earlier = read_keyed(spark, told, FINED_DAYS).where(F.col("batch") < batch_id)
+        write_keyed(over.join(earlier, keys, "left_anti"), told, batch_id, keys)
+        write_batch(read_keyed(spark, told, FINED_DAYS).where(this).drop("batch"), alerts, batch_id)
 
     q = (fines.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return latest_rows(penalties.sparkSession, sink, FINED_DAYS, ["user_id", "dt"]).where(
+    return latest_rows(penalties.sparkSession, sink, FINED_DAYS, keys).where(
         "crossing_penalty_id IS NOT NULL")
 
 
@@ -408,7 +412,7 @@ def stream_status_change_events(accounts: DataFrame, folder: str) -> DataFrame:
         steps = F.zip_with("days", F.slice("days", 2, F.size("days")), lambda a, b: F.struct(
             b["dt"].alias("dt"), a["audit_status"].alias("from_status"), b["audit_status"].alias("to_status")))
         moved = F.filter(steps, lambda e: e["dt"].isNotNull() & ~e["from_status"].eqNullSafe(e["to_status"]))
-        write_batch(by_day.select("user_id", moved.alias("events")), sink, batch_id)
+        write_keyed(by_day.select("user_id", moved.alias("events")), sink, batch_id, ["user_id"])
 
     q = (statuses.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))

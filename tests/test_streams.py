@@ -147,3 +147,31 @@ def test_held_lines_whichever_side_lands_first(spark, tmp_path, first):
     want = lines.where(stream_feeds.valid_day()).join(punished, ["user_id", "dt"]).select(
         "record_id", "user_id", "dt", "amount", F.greatest("ingest_ts", "p").alias("held_ts")).distinct()
     assert sorted(map(repr, out.collect())) == sorted(map(repr, want.collect())) != []
+
+
+def test_keyed_sinks_gather_their_latest_rows(spark, tmp_path, monkeypatch):
+    """A batch replayed after a stop inside a snapshot gives the same rows, and old generations aren't read."""
+    monkeypatch.setattr(stream_feeds, "GATHER_EVERY", 3)
+    path, schema = str(tmp_path / "sink"), "k long, v string"
+    shape, want = spark.createDataFrame([], schema).schema, {}
+    for batch in range(8):
+        rows = [(batch % 4, f"v{batch}"), (10 + batch, None)]
+        if batch == 6:
+            stream_feeds.write_keyed(spark.createDataFrame(rows, schema), path, batch, ["k"])
+            os.remove(os.path.join(path, "generation=2", "batch=-1", "_SUCCESS"))
+        stream_feeds.write_keyed(spark.createDataFrame(rows, schema), path, batch, ["k"])
+        want.update(rows)
+        got = stream_feeds.latest_rows(spark, path, shape, ["k"]).collect()
+        assert len(got) == len(want) and {r["k"]: r["v"] for r in got} == want
+    assert all("generation=2" in f for f in stream_feeds.read_keyed(spark, path, shape).inputFiles())
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_alerts_come_once_across_snapshots(spark, tmp_path, monkeypatch, every):
+    monkeypatch.setattr(stream_feeds, "GATHER_EVERY", every)
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    for i, piece in enumerate(_land(spark, "penalty_daily", landing, 4)[1]):
+        _write_piece(piece, landing, i)
+        out = stream_jobs.stream_penalty_threshold_alerts(_stream(spark, "penalty_daily", landing), folder, threshold="300.00")
+    told = stream_feeds.read_batches(spark, os.path.join(folder, "alerts"), stream_jobs.FINED_DAYS).select("user_id", "dt")
+    assert sorted(map(tuple, told.collect())) == sorted(map(tuple, out.select("user_id", "dt").collect())) != []
