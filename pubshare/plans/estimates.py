@@ -58,14 +58,14 @@ def approx_heavy_hitter_accounts(revenue: DataFrame, min_share: float = 0.01) ->
     Shares are computed exactly from a partial aggregate to (day, account),
     which meets any approximate bound.  Day totals come from their own
     partial aggregate (one row per day) joined back on the day, so no task
-    ever holds all accounts of a day; adaptive execution broadcasts the
-    day totals once their measured size is small.
+    ever holds all accounts of a day.  The totals are broadcast: they have one
+    row of two numbers for each valid day, however large the feed is.
     """
     valid = valid_rows(revenue)
     per = valid.groupBy("dt", "user_id").agg(F.sum("pv").alias("pv"))
     totals = valid.groupBy("dt").agg(F.sum("pv").alias("day_pv"))
     share = M.ratio("pv", "day_pv")
-    return per.join(totals, "dt").select("dt", "user_id", share.alias("pv_share")) \
+    return per.join(F.broadcast(totals), "dt").select("dt", "user_id", share.alias("pv_share")) \
         .where(F.col("pv_share") >= min_share)
 
 
