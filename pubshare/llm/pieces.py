@@ -8,6 +8,12 @@ it; of those, the longest is kept as backpointer, and following the pointers
 from the end gives the word's pieces.  The ids equal those of the vocabulary's
 own encoder, because that rule leaves exactly one way through a word.
 
+A very long word is cut into parts that advance together as if each were a word.
+A part's pieces depend on what lies before it only through the backpointers of
+the last few characters, so each part is then continued from its predecessor's
+until its pointers agree with those it had, and again if the predecessor changes.
+Parts of equal text after equal pointers are worked out once.
+
 Characters outside the vocabulary become the ids of their UTF-8 bytes, so that
 decoding gives back every text exactly.
 
@@ -36,6 +42,9 @@ MARK = "▁"
 WORD = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 #: Encoded words that a task remembers.
 REMEMBERED = 300_000
+#: Longest stretch of a word that is encoded in one go.  Having many divisors, it cuts repetitive words
+#: into equal parts.
+PART = 720
 #: Leading bits of a key that are looked up before the sorted keys are.
 FIRST_BITS = 21
 BASE = 0x9E3779B97F4A7C15
@@ -121,33 +130,75 @@ class PieceTable:
             live, a, b, due = live[on], a[on], b[on], due[on]
         return good
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word."""
-        order = sorted(range(len(words)), key=lambda k: -len(words[k]))
-        lengths = np.array([len(words[k]) for k in order])
-        width = int(lengths[0])
-        starts = np.concatenate(([0], np.cumsum(lengths)))
-        points = np.frombuffer("".join(words[k] for k in order).encode("utf-32-le", "surrogatepass"), np.uint32)
-        last = np.full(len(points), -1)
-        size = np.ones(len(points), np.int64)
-        for end in range(1, width + 1):
-            live = int(np.searchsorted(-lengths, -end, "right"))
-            here = starts[:live] + end - 1
+    def advance(self, points: np.ndarray, last: np.ndarray, size: np.ndarray, begin: np.ndarray, length: np.ndarray,
+                continued: bool) -> None:
+        """Set the last piece and its size at each character of the stretches, given longest first.
+
+        Stretches that are ``continued`` build on the pieces before them, and end
+        where the pieces have been the same as before for long enough to stay so.
+        """
+        calm = np.zeros(len(begin), np.int64)
+        for end in range(1, int(length[0]) + 1):
+            live = int(np.searchsorted(-length, -end, "right"))
+            if not live:
+                break
+            here = begin[:live] + end - 1
             key = np.zeros(live, np.uint64)
             word, span, piece = [], [], []
-            for back in range(min(end, self.longest)):
+            for back in range(self.longest if continued else min(end, self.longest)):
                 key = key * np.uint64(BASE) + spread(points[here - back])
                 hit, found = self.find(key)
                 word.append(hit)
                 span.append(np.full(len(hit), back + 1))
                 piece.append(found)
             word, span, piece = map(np.concatenate, (word, span, piece))
-            before = np.where(span < end, last[here[word] - span], -1)
+            before = last[here[word] - span]
+            if not continued:
+                before = np.where(span < end, before, -1)
             fits = np.ones(len(word), bool)
             joint = before >= 0
             fits[joint] = self.neighbours(before[joint], piece[joint])
             word, span, piece = word[fits], span[fits], piece[fits]
+            if continued:
+                old = last[here]
+                last[here], size[here] = -1, 1
             last[here[word]], size[here[word]] = piece, span
+            if continued:
+                calm = np.where(last[here] == old, calm[:live] + 1, 0)
+                on = calm < self.longest
+                begin, length, calm = begin[:live][on], length[:live][on], calm[on]
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word."""
+        order = sorted(range(len(words)), key=lambda k: -len(words[k]))
+        lengths = np.array([len(words[k]) for k in order])
+        starts = np.concatenate(([0], np.cumsum(lengths)))
+        points = np.frombuffer("".join(words[k] for k in order).encode("utf-32-le", "surrogatepass"), np.uint32)
+        last = np.full(len(points), -1)
+        size = np.ones(len(points), np.int64)
+        parts = -(-lengths // PART)
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin = np.repeat(starts[:-1], parts) + nth * PART
+        length = np.minimum(np.repeat(lengths, parts) - nth * PART, PART)
+        longest_first = np.argsort(-length, kind="stable")
+        begin, length, nth = begin[longest_first], length[longest_first], nth[longest_first]
+        self.advance(points, last, size, begin, length, False)
+        later, known = np.sort(begin[nth > 0]).tolist(), {}
+        size_of = dict(zip(begin.tolist(), length.tolist(), strict=True))
+        while later:
+            new = {}
+            for low in later:
+                high = low + size_of[low]
+                key = last[low - self.longest:low].tobytes(), points[low:high].tobytes()
+                if key in known:
+                    last[low:high], size[low:high] = known[key]
+                else:
+                    new[key] = low, high
+            if not new:
+                break
+            stretches = np.array(sorted(new.values(), key=lambda x: x[0] - x[1]))
+            self.advance(points, last, size, stretches[:, 0], stretches[:, 1] - stretches[:, 0], True)
+            known.update((key, (last[low:high].copy(), size[low:high].copy())) for key, (low, high) in new.items())
         result: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
         last, size, ids = last.tolist(), size.tolist(), self.ids.tolist()
         for row, k in enumerate(order):
