@@ -183,12 +183,11 @@ class PieceTable:
         longest_first = np.argsort(-length, kind="stable")
         begin, length, nth = begin[longest_first], length[longest_first], nth[longest_first]
         self.advance(points, last, size, begin, length, False)
-        later, known = np.sort(begin[nth > 0]).tolist(), {}
-        size_of = dict(zip(begin.tolist(), length.tolist(), strict=True))
+        later = sorted(zip(begin[nth > 0].tolist(), (begin + length)[nth > 0].tolist(), strict=True))
+        known = {}
         while later:
             new = {}
-            for low in later:
-                high = low + size_of[low]
+            for low, high in later:
                 key = last[low - self.longest:low].tobytes(), points[low:high].tobytes()
                 if key in known:
                     last[low:high], size[low:high] = known[key]
