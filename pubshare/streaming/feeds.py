@@ -114,7 +114,8 @@ def write_keyed(rows: DataFrame, path: str, batch_id: int, keys: list[str]) -> N
     Every :data:`GATHER_EVERY` batches a new generation opens with a snapshot of
     each key's latest row, and only the newest generation is read.  A snapshot
     counts once it is complete and a replayed batch writes the same files, so a
-    stop at any point does no harm.  Older generations may be deleted.
+    stop at any point does no harm.  Generations before the newest with a complete
+    snapshot may be deleted.
     """
     spark, generation = rows.sparkSession, batch_id // GATHER_EVERY
     folder = os.path.join(path, f"generation={generation}")
