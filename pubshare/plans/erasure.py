@@ -27,6 +27,8 @@ from pubshare.functions import days
 
 STEPS = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("step", T.StringType())])
 ERASED_ROWS = "feed string, dt string, erased long, kept long"
+#: Up to so many accounts to erase are sent to every task.
+KNOWN_TO_TASKS = 2_000_000
 
 
 class StepLog:
@@ -95,12 +97,22 @@ class StoredFeed:
             parts.append((self.read(self.quarantine), "quarantine", self._replace_quarantine))
         for rows, part, replace in parts:
             path = os.path.join(aside, self.name, part)
-            others = rows.join(accounts, "user_id", "left_anti").select(*self.schema.names)
+            others = self.rows_without(rows, accounts)
             log.once(f"{self.name} {part} set aside", lambda: others.write.mode("overwrite").parquet(path))
             log.once(f"{self.name} {part} replaced", lambda: replace(self.read(path)))
 
+    def rows_without(self, rows: DataFrame, accounts: DataFrame) -> DataFrame:
+        """The stored ``rows`` of other accounts, with each day's in few partitions.
+
+        Stored files hold a day each.  Unless very many accounts go, every task knows them
+        all, and the rows stay in the order of those files without a shuffle.
+        """
+        few = accounts.count() <= KNOWN_TO_TASKS
+        others = rows.join(F.broadcast(accounts) if few else accounts, "user_id", "left_anti").select(*self.schema.names)
+        return others if few else others.hint("rebalance", "dt")
+
     def _replace_days(self, others: DataFrame, emptied: list[str]) -> None:
-        (others.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (others.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(self.landed))
         for day in emptied:
             others.drop("dt").limit(0).write.mode("overwrite").parquet(os.path.join(self.landed, f"dt={day}"))

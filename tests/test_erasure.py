@@ -75,3 +75,19 @@ def test_untouched_days_are_not_written(spark, scratch):
     files = sorted(os.listdir(day))
     jobs.erase_accounts(spark, tables, [2], "second")
     assert sorted(os.listdir(day)) == files != []
+
+
+def test_rows_are_not_shuffled_to_be_set_aside(spark, scratch):
+    revenue = _landed(spark, _tables(spark, scratch))[0]
+    others = revenue.rows_without(revenue.read(revenue.landed), spark.range(1, 2).toDF("user_id"))
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_erases_more_accounts_than_tasks_know(spark, scratch, monkeypatch):
+    monkeypatch.setattr(erasure, "KNOWN_TO_TASKS", 1)
+    tables = _tables(spark, scratch)
+    feeds = _landed(spark, tables)
+    want = {f.name: sorted(repr(r) for r in f.rows().collect() if r["user_id"] not in (1, 5)) for f in feeds}
+    jobs.erase_accounts(spark, tables, [1, 5], "many")
+    assert {f.name: _rows(f) for f in feeds} == want
