@@ -44,8 +44,12 @@ def distinct_lines(df: DataFrame, line_id: str, *columns: str) -> DataFrame:
 
 
 def dedup_redelivered_revenue(revenue: DataFrame) -> DataFrame:
-    """Each settlement line once, columns unchanged, malformed days included."""
-    return revenue.distinct()
+    """Each settlement line once, columns unchanged, malformed days included.
+
+    Copies are rare, so looking for them before the shuffle would only fill each task's
+    memory with all the lines it reads; they are brought together by line id first.
+    """
+    return revenue.repartition("record_id").distinct()
 
 
 DEDUP_REDELIVERED_REVENUE_SQL = """

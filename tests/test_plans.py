@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubshare import schemas
-from pubshare.plans import jobs, reports
+from pubshare.plans import jobs, ledger, reports
 
 from tests.support import data_dir
 
@@ -83,3 +83,10 @@ def test_reports_on_landed_feeds_match_and_prune(spark):
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     plan = _plan(reports.revenue_overview(landed.revenue, jobs.RUN_DAY))
     assert re.search(r"PartitionFilters: \[[^\]]", plan)
+
+
+def test_copies_are_sought_after_the_shuffle(spark):
+    """A task that reads lines doesn't keep them all in memory to find copies among them."""
+    lines = jobs.Feeds(spark, data_dir("sf0.01")).revenue
+    plan = _plan(ledger.dedup_redelivered_revenue(lines))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("HashAggregate")
