@@ -48,6 +48,8 @@ PART = 720
 #: Leading bits of a key that are looked up before the sorted keys are.
 FIRST_BITS = 21
 BASE = 0x9E3779B97F4A7C15
+#: So few words are followed one by one, more of them together.
+FEW = 32
 
 
 class PieceTable:
@@ -87,6 +89,8 @@ class PieceTable:
         joins = sorted((rank[t[:k]] * len(rank) + rank[t[k:]], r) for t, r in rank.items()
                        for k in range(1, len(t)) if t[:k] in rank and t[k:] in rank)
         self.pairs, self.joined = (np.array(x, np.int64) for x in zip(*joins, strict=True))
+        self.pair_bits = np.zeros(1 << FIRST_BITS, bool)
+        self.pair_bits[pair_place(self.pairs)] = True
 
     @staticmethod
     def _halves(piece: str, rank: dict[str, int]) -> tuple[int, int]:
@@ -117,8 +121,10 @@ class PieceTable:
         due = np.full(len(a), n + 1)
         while len(live):
             key = a * n + b
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            crossed = (self.pairs[at] == key) & (self.joined[at] < due)
+            likely = np.flatnonzero(self.pair_bits[pair_place(key)])
+            at = np.minimum(np.searchsorted(self.pairs, key[likely]), len(self.pairs) - 1)
+            crossed = np.zeros(len(key), bool)
+            crossed[likely] = (self.pairs[at] == key[likely]) & (self.joined[at] < due[likely])
             good[live[crossed]] = False
             inner_a, inner_b = self.right[a], self.left[b]
             # The piece merged later is undone first; a single character can't be undone.
@@ -198,20 +204,35 @@ class PieceTable:
             stretches = np.array(sorted(new.values(), key=lambda x: x[0] - x[1]))
             self.advance(points, last, size, stretches[:, 0], stretches[:, 1] - stretches[:, 0], True)
             known.update((key, (last[low:high].copy(), size[low:high].copy())) for key, (low, high) in new.items())
-        result: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
-        last, size, ids = last.tolist(), size.tolist(), self.ids.tolist()
-        for row, k in enumerate(order):
-            at, out = int(starts[row + 1]) - 1, []
-            while at >= starts[row]:
-                if last[at] >= 0:
-                    out.append(ids[last[at]])
-                else:
-                    letter = chr(points[at]).encode("utf-8", "surrogatepass")
-                    out += self.byte_ids[list(letter[::-1])].tolist()
-                at -= size[at]
-            result[k] = np.array(out[::-1], np.int32)
+        ids, borders = self.followed(points, last, size, starts)
+        result: list[np.ndarray] = [ids[:0]] * len(words)
+        for k, low, high in zip(order, borders[:-1].tolist(), borders[1:].tolist(), strict=True):
+            result[k] = ids[low:high]
         return result
 
+    def followed(self, points: np.ndarray, last: np.ndarray, size: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, by the backpointers from each word's end, and where each word's begin."""
+        ends = np.zeros(len(points), bool)
+        first, at = starts[:-1], starts[1:] - 1
+        while len(at) > FEW:
+            on = at >= first
+            first, at = first[on], at[on]
+            ends[at] = True
+            at = at - size[at]
+        for low, here in zip(first.tolist(), at.tolist(), strict=True):
+            sizes = size[low:here + 1].tolist()
+            while here >= low:
+                ends[here] = True
+                here -= sizes[here - low]
+        ends = np.flatnonzero(ends)
+        pieces, width = last[ends], np.ones(len(ends), np.int64)
+        strange = pieces < 0
+        letters = [chr(c).encode("utf-8", "surrogatepass") for c in points[ends[strange]].tolist()]
+        width[strange] = [len(x) for x in letters]
+        ids = np.repeat(self.ids[pieces], width)
+        ids[np.repeat(strange, width)] = self.byte_ids[np.frombuffer(b"".join(letters), np.uint8)]
+        return ids, np.concatenate(([0], np.cumsum(width)))[np.searchsorted(ends, starts)]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
         text = b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(MARK, " ")
@@ -223,6 +244,11 @@ def spread(points: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def pair_place(pairs: np.ndarray) -> np.ndarray:
+    """Where a pair of pieces is looked up before the sorted pairs are."""
+    return (pairs.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - FIRST_BITS)
+
+
 def substring_key(piece: str) -> int:
     """The key of a substring, built from its end to its start."""
     key = 0
@@ -236,16 +262,15 @@ def piece_table(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
-def encode_texts(texts: list[str | None], table: PieceTable, known: dict[str, np.ndarray]) -> list[np.ndarray | None]:
-    """The ids of each text; ``known`` remembers words from one call to the next."""
+def encode_texts(texts: list[str | None], table: PieceTable, known: dict[str, bytes]) -> list[np.ndarray | None]:
+    """The ids of each text; ``known`` remembers the words' ids, as bytes, from one call to the next."""
     split = [None if t is None else WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
     if len(known) > REMEMBERED:
         known.clear()
-    new = list({w for words in split for w in words or () if w not in known})
+    new = list(set().union(*filter(None, split)).difference(known))
     if new:
-        known.update(zip(new, table.encode_words(new), strict=True))
-    return [None if words is None else np.concatenate([known[w] for w in words]) if words else np.zeros(0, np.int32)
-            for words in split]
+        known.update((w, ids.tobytes()) for w, ids in zip(new, table.encode_words(new), strict=True))
+    return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
 
 def encoded(documents: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
